@@ -14,11 +14,10 @@ from roadwatch.operators import rules
 from roadwatch.operators.detections import class_counts_in_frame
 from roadwatch.operators.scored import scored_frames
 
-_ONE = F.lit(1)
 
 
 def _count_if(cond) -> F.Column:
-    return F.count(F.when(cond, _ONE))
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def bare_head_frames_per_camera_day(messages: DataFrame, detections: DataFrame,
@@ -26,7 +25,7 @@ def bare_head_frames_per_camera_day(messages: DataFrame, detections: DataFrame,
     c = F.col("class_id")
     s = scored_frames(messages, detections).where("arrays_valid")
     return (s.groupBy("camera", "day").agg(
-        F.count(_ONE).alias("frames"),
+        F.count(F.lit(1)).alias("frames"),
         _count_if(F.array_contains(c, rider)).alias("rider_frames"),
         _count_if(F.array_contains(c, bare_head)).alias("bare_head_frames"),
         F.sum(F.size(F.filter(c, lambda x: x == bare_head))).cast("bigint").alias("bare_heads")))
@@ -36,14 +35,14 @@ def class_counts_per_camera_day(messages: DataFrame, detections: DataFrame) -> D
     s = scored_frames(messages, detections).where("arrays_valid")
     per_frame = s.select("camera", "day", F.explode(class_counts_in_frame()).alias("c"))
     return (per_frame.groupBy("camera", "day", F.col("c.class_id").alias("class_id"))
-            .agg(F.sum("c.n").alias("detections"), F.count(_ONE).alias("frames")))
+            .agg(F.sum("c.n").alias("detections"), F.count(F.lit(1)).alias("frames")))
 
 
 def violations_per_camera_hour(messages: DataFrame, detections: DataFrame,
                                rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
     s = scored_frames(messages, detections)
     return (s.groupBy("camera", calendar.utc_hour(F.col("ts")).alias("hour")).agg(
-        F.count(_ONE).alias("scored"), _count_if(F.col("arrays_valid")).alias("valid"),
+        F.count(F.lit(1)).alias("scored"), _count_if(F.col("arrays_valid")).alias("valid"),
         _count_if(rules.is_violation(F.col("class_id"), rule)).alias("flagged")))
 
 
@@ -51,7 +50,7 @@ def camera_daily_report(messages: DataFrame, detections: DataFrame,
                         rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
     s = scored_frames(messages, detections, how="left")
     return (s.groupBy("camera", "day").agg(
-        F.count(_ONE).alias("messages"), _count_if(~F.col("is_valid")).alias("invalid"),
+        F.count(F.lit(1)).alias("messages"), _count_if(~F.col("is_valid")).alias("invalid"),
         _count_if(F.col("scored")).alias("scored"),
         _count_if(F.col("scored") & rules.is_violation(F.col("class_id"), rule)).alias("flagged")))
 
@@ -74,5 +73,5 @@ def rule_preset_disagreement(messages: DataFrame, detections: DataFrame,
     fa, fb = rules.is_violation(c, a), rules.is_violation(c, b)
     s = scored_frames(messages, detections)
     return s.groupBy("camera").agg(
-        F.count(_ONE).alias("frames"), _count_if(fa & ~fb).alias("literal_only"),
+        F.count(F.lit(1)).alias("frames"), _count_if(fa & ~fb).alias("literal_only"),
         _count_if(~fa & fb).alias("corrected_only"), _count_if(fa & fb).alias("both"))

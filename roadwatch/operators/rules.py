@@ -50,7 +50,8 @@ LITERAL = ViolationRule("literal", (3,), (7, 8), (0, 6), (6,))
 # The reading of the code comment: class 0 counts only when the gate fails.
 CORRECTED = ViolationRule("corrected", (3,), (7, 8), (6,), (0, 6))
 
-_EMPTY_INTS = F.array().cast("array<int>")
+def _empty_ints() -> Column:
+    return F.array().cast("array<int>")
 
 
 def has_class(classes: Column, k: int) -> Column:
@@ -78,7 +79,7 @@ def _violates(rule: ViolationRule, g: Column):
 def violations(classes: Column, rule: ViolationRule = LITERAL) -> Column:
     """Violating class ids in detection order, repeats kept; empty for a null array."""
     g = gate(classes, rule)
-    return F.coalesce(F.filter(classes, _violates(rule, g)), _EMPTY_INTS)
+    return F.coalesce(F.filter(classes, _violates(rule, g)), _empty_ints())
 
 
 def violation_positions(classes: Column, rule: ViolationRule = LITERAL) -> Column:
@@ -87,7 +88,7 @@ def violation_positions(classes: Column, rule: ViolationRule = LITERAL) -> Colum
     pred = _violates(rule, g)
     tagged = F.transform(classes, lambda c, i: F.struct(c.alias("c"), (i + 1).cast("int").alias("i")))
     kept = F.filter(tagged, lambda t: pred(t["c"]))
-    return F.coalesce(F.transform(kept, lambda t: t["i"]), _EMPTY_INTS)
+    return F.coalesce(F.transform(kept, lambda t: t["i"]), _empty_ints())
 
 
 def is_violation(classes: Column, rule: ViolationRule = LITERAL) -> Column:

@@ -50,11 +50,11 @@ def number(cell: Column) -> Column:
 def history_lines(run_files: DataFrame) -> DataFrame:
     """Every epoch line of every results.csv: run, header and trimmed cells."""
     f = _files(run_files, "results.csv").select("run", _lines(F.col("content")).alias("lines"))
-    header = F.transform(F.split(F.element_at("lines", 1), ","), F.trim)
+    header = F.transform(F.split(F.element_at("lines", 1), ","), lambda c: F.trim(c))
     body = F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))), lambda l: F.trim(l) != "")
     rows = f.select("run", header.alias("header"), F.explode(body).alias("line"))
     rows = rows.dropDuplicates(["run", "line"])
-    return rows.withColumn("cells", F.transform(F.split("line", ","), F.trim))
+    return rows.withColumn("cells", F.transform(F.split("line", ","), lambda c: F.trim(c)))
 
 
 def _cell(name: str) -> Column:

@@ -10,7 +10,6 @@ from roadwatch.functions import frames as ppm
 from roadwatch.operators import sequence
 from roadwatch.operators.messages import distinct_positions
 
-_ONE = F.lit(1)
 
 
 def _both(frame_messages: DataFrame, result_messages: DataFrame, cols: list[str]) -> DataFrame:
@@ -20,7 +19,7 @@ def _both(frame_messages: DataFrame, result_messages: DataFrame, cols: list[str]
 def partition_progress(frame_messages: DataFrame, result_messages: DataFrame) -> DataFrame:
     m = _both(frame_messages, result_messages, ["topic", "partition", "offset", "timestamp"])
     return (m.groupBy("topic", "partition").agg(
-        F.count(_ONE).alias("messages"), F.min("offset").alias("min_offset"),
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"), (F.max("offset") + 1).alias("end_offset"),
         F.min("timestamp").alias("min_ts"), F.max("timestamp").alias("max_ts")))
 
@@ -30,8 +29,8 @@ def camera_key_audit(frame_messages: DataFrame, result_messages: DataFrame) -> D
     legacy = F.col("key") == F.lit(wire.LEGACY_KEY)
     other = F.when(F.col("key").isNotNull() & ~legacy, F.col("key"))
     return (m.groupBy("topic", "partition").agg(
-        F.count(_ONE).alias("messages"), F.count(F.when(F.col("key").isNull(), _ONE)).alias("null_keys"),
-        F.count(F.when(legacy, _ONE)).alias("legacy_keys"), F.countDistinct(other).alias("cameras")))
+        F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("null_keys"),
+        F.count(F.when(legacy, F.lit(1))).alias("legacy_keys"), F.countDistinct(other).alias("cameras")))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def camera_uptime_sessions(messages: DataFrame, max_silence_s: float = 300.0) ->
     s = sequence.gap_sessions(m, ["camera"], "timestamp", max_silence_s, ["partition", "offset"])
     return (s.groupBy("camera", "session").agg(
         F.min("timestamp").alias("start"), F.max("timestamp").alias("end"),
-        F.count(_ONE).alias("messages")).drop("session"))
+        F.count(F.lit(1)).alias("messages")).drop("session"))
 
 
 def read_results(result_messages: DataFrame) -> DataFrame:

@@ -6,3 +6,12 @@
 ``class_names``).  Jobs that must persist a table write it once under the
 session's checkpoint root and return the table read back.
 """
+
+import pathlib
+
+SQL_DIR = pathlib.Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB statements stating what some jobs return, over views named like the tables."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
