@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Optional session setting: outputs of runs with different tags are kept apart.
+OUTPUT_TAG_KEY = "roadwatch.output.tag"
 
 
 def build_session(app_name: str = "roadwatch", master: str | None = None,
@@ -40,10 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"{CHECKPOINT_KEY} must name a shared folder")
-    root = tempfile.mkdtemp(prefix="roadwatch-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -12,7 +12,7 @@ import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.session import checkpoint_root
+from roadwatch.session import OUTPUT_TAG_KEY, checkpoint_root
 
 _CODE_DIGEST: str | None = None
 
@@ -64,4 +64,6 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
     """Stable output folder of ``job`` for these inputs under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/roadwatch/{job}/{input_fingerprint(*inputs)}"
+    tag = spark.conf.get(OUTPUT_TAG_KEY, "") or ""
+    run = f"{tag}-{input_fingerprint(*inputs)}" if tag else input_fingerprint(*inputs)
+    return f"{checkpoint_root(spark)}/roadwatch/{job}/{run}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 
 import pytest
 
@@ -25,8 +26,10 @@ def spark():
     from roadwatch.session import build_session
     s = build_session("roadwatch-tests", master="local[4]", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="roadwatch-tests-"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-tests-"))
+    # Keep this session's outputs apart from those of earlier test runs.
+    s.conf.set("roadwatch.output.tag", f"test-{uuid.uuid4().hex[:12]}")
     yield s
     s.stop()
 
