@@ -64,6 +64,13 @@ def land_frame_topic(spark: SparkSession, source: str, out: str,
     return landed
 
 
+def _follow(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    opts = {"path": path}
+    if max_files_per_trigger:
+        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return topic_io.read_topic(spark, "parquet", opts, stream=True)
+
+
 def follow_landed(spark: SparkSession, landed: str) -> DataFrame:
     schema = T.StructType([f for f in TOPIC_SCHEMA.fields if f.name != "timestampType"])
     return spark.readStream.schema(schema).parquet(landed)
@@ -87,10 +94,11 @@ def _inputs(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
 
-def dedupe_frame_stream(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     (fm,) = _inputs(spark, root, "frame_messages")
-    out = sinks.job_output(spark, "dedupe_frame_stream", fm)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out)
+    out = out or sinks.job_output(spark, "dedupe_frame_stream", fm)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     return spark.read.parquet(landed).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -113,11 +121,12 @@ def _write_flagged(out: str):
     return write
 
 
-def flag_frame_stream(spark: SparkSession, root: str) -> DataFrame:
+def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The detection job's outcome: every scored frame flagged under the literal rule."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = sinks.job_output(spark, "flag_frame_stream", fm, fd)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out)
+    out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = flag_stream(follow_landed(spark, landed), fd)
     run_to_end(flagged.writeStream.foreachBatch(_write_flagged(out)), f"{out}/checkpoint/flag")
     return spark.read.parquet(f"{out}/results").drop("batch_id")
@@ -129,11 +138,12 @@ def _write_updates(path: str):
     return write
 
 
-def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10, out: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Tumbling event-time windows of scored and flagged frames per camera."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = sinks.job_output(spark, "violation_windows_stream", fm, fd)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out)
+    out = out or sinks.job_output(spark, "violation_windows_stream", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = flag_stream(follow_landed(spark, landed), fd)
     counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
               .groupBy("camera", F.window("timestamp", f"{minutes} minutes"))
@@ -173,11 +183,12 @@ def every_nth(every: int = evidence.EVERY):
     return fn
 
 
-def sample_violations_stream(spark: SparkSession, root: str, every: int = evidence.EVERY) -> DataFrame:
+def sample_violations_stream(spark: SparkSession, root: str, every: int = evidence.EVERY, out: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Every n-th flagged frame per camera, the count carried across micro-batches."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = sinks.job_output(spark, "sample_violations_stream", fm, fd)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out)
+    out = out or sinks.job_output(spark, "sample_violations_stream", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = (flag_stream(follow_landed(spark, landed), fd).where("is_violation")
                .select("camera", "partition", "offset"))
     sampled = flagged.groupBy("camera").applyInPandasWithState(
@@ -203,26 +214,28 @@ def _write_topic(fmt: str, options: dict):
     return write
 
 
-def write_result_topic(spark: SparkSession, root: str) -> DataFrame:
+def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every processed frame to the result topic (key and value only).
 
     Returns the messages written, with their source position, computed by
     the same transformation over a bounded replay of the input.
     """
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = sinks.job_output(spark, "write_result_topic", fm, fd)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out)
+    out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     results = write_results(flag_stream(follow_landed(spark, landed), fd))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
     return write_results(flag_stream(spark.read.parquet(landed), fd))
 
 
-def archive_frames(spark: SparkSession, root: str) -> DataFrame:
+def archive_frames(spark: SparkSession, root: str, out: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Draft consumer: every decodable result frame stored by camera, exactly once."""
     (rm,) = _inputs(spark, root, "result_messages")
-    out = sinks.job_output(spark, "archive_frames", rm)
-    stream = topic_io.read_topic(spark, "parquet", {"path": table_path(root, "result_messages")}, stream=True)
+    out = out or sinks.job_output(spark, "archive_frames", rm)
+    stream = _follow(spark, table_path(root, "result_messages"), max_files_per_trigger)
     docs = evidence.archive_frames(stream)
     run_to_end(docs.writeStream.format("parquet").partitionBy("camera"),
                f"{out}/checkpoint", f"{out}/documents")
@@ -264,11 +277,12 @@ def _consume(out: str, every: int):
     return consume
 
 
-def evidence_consumer_stream(spark: SparkSession, root: str, every: int = evidence.EVERY) -> DataFrame:
+def evidence_consumer_stream(spark: SparkSession, root: str, every: int = evidence.EVERY, out: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Consumer job: follow the result topic, keep every n-th flagged frame per key."""
     (rm,) = _inputs(spark, root, "result_messages")
-    out = sinks.job_output(spark, "evidence_consumer", rm)
-    stream = topic_io.read_topic(spark, "parquet", {"path": table_path(root, "result_messages")}, stream=True)
+    out = out or sinks.job_output(spark, "evidence_consumer", rm)
+    stream = _follow(spark, table_path(root, "result_messages"), max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(_consume(out, every)), f"{out}/checkpoint")
     docs = read_documents(spark, f"{out}/documents")
     if docs is None:
