@@ -17,3 +17,14 @@ Layout:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+try:
+    # Ship this package's functions and classes inside pickled UDFs, so Python
+    # workers need no installed copy of it.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -23,12 +23,17 @@ def distinct_positions(df: DataFrame, keys: list[str] | None = None) -> DataFram
     return df.dropDuplicates(keys or POSITION)
 
 
-def message_frames(messages: DataFrame, image: bool = False) -> DataFrame:
+def message_frames(messages: DataFrame, image: bool = False, partitions: int | None = None) -> DataFrame:
     """Distinct messages as frame rows.
 
     Columns: topic, partition, offset, key, camera, ts, is_valid, width,
     height, nbytes and, when ``image`` is set, the payload as ``image``.
+    ``partitions`` fixes the number of tasks after de-duplication, for
+    CPU-bound pixel work that should be spread by cores rather than bytes;
+    the de-duplication reuses that hash partitioning, so it is one shuffle.
     """
+    if partitions:
+        messages = messages.repartition(partitions, *POSITION)
     value = F.col("value")
     cols = [
         "topic", "partition", "offset", "key",

@@ -289,3 +289,33 @@ def evidence_consumer_stream(spark: SparkSession, root: str, every: int = eviden
         return spark.createDataFrame([], "key string, partition int, offset bigint, ordinal bigint, "
                                          "frame_id string, frame string")
     return docs.select("key", "partition", "offset", "ordinal", "frame_id", "frame")
+
+
+def detect_flag_annotate(frames: DataFrame, model_factory=None, rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
+    """The detection job on a stream of messages: decode, detect, flag, draw, tag.
+
+    Undecodable frames are dropped; every other frame is written, flagged or not.
+    """
+    from roadwatch.operators import pixels
+    from roadwatch.operators.detector import colour_key_detector
+    d = pixels.detect_objects(frames, "value", model_factory or colour_key_detector)
+    d = d.select("*", "det.class_id", "det.xyxy").where(F.col("class_id").isNotNull())
+    flagged = d.withColumn("is_violation", rules.is_violation(F.col("class_id"), rule))
+    drawn = pixels.annotate_frames(flagged, "value")
+    return drawn.select("partition", "offset", "key",
+                        wire.tag(F.col("annotated"), F.col("is_violation")).alias("value"), "is_violation")
+
+
+def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the frame topic, detect, flag, draw and tag; write the result topic.
+
+    Returns the result topic as written (key and value per message).
+    """
+    (fm,) = _inputs(spark, root, "frame_messages")
+    out = out or sinks.job_output(spark, "detect_flag_annotate_stream", fm)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    results = detect_flag_annotate(follow_landed(spark, landed))
+    run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
+               f"{out}/checkpoint/results")
+    return spark.read.parquet(f"{out}/topic").select("key", "value")
