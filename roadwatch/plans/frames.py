@@ -34,12 +34,9 @@ def ingest_frame_topic(spark: SparkSession, root: str) -> DataFrame:
     fm = _fm(spark, root)
     out = sinks.job_output(spark, "ingest_frame_topic", fm)
     frames = messages.ingest_frames(fm)
-    sinks.write_once(frames.where("is_valid"), f"{out}/frames", partition_by=["camera"])
-    sinks.write_once(frames.where(~F.col("is_valid")), f"{out}/quarantine")
-    valid = spark.read.parquet(f"{out}/frames")
-    bad = spark.read.parquet(f"{out}/quarantine")
-    return valid.unionByName(bad, allowMissingColumns=True).select(
-        "frame_id", "partition", "offset", "camera", "seq", "ts", "width", "height", "is_valid", "image")
+    valid = sinks.write_and_read(frames.where("is_valid"), f"{out}/frames", partition_by=["camera"])
+    bad = sinks.write_and_read(frames.where(~F.col("is_valid")), f"{out}/quarantine")
+    return valid.unionByName(bad)
 
 
 def validate_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -47,9 +44,8 @@ def validate_frames(spark: SparkSession, root: str) -> DataFrame:
     fm = _fm(spark, root)
     out = sinks.job_output(spark, "validate_frames", fm)
     v = messages.validate_frames(fm)
-    sinks.write_once(v.where("is_valid"), f"{out}/valid")
-    sinks.write_once(v.where(~F.col("is_valid")), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/valid").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    return (sinks.write_and_read(v.where("is_valid"), f"{out}/valid")
+            .unionByName(sinks.write_and_read(v.where(~F.col("is_valid")), f"{out}/quarantine")))
 
 
 def frame_size_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -95,8 +91,7 @@ def unscored_frames(spark: SparkSession, root: str) -> DataFrame:
 def build_scored_frames(spark: SparkSession, root: str) -> DataFrame:
     fm, fd = _fm(spark, root), _fd(spark, root)
     out = sinks.job_output(spark, "build_scored_frames", fm, fd)
-    sinks.write_once(scored.build_scored_frames(fm, fd), out, partition_by=["camera"])
-    return spark.read.parquet(out).select("partition", "offset", "camera", "ts", "is_valid", "scored", "dets")
+    return sinks.write_and_read(scored.build_scored_frames(fm, fd), out, partition_by=["camera"])
 
 
 def explode_detections(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +154,7 @@ def route_results(spark: SparkSession, root: str) -> DataFrame:
     """Route of each frame, stored partitioned by route."""
     fd = _fd(spark, root)
     out = sinks.job_output(spark, "route_results", fd)
-    sinks.write_once(rules.route_results(fd), out, partition_by=["route"])
-    return spark.read.parquet(out).select("partition", "offset", "route")
+    return sinks.write_and_read(rules.route_results(fd), out, partition_by=["route"])
 
 
 # Reports
@@ -248,8 +242,7 @@ def upsert_evidence_store(spark: SparkSession, root: str) -> DataFrame:
     rm, docs = _rm(spark, root), read_table(spark, root, "evidence_docs")
     out = sinks.job_output(spark, "upsert_evidence_store", rm, docs)
     merged = evidence.upsert_evidence(docs, evidence.evidence_consumer(rm).select("frame_id", "frame"))
-    sinks.write_once(merged, out, partition_by=["source"])
-    return spark.read.parquet(out).select("frame_id", "doc_id", "frame", "source")
+    return sinks.write_and_read(merged, out, partition_by=["source"])
 
 
 def evidence_store_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -21,11 +21,9 @@ def load_annotations(spark: SparkSession, root: str) -> DataFrame:
     """Objects, with the quarantine of rejected lines and the image list stored beside them."""
     files = _files(spark, root)
     out = sinks.job_output(spark, "load_annotations", files)
-    sinks.write_once(ann.load_annotations(files), f"{out}/objects", partition_by=["split"])
     sinks.write_once(ann.annotation_quarantine(files), f"{out}/quarantine")
     sinks.write_once(ann.label_images(files), f"{out}/images")
-    return spark.read.parquet(f"{out}/objects").select(
-        "split", "image", "line_no", "class_id", "kind", "coords", "x1", "y1", "x2", "y2")
+    return sinks.write_and_read(ann.load_annotations(files), f"{out}/objects", partition_by=["split"])
 
 
 def annotation_quarantine(spark: SparkSession, root: str) -> DataFrame:

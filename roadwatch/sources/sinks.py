@@ -67,3 +67,13 @@ def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
     tag = spark.conf.get(OUTPUT_TAG_KEY, "") or ""
     run = f"{tag}-{input_fingerprint(*inputs)}" if tag else input_fingerprint(*inputs)
     return f"{checkpoint_root(spark)}/roadwatch/{job}/{run}"
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """``write_once`` then read the table back with the written schema.
+
+    Reading with the declared schema keeps partition values as written (a
+    camera named ``123`` stays a string) and skips schema inference.
+    """
+    write_once(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
