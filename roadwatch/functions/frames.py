@@ -25,10 +25,12 @@ def _head(payload: Column) -> Column:
 
 
 def _parts(payload: Column) -> dict[str, Column]:
-    head = _head(payload)
-    width = F.regexp_extract(head, HEADER_PATTERN, 1).try_cast("bigint")
-    height = F.regexp_extract(head, HEADER_PATTERN, 2).try_cast("bigint")
-    header_len = F.length(F.regexp_extract(head, HEADER_PATTERN, 0))
+    # One regular-expression match per row; the fields come from splitting it.
+    header = F.regexp_extract(_head(payload), HEADER_PATTERN, 0)
+    fields = F.split(header, "[ \n]")
+    width = F.try_element_at(fields, F.lit(2)).try_cast("bigint")
+    height = F.try_element_at(fields, F.lit(3)).try_cast("bigint")
+    header_len = F.length(header)
     body = F.length(payload) - header_len
     has_header = (header_len > 0) & (width > 0) & (height > 0)
     # Compare one factor at a time so that absurd header values never overflow.

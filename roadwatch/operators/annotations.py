@@ -17,6 +17,7 @@ INT_TOKEN = r"^[+-]?[0-9]+$"
 NUMBER_TOKEN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Side of the square images the labels refer to, in pixels.
 IMAGE_SIZE = 640
+LINE_PATTERN = "^" + INT_TOKEN.strip("^$") + "( " + NUMBER_TOKEN.strip("^$") + ")*$"
 
 
 def split_of(path: Column) -> Column:
@@ -45,8 +46,9 @@ def label_lines(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
              .where(F.col("line") != ""))
     tokens = F.split(F.col("line"), " ")
     n = F.size(tokens)
-    numbers_ok = (F.element_at(tokens, 1).rlike(INT_TOKEN)
-                  & F.forall(F.slice(tokens, 2, n - 1), lambda t: t.rlike(NUMBER_TOKEN)))
+    # Tokens are separated by single spaces, so one pattern over the line
+    # checks every token at once.
+    numbers_ok = F.col("line").rlike(LINE_PATTERN)
     shape_ok = (n == 5) | ((n >= 7) & (n % 2 == 1))
     reason = F.when(~numbers_ok, F.lit("number")).when(~shape_ok, F.lit("tokens"))
     coords = F.transform(F.slice(tokens, 2, n - 1), lambda t: t.cast("double"))

@@ -43,18 +43,33 @@ def prediction_boxes(stills: DataFrame, files: DataFrame) -> DataFrame:
     return label_images(files).select("split", "image").join(p, "image")
 
 
+def grouped_truth(truth: DataFrame) -> DataFrame:
+    """Truth boxes as one list per (split, image, class)."""
+    return truth.groupBy("split", "image", "class_id").agg(
+        F.collect_list(F.struct("line_no", *_BOX)).alias("gt"))
+
+
 def best_truth(preds: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each prediction with the IoU and line of its best truth box (same image and class)."""
-    p, t = preds.alias("p"), truth.alias("t")
-    j = p.join(t, ["split", "image", "class_id"], "left")
-    iou = F.coalesce(geometry.iou(tuple(F.col(f"p.{c}") for c in _BOX), tuple(F.col(f"t.{c}") for c in _BOX)),
-                     F.lit(0.0))
-    pick = F.when(F.col("t.line_no").isNotNull(), F.struct(iou.alias("iou"), (-F.col("t.line_no")).alias("neg_line")))
-    return (j.groupBy("split", "image", "class_id", F.col("p.idx").alias("idx"),
-                      F.col("p.confidence").alias("confidence"))
-            .agg(F.max(pick).alias("b"))
-            .select("split", "image", "class_id", "idx", "confidence",
-                    F.coalesce(F.col("b.iou"), F.lit(0.0)).alias("iou"), (-F.col("b.neg_line")).alias("line_no")))
+    """Each prediction with the IoU and line of its best truth box (same image and class).
+
+    Truth boxes are gathered per (split, image, class), one list per image
+    and class, and each prediction scans its list in the row: no pair rows
+    are materialised and no aggregation follows the join.
+    """
+    keys = ["split", "image", "class_id"]
+    gt = truth if "gt" in truth.columns else grouped_truth(truth)
+    j = preds.join(gt.select(*keys, "gt"), keys, "left")
+    pbox = tuple(F.col(c) for c in _BOX)
+
+    def step(acc, g):
+        v = F.coalesce(geometry.iou(pbox, tuple(g[c] for c in _BOX)), F.lit(0.0))
+        better = acc["line_no"].isNull() | (v > acc["iou"]) | ((v == acc["iou"]) & (g["line_no"] < acc["line_no"]))
+        return F.when(better, F.struct(v.alias("iou"), g["line_no"].alias("line_no"))).otherwise(acc)
+
+    init = F.struct(F.lit(0.0).alias("iou"), F.lit(None).cast("int").alias("line_no"))
+    best = F.aggregate(F.coalesce(F.col("gt"), F.array().cast(
+        "array<struct<line_no:int,x1:double,y1:double,x2:double,y2:double>>")), init, step)
+    return j.select(*keys, "idx", "confidence", best["iou"].alias("iou"), best["line_no"].alias("line_no"))
 
 
 def mark_true_positives(best: DataFrame, thresholds: list[float]) -> DataFrame:
@@ -71,7 +86,11 @@ def average_precision(marked: DataFrame, truth_counts: DataFrame) -> DataFrame:
     w = Window.partitionBy("split", "class_id", "t").orderBy(*order)
     ranked = (marked.withColumn("cum_tp", F.sum("tp").over(w.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("precision", F.col("cum_tp") / F.row_number().over(w)))
-    ranked = ranked.withColumn("interp", F.max("precision").over(w.rowsBetween(0, Window.unboundedFollowing)))
+    # Highest precision at this rank or below: a running maximum over the
+    # reversed order (a frame growing from the end would rescan per row).
+    rev = Window.partitionBy("split", "class_id", "t").orderBy(
+        F.col("confidence").asc(), F.col("image").desc(), F.col("idx").desc())
+    ranked = ranked.withColumn("interp", F.max("precision").over(rev.rowsBetween(Window.unboundedPreceding, 0)))
     per = ranked.groupBy("split", "class_id", "t").agg(
         F.sum(F.when(F.col("tp") == 1, F.col("interp"))).alias("area"),
         F.sum("tp").alias("tp"), F.count(F.lit(1)).alias("predictions"))
@@ -84,9 +103,9 @@ def average_precision(marked: DataFrame, truth_counts: DataFrame) -> DataFrame:
 
 
 def per_class_ap(files: DataFrame, stills: DataFrame) -> DataFrame:
-    truth = truth_boxes(files)
-    counts = truth.groupBy("split", "class_id").agg(F.count(F.lit(1)).alias("truth"))
-    best = best_truth(prediction_boxes(stills, files), truth)
+    gt = grouped_truth(truth_boxes(files))
+    counts = gt.groupBy("split", "class_id").agg(F.sum(F.size("gt")).alias("truth"))
+    best = best_truth(prediction_boxes(stills, files), gt)
     ap = average_precision(mark_true_positives(best, IOU_THRESHOLDS), counts)
     return ap.groupBy("split", "class_id").agg(
         F.first("truth").alias("truth"), F.max("predictions").alias("predictions"),
