@@ -30,22 +30,20 @@ def _classes(spark, root):
 # Frames and payloads
 
 def ingest_frame_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Clean frame table; valid frames by camera, invalid ones in a quarantine table."""
+    """Clean frame table: valid frames by camera under ``is_valid=true``, the quarantine under ``is_valid=false``."""
     fm = _fm(spark, root)
     out = sinks.job_output(spark, "ingest_frame_topic", fm)
     frames = messages.ingest_frames(fm)
-    valid = sinks.write_and_read(frames.where("is_valid"), f"{out}/frames", partition_by=["camera"])
-    bad = sinks.write_and_read(frames.where(~F.col("is_valid")), f"{out}/quarantine")
-    return valid.unionByName(bad)
+    # One pass over the topic: valid frames and the quarantine are the two
+    # top-level partitions of one table (``is_valid=true`` / ``is_valid=false``).
+    return sinks.write_and_read(frames, out, partition_by=["is_valid", "camera"])
 
 
 def validate_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Validity and reason per frame; valid positions and the quarantine stored apart."""
+    """Validity and reason per frame, stored with valid frames and the quarantine as separate partitions."""
     fm = _fm(spark, root)
     out = sinks.job_output(spark, "validate_frames", fm)
-    v = messages.validate_frames(fm)
-    return (sinks.write_and_read(v.where("is_valid"), f"{out}/valid")
-            .unionByName(sinks.write_and_read(v.where(~F.col("is_valid")), f"{out}/quarantine")))
+    return sinks.write_and_read(messages.validate_frames(fm), out, partition_by=["is_valid"])
 
 
 def frame_size_profile(spark: SparkSession, root: str) -> DataFrame:

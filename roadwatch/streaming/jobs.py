@@ -51,12 +51,18 @@ def dedupe_messages(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> Data
             .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
-def land_frame_topic(spark: SparkSession, source: str, out: str,
+def land_frame_topic(spark: SparkSession, source: str, out: str | None = None,
                      max_files_per_trigger: int | None = None) -> str:
-    """De-duplicate the frame topic folder ``source`` into ``out/landed``."""
+    """De-duplicate the frame topic folder ``source`` into a landed topic; returns its folder.
+
+    Without ``out`` the landed topic is shared: every job over the same
+    input follows one landed copy, kept current by one checkpointed stream.
+    """
     opts = {"path": source}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    if out is None:
+        out = sinks.job_output(spark, "landed_frame_topic", spark.read.parquet(source))
     stream = topic_io.read_topic(spark, "parquet", opts, stream=True)
     landed = f"{out}/landed"
     run_to_end(dedupe_messages(stream).writeStream.format("parquet").outputMode("append"),
@@ -97,8 +103,8 @@ def _inputs(spark, root, *names):
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     (fm,) = _inputs(spark, root, "frame_messages")
-    out = out or sinks.job_output(spark, "dedupe_frame_stream", fm)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.job_output(spark, "dedupe_frame_stream", fm)
     return spark.read.parquet(landed).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -125,8 +131,8 @@ def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The detection job's outcome: every scored frame flagged under the literal rule."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
     flagged = flag_stream(follow_landed(spark, landed), fd)
     run_to_end(flagged.writeStream.foreachBatch(_write_flagged(out)), f"{out}/checkpoint/flag")
     return spark.read.parquet(f"{out}/results").drop("batch_id")
@@ -142,8 +148,8 @@ def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Tumbling event-time windows of scored and flagged frames per camera."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "violation_windows_stream", fm, fd)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.job_output(spark, "violation_windows_stream", fm, fd)
     flagged = flag_stream(follow_landed(spark, landed), fd)
     counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
               .groupBy("camera", F.window("timestamp", f"{minutes} minutes"))
@@ -187,8 +193,8 @@ def sample_violations_stream(spark: SparkSession, root: str, every: int = eviden
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Every n-th flagged frame per camera, the count carried across micro-batches."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "sample_violations_stream", fm, fd)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.job_output(spark, "sample_violations_stream", fm, fd)
     flagged = (flag_stream(follow_landed(spark, landed), fd).where("is_violation")
                .select("camera", "partition", "offset"))
     sampled = flagged.groupBy("camera").applyInPandasWithState(
@@ -222,8 +228,8 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
     the same transformation over a bounded replay of the input.
     """
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
     results = write_results(flag_stream(follow_landed(spark, landed), fd))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
@@ -313,8 +319,8 @@ def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None
     Returns the result topic as written (key and value per message).
     """
     (fm,) = _inputs(spark, root, "frame_messages")
-    out = out or sinks.job_output(spark, "detect_flag_annotate_stream", fm)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.job_output(spark, "detect_flag_annotate_stream", fm)
     results = detect_flag_annotate(follow_landed(spark, landed))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
