@@ -47,8 +47,16 @@ class PngCodec:
 
     def encode(self, img: np.ndarray, quality: int | None = 90) -> bytes:
         h, w = img.shape[:2]
-        rows = np.concatenate([np.zeros((h, 1), np.uint8), np.ascontiguousarray(img, np.uint8).reshape(h, w * 3)], axis=1)
-        level = max(0, min(9, round((quality if quality is not None else 90) * 9 / 100)))
+        pixels = np.ascontiguousarray(img, np.uint8).reshape(h, w * 3)
+        rows = np.empty((h, w * 3 + 1), np.uint8)
+        rows[:, 0] = 0
+        rows[:, 1:] = pixels
+        # A row equal to the one above is stored with the "Up" filter: all zeros.
+        same = np.zeros(h, bool)
+        same[1:] = (pixels[1:] == pixels[:-1]).all(axis=1)
+        rows[same, 0] = 2
+        rows[same, 1:] = 0
+        level = max(1, min(9, round((quality if quality is not None else 90) * 9 / 100)))
 
         def chunk(kind: bytes, body: bytes) -> bytes:
             return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
@@ -57,7 +65,7 @@ class PngCodec:
                 + chunk(b"IDAT", zlib.compress(rows.tobytes(), level)) + chunk(b"IEND", b""))
 
     def decode(self, data: bytes | None) -> np.ndarray | None:
-        """Decode PNGs written by ``encode`` (8-bit RGB, filter type 0)."""
+        """Decode PNGs written by ``encode`` (8-bit RGB, filter types None and Up)."""
         if not data or not data.startswith(b"\x89PNG\r\n\x1a\n"):
             return None
         pos, idat, w, h = 8, b"", 0, 0
@@ -72,9 +80,16 @@ class PngCodec:
                 idat += body
             pos += 12 + n
         raw = np.frombuffer(zlib.decompress(idat), np.uint8).reshape(h, w * 3 + 1)
-        if raw[:, 0].any():
-            return None
-        return raw[:, 1:].reshape(h, w, 3)
+        out = np.empty((h, w * 3), np.uint8)
+        for y in range(h):
+            kind, line = raw[y, 0], raw[y, 1:]
+            if kind == 0:
+                out[y] = line
+            elif kind == 2 and y > 0:
+                out[y] = line + out[y - 1]
+            else:
+                return None
+        return out.reshape(h, w, 3)
 
 
 def stretch(img: np.ndarray, width: int, height: int) -> np.ndarray:

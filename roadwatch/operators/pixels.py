@@ -143,10 +143,15 @@ def extract_frames(videos: DataFrame, decoder=None, stride: int = 1) -> DataFram
     return videos.select("path", "content").mapInPandas(explode, VIDEO_FRAMES)
 
 
-def read_videos(spark, path: str, glob: str = "*") -> DataFrame:
-    """Video files under ``path`` as (path, content) rows."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+def read_videos(spark, path: str, glob: str = "*", partitions: int | None = None) -> DataFrame:
+    """Video files under ``path`` as (path, content) rows.
+
+    The file reader packs small files into few tasks; decoding is CPU-bound,
+    so ``partitions`` spreads the videos over that many tasks (by path).
+    """
+    videos = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return videos.repartition(partitions, "path") if partitions else videos
 
 
 WRITTEN = T.StructType([T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType())])

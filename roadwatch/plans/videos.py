@@ -12,7 +12,8 @@ from roadwatch.sources import topics as topic_io
 
 def video_frames(spark: SparkSession, videos: str, stride: int = 1) -> DataFrame:
     """Frames of the ``*.ppm`` videos under ``videos``; the camera is the video's folder name."""
-    f = pixels.extract_frames(pixels.read_videos(spark, videos, "*.ppm"), stride=stride)
+    from roadwatch.plans.pixels import pixel_partitions
+    f = pixels.extract_frames(pixels.read_videos(spark, videos, "*.ppm", pixel_partitions(spark)), stride=stride)
     return f.withColumn("camera", F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1))
 
 
@@ -20,12 +21,18 @@ def publish_video_frames(spark: SparkSession, videos: str, size=(640, 640), qual
                          fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read every video in order, stretch each frame, encode it and publish it keyed by camera.
 
-    Returns the published messages with the video and frame number they came from.
+    Frames are published in (video, frame number) order within each video.
+    Returns the published messages; for a message folder they are read back
+    from what was written, so nothing is computed twice.
     """
     frames = pixels.normalize_frames(video_frames(spark, videos), size=size, quality=quality)
-    msgs = frames.select("path", "frame_no", F.col("camera").cast("binary").alias("key"),
-                         F.col("normalized").alias("value"))
-    target = options or {"path": f"{videos.rstrip('/')}/../topic-{sinks.code_digest()}"}
-    if fmt != "parquet" or not sinks.committed(spark, target["path"]):
-        topic_io.write_topic(msgs, fmt, target)
-    return msgs
+    msgs = (frames.where(F.col("normalized").isNotNull())
+            .sortWithinPartitions("path", "frame_no")
+            .select(F.col("camera").cast("binary").alias("key"), F.col("normalized").alias("value")))
+    if fmt != "parquet":
+        topic_io.write_topic(msgs, fmt, options)
+        return msgs
+    target = (options or {}).get("path") or f"{videos.rstrip('/')}-topic-{sinks.code_digest()}"
+    if not sinks.committed(spark, target):
+        topic_io.write_topic(msgs, fmt, {"path": target})
+    return spark.read.parquet(target)
