@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import geometry
+from roadwatch.operators import sequence
 from roadwatch.operators.annotations import label_images, load_annotations
 
 # IoU thresholds 0.50, 0.55 ... 0.95.
@@ -82,15 +83,15 @@ def mark_true_positives(best: DataFrame, thresholds: list[float]) -> DataFrame:
 
 def average_precision(marked: DataFrame, truth_counts: DataFrame) -> DataFrame:
     """AP per (split, class_id, t) for classes with truth; 0 where a class has no predictions."""
+    group = ["split", "class_id", "t"]
     order = [F.col("confidence").desc(), F.col("image").asc(), F.col("idx").asc()]
-    w = Window.partitionBy("split", "class_id", "t").orderBy(*order)
-    ranked = (marked.withColumn("cum_tp", F.sum("tp").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("precision", F.col("cum_tp") / F.row_number().over(w)))
-    # Highest precision at this rank or below: a running maximum over the
-    # reversed order (a frame growing from the end would rescan per row).
-    rev = Window.partitionBy("split", "class_id", "t").orderBy(
-        F.col("confidence").asc(), F.col("image").desc(), F.col("idx").desc())
-    ranked = ranked.withColumn("interp", F.max("precision").over(rev.rowsBetween(Window.unboundedPreceding, 0)))
+    reverse = [F.col("confidence").asc(), F.col("image").desc(), F.col("idx").desc()]
+    # Rank and running true positives over range-partitioned rows, so one
+    # large class is spread over many tasks.
+    ranked = (sequence.ranked_running(marked, group, order, "tp")
+              .withColumn("precision", F.col("running") / F.col("rank")))
+    # Interpolated precision: the highest precision at this rank or below.
+    ranked = sequence.suffix_max(ranked, group, reverse, "precision", "interp")
     per = ranked.groupBy("split", "class_id", "t").agg(
         F.sum(F.when(F.col("tp") == 1, F.col("interp"))).alias("area"),
         F.sum("tp").alias("tp"), F.count(F.lit(1)).alias("predictions"))

@@ -95,3 +95,42 @@ def gap_sessions(df: DataFrame, by: list[str], ts: str, gap_seconds: float,
     return (_join_on(rows, base, keys)
             .withColumn("session", F.col("_base") + F.col("_within"))
             .drop("_us", "_bucket", "_pb", "_start", "_within", "_base"))
+
+
+def ranked_running(df: DataFrame, by: list[str], order: list, flag: str, partitions: int | None = None) -> DataFrame:
+    """Rank in the group order and the running sum of ``flag``, without one task per group.
+
+    ``order`` must be a total order within each group.  Rows are range
+    partitioned on (group, order), so a large group spans many tasks; per
+    task and group counts form a small table whose running sums give each
+    task's starting rank and sum, and row-level windows stay inside one task.
+    Adds ``rank`` (from 1) and ``running``.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n, *by, *order).withColumn("_pid", F.spark_partition_id())
+    keys = ["_pid", *by]
+    per = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(flag).alias("_s"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_r0"),
+                        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    # One row per (task, group): at most tasks + groups rows.
+    out = _join_on(r, F.broadcast(starts), keys)
+    return (out.withColumn("rank", F.col("_r0") + F.row_number().over(within))
+            .withColumn("running", F.col("_s0") + F.sum(flag).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("_r0", "_s0"))
+
+
+def suffix_max(df: DataFrame, by: list[str], reversed_order: list, value: str, name: str) -> DataFrame:
+    """Largest ``value`` at this row or later in the group order, for rows from ``ranked_running``.
+
+    ``reversed_order`` is the group order reversed; the row-level pass is a
+    running maximum inside one task, the rest comes from later tasks.
+    """
+    keys = ["_pid", *by]
+    per = df.groupBy(*keys).agg(F.max(value).alias("_m"))
+    later = Window.partitionBy(*by).orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    tail = per.select(*keys, F.max("_m").over(later).alias("_later"))
+    within = Window.partitionBy(*keys).orderBy(*reversed_order).rowsBetween(Window.unboundedPreceding, 0)
+    out = _join_on(df, F.broadcast(tail), keys)
+    return out.withColumn(name, F.greatest(F.max(value).over(within), F.col("_later"))).drop("_later")

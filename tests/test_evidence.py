@@ -63,3 +63,24 @@ def test_upsert_prefers_new_then_latest_then_smallest_id(spark):
     new = spark.createDataFrame([("f2", "fresh")], "frame_id string, frame string")
     got = {r.frame_id: (r.doc_id, r.frame, r.source) for r in evidence.upsert_evidence(store, new).collect()}
     assert got == {"f1": ("d1", "old1b", "old"), "frame": ("d4", "y", "old"), "f2": (None, "fresh", "new")}
+
+
+def test_ranked_running_spans_tasks(spark):
+    from pyspark.sql import functions as F
+    rows = [("g", float(i % 37), i, i % 3 == 0) for i in range(400)] + [("h", 1.0, i, True) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, score double, i int, hit boolean").withColumn("hit", F.col("hit").cast("int"))
+    order = [F.col("score").desc(), F.col("i").asc()]
+    out = sequence.ranked_running(df, ["g"], order, "hit", partitions=16)
+    out = sequence.suffix_max(out.withColumn("p", F.col("running") / F.col("rank")), ["g"],
+                              [F.col("score").asc(), F.col("i").desc()], "p", "pmax")
+    got = {(r.g, r.i): (r["rank"], r.running, r.pmax) for r in out.collect()}
+    for g in ("g", "h"):
+        ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
+        hits, prec = 0, []
+        for k, r in enumerate(ordered, 1):
+            hits += r[3]
+            prec.append(hits / k)
+        for k, r in enumerate(ordered):
+            rank, running, pmax = got[(g, r[2])]
+            assert (rank, running) == (k + 1, sum(x[3] for x in ordered[:k + 1]))
+            assert pmax == max(prec[k:])
