@@ -75,3 +75,33 @@ def rule_preset_disagreement(messages: DataFrame, detections: DataFrame,
     return s.groupBy("camera").agg(
         F.count(F.lit(1)).alias("frames"), _count_if(fa & ~fb).alias("literal_only"),
         _count_if(~fa & fb).alias("corrected_only"), _count_if(fa & fb).alias("both"))
+
+
+def detector_drift_by_day(messages: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per class and UTC capture day: detections, mean score and box area, and frames holding it.
+
+    A shift in these after a model update shows drifting weights before any
+    label is checked.
+    """
+    from roadwatch.operators.detections import dets_column
+    s = scored_frames(messages, detections).where("arrays_valid")
+    d = s.select("day", "partition", "offset", F.explode(dets_column()).alias("d"))
+    area = (F.col("d.x2") - F.col("d.x1")) * (F.col("d.y2") - F.col("d.y1"))
+    # Per frame first, so "frames holding the class" needs no distinct count.
+    per_frame = d.groupBy("day", "partition", "offset", F.col("d.class_id").alias("class_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("d.confidence").alias("conf"), F.count("d.confidence").alias("conf_n"),
+        F.sum(area).alias("area"), F.count(area).alias("area_n"))
+    return per_frame.groupBy("class_id", "day").agg(
+        F.sum("n").alias("detections"), (F.sum("conf") / F.sum("conf_n")).alias("mean_conf"),
+        (F.sum("area") / F.sum("area_n")).alias("mean_area"), F.count(F.lit(1)).alias("frames"))
+
+
+def frame_rate_per_camera_hour(messages: DataFrame) -> DataFrame:
+    """Per camera and UTC hour: frames received and the mean frame rate over the hour's span."""
+    from roadwatch.functions import wire
+    from roadwatch.operators.messages import distinct_positions
+    m = distinct_positions(messages.select("topic", "partition", "offset", "key", "timestamp"))
+    g = m.groupBy(wire.key_text(F.col("key")).alias("camera"), calendar.utc_hour(F.col("timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("frames"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    span = calendar.seconds_between(F.col("last_ts"), F.col("first_ts"))
+    return g.withColumn("fps", F.when(span > 0, (F.col("frames") - 1) / span))

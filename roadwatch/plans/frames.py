@@ -253,3 +253,11 @@ def evidence_decode_check(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
     return messages.approx_distinct_payloads(_fm(spark, root))
+
+
+def detector_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.detector_drift_by_day(_fm(spark, root), _fd(spark, root))
+
+
+def frame_rate_per_camera_hour(spark: SparkSession, root: str) -> DataFrame:
+    return reports.frame_rate_per_camera_hour(_fm(spark, root))
