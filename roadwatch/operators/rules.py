@@ -149,8 +149,10 @@ def suppress_detections(detections: DataFrame, when_present: int = 3, drop: int
     d = distinct_detections(detections).withColumn("_keep", keep)
 
     def masked(arr: str) -> Column:
-        return F.transform(F.filter(F.arrays_zip(F.col(arr).alias("v"), F.col("_keep").alias("k")),
+        kept = F.transform(F.filter(F.arrays_zip(F.col(arr).alias("v"), F.col("_keep").alias("k")),
                                     lambda z: z["k"]), lambda z: z["v"])
+        # Without class ids nothing can be dropped: the array stays as it is.
+        return F.when(F.col("_keep").isNull(), F.col(arr)).otherwise(kept)
 
     return d.select("partition", "offset",
                     masked("class_id").alias("class_id"), masked("confidence").alias("confidence"),
