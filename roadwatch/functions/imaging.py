@@ -41,7 +41,7 @@ class PpmCodec:
 
 
 class PngCodec:
-    """8-bit RGB PNG; ``quality`` 0..100 maps to the deflate level."""
+    """8-bit RGB PNG; ``quality`` 0..100 sets the deflate effort (the image is lossless)."""
 
     name = "png"
 
@@ -56,7 +56,9 @@ class PngCodec:
         same[1:] = (pixels[1:] == pixels[:-1]).all(axis=1)
         rows[same, 0] = 2
         rows[same, 1:] = 0
-        level = max(1, min(9, round((quality if quality is not None else 90) * 9 / 100)))
+        # Lossless, so quality sets the deflate effort: 90 -> 6; beyond that
+        # the output no longer shrinks for stretched frames.
+        level = max(1, min(9, round((quality if quality is not None else 90) / 15)))
 
         def chunk(kind: bytes, body: bytes) -> bytes:
             return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))

@@ -26,6 +26,8 @@ DETECTION_FIELDS = T.StructType([
     T.StructField("xyxy", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 CHUNK = 64
+# Pixel UDFs are marked non-deterministic only so that the optimizer never
+# copies one into both a filter and a projection: each frame is processed once.
 
 
 def normalize_frames(frames: DataFrame, image: str = "image", size=(640, 640), quality: int = 90,
@@ -46,7 +48,7 @@ def normalize_frames(frames: DataFrame, image: str = "image", size=(640, 640), q
                 out.append(None if img is None else enc.encode(stretch(img, width, height), quality))
             yield pd.Series(out, dtype=object)
 
-    return frames.withColumn("normalized", norm(F.col(image)))
+    return frames.withColumn("normalized", norm.asNondeterministic()(F.col(image)))
 
 
 def detect_objects(frames: DataFrame, image: str = "image", model_factory=colour_key_detector,
@@ -72,7 +74,7 @@ def detect_objects(frames: DataFrame, image: str = "image", model_factory=colour
                     boxes.append(b)
             yield pd.DataFrame({"class_id": cls, "confidence": conf, "xyxy": boxes})
 
-    return frames.withColumn("det", run(F.col(image)))
+    return frames.withColumn("det", run.asNondeterministic()(F.col(image)))
 
 
 def annotate_frames(frames: DataFrame, image: str = "image", classes: str = "class_id", boxes: str = "xyxy",
@@ -97,7 +99,7 @@ def annotate_frames(frames: DataFrame, image: str = "image", classes: str = "cla
             out.append(c.encode(draw_boxes(img, items, w / frame_size[0], h / frame_size[1])))
         return pd.Series(out, dtype=object)
 
-    return frames.withColumn("annotated", draw(F.col(image), F.col(classes), F.col(boxes)))
+    return frames.withColumn("annotated", draw.asNondeterministic()(F.col(image), F.col(classes), F.col(boxes)))
 
 
 class PpmStreamDecoder:
