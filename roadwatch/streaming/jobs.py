@@ -82,10 +82,24 @@ def follow_landed(spark: SparkSession, landed: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(landed)
 
 
+def landed_detections(spark: SparkSession, detections: DataFrame) -> DataFrame:
+    """Detections de-duplicated once and stored, so micro-batches join a clean table.
+
+    Without this every micro-batch would re-aggregate the whole detection
+    table before its stream-static join.
+    """
+    out = sinks.job_output(spark, "landed_detections", detections)
+    cols = distinct_detections(detections).select("topic", "partition", "offset", "class_id")
+    return sinks.write_and_read(cols, out)
+
+
 def flag_stream(frames: DataFrame, detections: DataFrame,
                 rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
-    """Frames joined to their detection row and flagged; invalid frames never flag."""
-    dets = distinct_detections(detections).select("topic", "partition", "offset", "class_id")
+    """Frames joined to their detection row and flagged; invalid frames never flag.
+
+    ``detections`` must hold one row per position (see ``landed_detections``).
+    """
+    dets = detections.select("topic", "partition", "offset", "class_id")
     j = frames.join(dets, POSITION, "inner")
     valid = ppm.frame_decodes(F.col("value")) & F.col("class_id").isNotNull()
     classes = F.when(valid, F.col("class_id"))
@@ -133,7 +147,7 @@ def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
-    flagged = flag_stream(follow_landed(spark, landed), fd)
+    flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
     run_to_end(flagged.writeStream.foreachBatch(_write_flagged(out)), f"{out}/checkpoint/flag")
     return spark.read.parquet(f"{out}/results").drop("batch_id")
 
@@ -150,7 +164,7 @@ def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10,
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "violation_windows_stream", fm, fd)
-    flagged = flag_stream(follow_landed(spark, landed), fd)
+    flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
     counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
               .groupBy("camera", F.window("timestamp", f"{minutes} minutes"))
               .agg(F.count(F.lit(1)).alias("scored"),
@@ -195,7 +209,7 @@ def sample_violations_stream(spark: SparkSession, root: str, every: int = eviden
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "sample_violations_stream", fm, fd)
-    flagged = (flag_stream(follow_landed(spark, landed), fd).where("is_violation")
+    flagged = (flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)).where("is_violation")
                .select("camera", "partition", "offset"))
     sampled = flagged.groupBy("camera").applyInPandasWithState(
         every_nth(every), SAMPLE_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
@@ -230,10 +244,10 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
-    results = write_results(flag_stream(follow_landed(spark, landed), fd))
+    results = write_results(flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
-    return write_results(flag_stream(spark.read.parquet(landed), fd))
+    return write_results(flag_stream(spark.read.parquet(landed), landed_detections(spark, fd)))
 
 
 def archive_frames(spark: SparkSession, root: str, out: str | None = None,
