@@ -60,10 +60,11 @@ def top_cameras_by_violations(messages: DataFrame, detections: DataFrame, top: i
     """The ``top`` cameras by flagged frames; ties by camera name."""
     s = scored_frames(messages, detections).where(F.col("camera").isNotNull())
     per_cam = s.groupBy("camera").agg(_count_if(rules.is_violation(F.col("class_id"), rule)).alias("flagged"))
-    # One row per camera: the ranking window runs over the camera list only.
-    w = Window.orderBy(F.col("flagged").desc(), F.col("camera").asc())
-    return (per_cam.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= top).select("rank", "camera", "flagged"))
+    order = [F.col("flagged").desc(), F.col("camera").asc()]
+    # Distributed top-k (each task keeps its best rows); only the kept rows are numbered.
+    best = per_cam.orderBy(*order).limit(top)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "camera", "flagged")
 
 
 def rule_preset_disagreement(messages: DataFrame, detections: DataFrame,

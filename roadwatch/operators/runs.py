@@ -128,9 +128,9 @@ def settings_diff(entries: DataFrame) -> DataFrame:
 
 def run_leaderboard(runs: DataFrame, entries: DataFrame, top: int = 10) -> DataFrame:
     b = best_epoch(runs)
-    # One row per run: the ranking window runs over the run list only.
-    w = Window.orderBy(F.col("map50_95").desc(), F.col("run").asc())
-    ranked = b.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    order = [F.col("map50_95").desc(), F.col("run").asc()]
+    # Distributed top-k; only the kept runs are numbered.
+    ranked = b.orderBy(*order).limit(top).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     s = setting_columns(entries, ["model", "epochs", "batch", "lr0"])
     return ranked.join(s, "run", "left").select("rank", "run", "epoch", "map50_95", "model", "epochs", "batch", "lr0")
 
