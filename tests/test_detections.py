@@ -21,6 +21,7 @@ def frame(offset, classes, conf=None, boxes=None):
     return ("camera_frames", 0, offset, classes, conf, boxes)
 
 
+# Made-up class lists for the test, with the null array of an undecodable frame.
 RULE_CASES = [([], True, [], []), ([0], True, [0], []), ([6], True, [6], [6]), ([0, 7], True, [0], []),
               ([7, 8], False, [], []), ([0, 7, 8], False, [], [0]), ([0, 3, 7, 8], True, [0], []),
               ([6, 0, 6, 7, 8], False, [6, 6], [6, 0, 6]), (None, False, [], [])]

@@ -20,6 +20,7 @@ def test_evidence_consumer_matches_plain_python(spark, data_dir, scale):
 
 @pytest.mark.parametrize("n,kept", [(0, 0), (1, 1), (10, 1), (11, 2), (21, 3)])
 def test_every_tenth_per_group(spark, n, kept):
+    # Made-up flagged frames for the test: one camera and the null key.
     rows = [("cam", 0, i * 3) for i in range(n)] + [(None, 1, i) for i in range(n)]
     df = spark.createDataFrame(rows, "camera string, partition int, offset long")
     out = evidence.sample_every(df, ["camera"]).collect()
@@ -56,6 +57,7 @@ def test_prior_max_and_previous_across_blocks(spark):
 def test_upsert_prefers_new_then_latest_then_smallest_id(spark):
     import datetime as dt
     t0 = dt.datetime(2026, 5, 1)
+    # Made-up store documents for the test, including the legacy id shared by many documents.
     store = spark.createDataFrame(
         [("d2", "f1", "old1", t0), ("d1", "f1", "old1b", t0), ("d3", "frame", "x", t0),
          ("d4", "frame", "y", t0 + dt.timedelta(1)), ("d5", "f2", "gone", t0)],

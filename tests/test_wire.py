@@ -16,6 +16,7 @@ def ppm_frame(w=2, h=2, extra=b""):
     return f"P6\n{w} {h}\n255\n".encode() + bytes(range(w * h * 3)) + extra
 
 
+# Made-up payloads for the test: null, empty, random bytes, cut and malformed headers.
 CASES = [
     (None, False, "null"), (b"", False, "empty"), (b"\x00\xffgarbage", False, "header"),
     (b"P6\n2 2\n25", False, "header"), (b"P6\n0 2\n255\n", False, "header"),
