@@ -116,9 +116,8 @@ def _inputs(spark, root, *names):
 
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    (fm,) = _inputs(spark, root, "frame_messages")
+    """The frame topic as a stream, each message position once (the landed topic)."""
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
-    out = out or sinks.job_output(spark, "dedupe_frame_stream", fm)
     return spark.read.parquet(landed).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
