@@ -107,3 +107,26 @@ def upsert_evidence(store: DataFrame, new_docs: DataFrame) -> DataFrame:
                             F.lit("new").alias("source"))
     kept_old = best_old.join(fresh.select("frame_id"), "frame_id", "left_anti")
     return fresh.unionByName(kept_old)
+
+
+def evidence_coverage(result_messages: DataFrame, docs: DataFrame, every: int = EVERY) -> DataFrame:
+    """Per key: flagged result messages, frames sampled as evidence, and how many the store holds.
+
+    ``missing`` counts sampled frames with no stored document, the gaps a
+    consumer outage or a failed write leaves behind.
+    """
+    v = F.col("value")
+    flagged = (result_messages.where(wire.ends_with_marker(v))
+               .groupBy(wire.key_text(F.col("key")).alias("key")).agg(F.count(F.lit(1)).alias("flagged")))
+    stored_ids = docs.select("frame_id").distinct().withColumn("stored", F.lit(True))
+    sampled = (evidence_consumer(result_messages, every).select("key", "frame_id")
+               .join(stored_ids, "frame_id", "left")
+               .groupBy("key").agg(F.count(F.lit(1)).alias("sampled"),
+                                   F.count(F.when(F.col("stored"), F.lit(1))).alias("stored")))
+    f, s = flagged.alias("f"), sampled.alias("s")
+    zero = F.lit(0).cast("bigint")
+    return (f.join(s, F.col("f.key").eqNullSafe(F.col("s.key")), "left")
+            .select(F.col("f.key").alias("key"), "flagged",
+                    F.coalesce(F.col("sampled"), zero).alias("sampled"),
+                    F.coalesce(F.col("stored"), zero).alias("stored"))
+            .withColumn("missing", F.col("sampled") - F.col("stored")))

@@ -261,3 +261,7 @@ def detector_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_rate_per_camera_hour(spark: SparkSession, root: str) -> DataFrame:
     return reports.frame_rate_per_camera_hour(_fm(spark, root))
+
+
+def evidence_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return evidence.evidence_coverage(_rm(spark, root), read_table(spark, root, "evidence_docs"))

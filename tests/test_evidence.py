@@ -86,3 +86,23 @@ def test_ranked_running_spans_tasks(spark):
             rank, running, pmax = got[(g, r[2])]
             assert (rank, running) == (k + 1, sum(x[3] for x in ordered[:k + 1]))
             assert pmax == max(prec[k:])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_evidence_coverage_matches_plain_python(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    rows = pq.read_table(f"{root}/result_messages.parquet").to_pylist()
+    docs = {d["frame_id"] for d in pq.read_table(f"{root}/evidence_docs.parquet").to_pylist()}
+    kept = brute.evidence_consumer([(r["key"], r["value"], r["topic"], r["partition"], r["offset"]) for r in rows])
+    want = {}
+    for r in rows:
+        if r["value"] is not None and r["value"].endswith(brute.MARK):
+            k = None if r["key"] is None else r["key"].decode()
+            want.setdefault(k, [0, 0, 0])[0] += 1
+    for key, _, frame_id, _ in kept.values():
+        want[key][1] += 1
+        want[key][2] += frame_id in docs
+    got = evidence.evidence_coverage(spark.read.parquet(f"{root}/result_messages.parquet"),
+                                     spark.read.parquet(f"{root}/evidence_docs.parquet")).collect()
+    assert {r.key: [r.flagged, r.sampled, r.stored] for r in got} == want
+    assert all(r.missing == r.sampled - r.stored for r in got)
