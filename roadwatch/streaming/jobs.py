@@ -89,10 +89,28 @@ def landed_detections(spark: SparkSession, detections: DataFrame) -> DataFrame:
     table before its stream-static join.
     """
     out = sinks.job_output(spark, "landed_detections", detections)
-    cols = distinct_detections(detections).select("topic", "partition", "offset", "class_id")
+    # Clustered by position, so per-batch range filters skip row groups.
+    cols = (distinct_detections(detections).select("topic", "partition", "offset", "class_id")
+            .repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset"))
     return sinks.write_and_read(cols, out)
 
 
+def for_batch(detections: DataFrame, batch: DataFrame) -> DataFrame:
+    """The detection rows a micro-batch can match: its offset range in each topic partition.
+
+    The ranges (one row per topic partition in the batch) become a pushed-down
+    filter, so a batch reads the row groups of its own offsets, not the table.
+    """
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges:
+        return detections.limit(0)
+    cond = None
+    for r in ranges:
+        c = (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
+        cond = c if cond is None else cond | c
+    return detections.where(cond)
+
+
 def flag_stream(frames: DataFrame, detections: DataFrame,
                 rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
     """Frames joined to their detection row and flagged; invalid frames never flag.
@@ -146,8 +164,13 @@ def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
-    flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
-    run_to_end(flagged.writeStream.foreachBatch(_write_flagged(out)), f"{out}/checkpoint/flag")
+    dets = landed_detections(spark, fd)
+    write = _write_flagged(out)
+
+    def flag_batch(batch: DataFrame, batch_id: int) -> None:
+        write(flag_stream(batch, for_batch(dets, batch)), batch_id)
+
+    run_to_end(follow_landed(spark, landed).writeStream.foreachBatch(flag_batch), f"{out}/checkpoint/flag")
     return spark.read.parquet(f"{out}/results").drop("batch_id")
 
 
@@ -243,10 +266,14 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
-    results = write_results(flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)))
-    run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
-               f"{out}/checkpoint/results")
-    return write_results(flag_stream(spark.read.parquet(landed), landed_detections(spark, fd)))
+    dets = landed_detections(spark, fd)
+    write = _write_topic("parquet", {"path": f"{out}/topic"})
+
+    def result_batch(batch: DataFrame, batch_id: int) -> None:
+        write(write_results(flag_stream(batch, for_batch(dets, batch))), batch_id)
+
+    run_to_end(follow_landed(spark, landed).writeStream.foreachBatch(result_batch), f"{out}/checkpoint/results")
+    return write_results(flag_stream(spark.read.parquet(landed), dets))
 
 
 def archive_frames(spark: SparkSession, root: str, out: str | None = None,
