@@ -63,9 +63,7 @@ def publish_frames(spark: SparkSession, root: str) -> DataFrame:
     from roadwatch.sources import topics as topic_io
     fm = _fm(spark, root)
     out = messages.publish_frames(fm)
-    target = sinks.job_output(spark, "publish_frames", fm)
-    if not sinks.committed(spark, target):
-        topic_io.write_topic(out, "parquet", {"path": target})
+    sinks.write_once(topic_io.as_messages(out), sinks.job_output(spark, "publish_frames", fm))
     return out
 
 

@@ -33,6 +33,4 @@ def publish_video_frames(spark: SparkSession, videos: str, size=(640, 640), qual
         topic_io.write_topic(msgs, fmt, options)
         return msgs
     target = (options or {}).get("path") or f"{videos.rstrip('/')}-topic-{sinks.code_digest()}"
-    if not sinks.committed(spark, target):
-        topic_io.write_topic(msgs, fmt, {"path": target})
-    return spark.read.parquet(target)
+    return spark.read.parquet(sinks.write_once(topic_io.as_messages(msgs), target))

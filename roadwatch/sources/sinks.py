@@ -1,16 +1,18 @@
 """Writers whose reruns change nothing.
 
 Outputs are written once per input and code version: a rerun that finds a
-committed output (its ``_SUCCESS`` marker) leaves it as it is.  Nothing is
-ever deleted, so a path handed in by a caller is safe.
+committed output (its commit marker) leaves it as it is.  Nothing is ever
+deleted, so a path handed in by a caller is safe.
 """
 
 from __future__ import annotations
 
 import hashlib
 import pathlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.session import OUTPUT_TAG_KEY, checkpoint_root
 
@@ -47,19 +49,73 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+MARKER = "_COMMITTED"
+
+
+def committed_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder holding the committed output at ``path``, or None."""
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/{MARKER}")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        name = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+    return f"{path.rstrip('/')}/{name}"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return committed_folder(spark, path) is not None
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
                fmt: str = "parquet") -> str:
-    """Write ``df`` to ``path`` unless a committed output is already there."""
-    if not committed(df.sparkSession, path):
-        w = df.write.mode("append").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(path)
-    return path
+    """Write ``df`` under ``path`` once; returns the folder holding the committed data.
+
+    Each attempt writes a fresh ``attempt-<id>`` folder, then creates the
+    commit marker exclusively: the first attempt to finish wins, a concurrent
+    or failed attempt is simply never read, and nothing is deleted.
+    """
+    spark = df.sparkSession
+    done = committed_folder(spark, path)
+    if done:
+        return done
+    name = f"attempt-{uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(f"{path.rstrip('/')}/{name}")
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/{MARKER}")
+    try:
+        out = fs.create(marker, False)
+        out.write(bytearray(name.encode()))
+        out.close()
+    except Exception:
+        if not fs.exists(marker):
+            raise
+    return committed_folder(spark, path)
+
+
+def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """Union of the committed ``root/batch_id=N`` outputs, with their ``batch_id``."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return None
+    parts = []
+    for st in fs.listStatus(jroot):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id="):
+            folder = committed_folder(spark, f"{root.rstrip('/')}/{name}")
+            if folder:
+                parts.append((int(name.split("=", 1)[1]), folder))
+    if not parts:
+        return None
+    frames = [spark.read.format(fmt).load(folder).withColumn("batch_id", F.lit(b)) for b, folder in sorted(parts)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
@@ -75,5 +131,5 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     Reading with the declared schema keeps partition values as written (a
     camera named ``123`` stays a string) and skips schema inference.
     """
-    write_once(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    folder = write_once(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)

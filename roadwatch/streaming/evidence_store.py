@@ -21,7 +21,6 @@ def store_documents(docs: DataFrame, path: str, batch_id: int, fmt: str = "parqu
         docs.write.format(fmt).options(**(options or {})).mode("append").save()
 
 
-def read_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    if not sinks.exists(spark, path):
-        return None
-    return spark.read.format(fmt).load(path)
+def read_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """All committed batches of documents, or None before the first batch."""
+    return sinks.read_batches(spark, path, fmt)

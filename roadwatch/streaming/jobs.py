@@ -128,6 +128,21 @@ def flag_stream(frames: DataFrame, detections: DataFrame,
                     (F.size(rules.violations(classes, rule)) > 0).alias("is_violation"))
 
 
+FLAGGED_SCHEMA = ("partition int, offset bigint, camera string, ts timestamp, is_valid boolean, gate boolean, "
+                  "violations array<int>, is_violation boolean")
+WINDOW_SCHEMA = "camera string, window_start timestamp, scored bigint, flagged bigint, batch_id int"
+MESSAGE_SCHEMA = "key binary, value binary"
+
+
+def _batches(spark: SparkSession, root: str, schema: str, keep_batch: bool = False) -> DataFrame:
+    """Committed per-batch outputs under ``root`` (empty before the first batch)."""
+    out = sinks.read_batches(spark, root)
+    if out is None:
+        return spark.createDataFrame([], schema)
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return out.select(*cols) if keep_batch else out.select(*[c for c in cols if c != "batch_id"])
+
+
 def _inputs(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
@@ -171,7 +186,7 @@ def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
         write(flag_stream(batch, for_batch(dets, batch)), batch_id)
 
     run_to_end(follow_landed(spark, landed).writeStream.foreachBatch(flag_batch), f"{out}/checkpoint/flag")
-    return spark.read.parquet(f"{out}/results").drop("batch_id")
+    return _batches(spark, f"{out}/results", FLAGGED_SCHEMA)
 
 
 def _write_updates(path: str):
@@ -194,7 +209,7 @@ def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10,
               .select("camera", F.col("window.start").alias("window_start"), "scored", "flagged"))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(_write_updates(f"{out}/updates")),
                f"{out}/checkpoint/windows")
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = _batches(spark, f"{out}/updates", WINDOW_SCHEMA, keep_batch=True)
     # The last update of a window is its final count.
     latest = updates.groupBy("camera", "window_start").agg(
         F.max_by(F.struct("scored", "flagged"), "batch_id").alias("c"))
@@ -295,8 +310,9 @@ def _consume(out: str, every: int):
         spark = batch.sparkSession
         state_path = f"{out}/state"
         counts = None
-        if sinks.exists(spark, state_path):
-            prior = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
+        states = sinks.read_batches(spark, state_path)
+        if states is not None:
+            prior = states.where(F.col("batch_id") < batch_id)
             last = prior.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 counts = prior.where(F.col("batch_id") == last).select("key", "count")
@@ -364,4 +380,4 @@ def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None
     results = detect_flag_annotate(follow_landed(spark, landed))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
-    return spark.read.parquet(f"{out}/topic").select("key", "value")
+    return _batches(spark, f"{out}/topic", MESSAGE_SCHEMA)

@@ -92,7 +92,8 @@ def test_flag_stream_restart_adds_no_duplicate(spark, split_root, scratch):
         fd.select("topic", "partition", "offset").distinct(), ["topic", "partition", "offset"])
     assert set(keys) == {(r.partition, r.offset) for r in scored.collect()}
     bad = {(r.partition, r.offset) for r in got.where("NOT is_valid").collect()}
-    assert {(r.partition, r.offset) for r in spark.read.parquet(f"{out}/quarantine").collect()} == bad
+    from roadwatch.sources import sinks
+    assert {(r.partition, r.offset) for r in sinks.read_batches(spark, f"{out}/quarantine").collect()} == bad
 
 
 def test_windows_stream_equals_batch_counts(spark, split_root, scratch):
