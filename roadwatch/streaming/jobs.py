@@ -55,8 +55,8 @@ def land_frame_topic(spark: SparkSession, source: str, out: str | None = None,
                      max_files_per_trigger: int | None = None) -> str:
     """De-duplicate the frame topic folder ``source`` into a landed topic; returns its folder.
 
-    Without ``out`` the landed topic is shared: every job over the same
-    input follows one landed copy, kept current by one checkpointed stream.
+    Jobs land into their own folder, so streams started side by side never
+    share a checkpoint; without ``out`` the folder is keyed by the input.
     """
     opts = {"path": source}
     if max_files_per_trigger:
@@ -150,13 +150,15 @@ def _inputs(spark, root, *names):
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The frame topic as a stream, each message position once (the landed topic)."""
+    out = out or sinks.job_output(spark, "dedupe_frame_stream", read_table(spark, root, "frame_messages"))
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     return spark.read.parquet(landed).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def read_frame_stream(spark: SparkSession, root: str) -> DataFrame:
     """The frame topic followed from the earliest offset, each message once."""
-    return dedupe_frame_stream(spark, root).select(
+    out = sinks.job_output(spark, "read_frame_stream", read_table(spark, root, "frame_messages"))
+    return dedupe_frame_stream(spark, root, out=out).select(
         "partition", "offset", wire.key_text(F.col("key")).alias("camera"),
         F.col("offset").alias("seq"), F.col("timestamp").alias("ts"), F.col("value").alias("image"))
 
@@ -177,8 +179,8 @@ def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The detection job's outcome: every scored frame flagged under the literal rule."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     dets = landed_detections(spark, fd)
     write = _write_flagged(out)
 
@@ -199,8 +201,8 @@ def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Tumbling event-time windows of scored and flagged frames per camera."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "violation_windows_stream", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
     counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
               .groupBy("camera", F.window("timestamp", f"{minutes} minutes"))
@@ -244,8 +246,8 @@ def sample_violations_stream(spark: SparkSession, root: str, every: int = eviden
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Every n-th flagged frame per camera, the count carried across micro-batches."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "sample_violations_stream", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = (flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)).where("is_violation")
                .select("camera", "partition", "offset"))
     sampled = flagged.groupBy("camera").applyInPandasWithState(
@@ -279,8 +281,8 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
     the same transformation over a bounded replay of the input.
     """
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     dets = landed_detections(spark, fd)
     write = _write_topic("parquet", {"path": f"{out}/topic"})
 
@@ -375,8 +377,8 @@ def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None
     Returns the result topic as written (key and value per message).
     """
     (fm,) = _inputs(spark, root, "frame_messages")
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     out = out or sinks.job_output(spark, "detect_flag_annotate_stream", fm)
+    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     results = detect_flag_annotate(follow_landed(spark, landed))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
