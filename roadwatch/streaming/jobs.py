@@ -312,12 +312,17 @@ def _consume(out: str, every: int):
         spark = batch.sparkSession
         state_path = f"{out}/state"
         counts = None
-        states = sinks.read_batches(spark, state_path)
-        if states is not None:
-            prior = states.where(F.col("batch_id") < batch_id)
-            last = prior.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                counts = prior.where(F.col("batch_id") == last).select("key", "count")
+        previous = sinks.committed_folder(spark, f"{state_path}/batch_id={batch_id - 1}")
+        if previous:
+            counts = spark.read.parquet(previous).select("key", "count")
+        else:
+            # The previous batch left no state (or this is the first batch): use the latest earlier one.
+            states = sinks.read_batches(spark, state_path)
+            if states is not None:
+                prior = states.where(F.col("batch_id") < batch_id)
+                last = prior.agg(F.max("batch_id")).first()[0]
+                if last is not None:
+                    counts = prior.where(F.col("batch_id") == last).select("key", "count")
         v = F.col("value")
         flagged = (batch.where(wire.ends_with_marker(v))
                    .select("topic", "partition", "offset", wire.key_text(F.col("key")).alias("key"),

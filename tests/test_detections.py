@@ -106,3 +106,13 @@ def test_quantile_ranks_within_tolerance(spark, data_dir):
         for q, v in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
             ranks = [k + 1 for k, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_rule_from_class_names():
+    names = {"bus": 0, "light_green": 2, "helmet": 3, "light_red": 6, "rider": 7, "stop_line": 8}
+    r = rules.ViolationRule.from_names("named", names, ["helmet"], ["rider", "stop_line"],
+                                       ["bus", "light_red"], ["light_red"])
+    assert (r.any_present, r.any_absent, r.classes_if_gate, r.classes_otherwise) == ((3,), (7, 8), (0, 6), (6,))
+    assert r.classes_if_gate == rules.LITERAL.classes_if_gate
+    with pytest.raises(ValueError):
+        rules.ViolationRule.from_names("bad", names, ["red_light_running"], [], [], [])
