@@ -81,8 +81,9 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Producer retries: one row per (key, payload) sent at two or more positions."""
     rows = distinct_positions(messages.select("topic", "partition", "offset", "key", "value")
                               .where(F.length("value") > 0))
-    # Group on a digest pair plus the length so the shuffle carries no payloads;
-    # the exact bytes are compared afterwards within each candidate group.
+    # Group on SHA-256, xxhash64 and the length instead of the bytes, so the
+    # shuffle carries no payloads; two different payloads agreeing on all
+    # three is not a practical concern.
     keyed = rows.select("partition", "offset", "key",
                         F.sha2("value", 256).alias("digest"), F.length("value").alias("n"),
                         F.xxhash64("value").alias("h"))

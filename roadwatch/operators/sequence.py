@@ -2,10 +2,13 @@
 
 A plain ``row_number() OVER (PARTITION BY camera ORDER BY ...)`` sends a
 whole camera to one task, and one camera may send a third of all frames.
-These operators cut each group's order into blocks of bounded size, count
-rows per block (a partial aggregation), run the window over the small
-table of block counts, and finish with windows that never exceed one block.
-Results are exact.
+These operators cut each group's order into blocks, count rows per block
+(a partial aggregation), run the window over the small table of block
+counts, and finish with windows that never exceed one block.  Blocks are
+offset ranges (at most ``BLOCK_SIZE`` messages of one partition), time
+buckets (a camera's messages of one hour, bounded by its frame rate), or
+range partitions chosen by Spark's sampler for arbitrary orders.  Results
+are exact.
 """
 
 from __future__ import annotations
