@@ -9,7 +9,6 @@ import pytest
 
 from roadwatch.operators import detections as det
 from roadwatch.operators import rules
-from tests import brute
 
 SCHEMA = ("topic string, partition int, offset long, class_id array<int>, confidence array<double>, "
           "xyxy array<array<double>>")
