@@ -73,30 +73,53 @@ def best_truth(preds: DataFrame, truth: DataFrame) -> DataFrame:
     return j.select(*keys, "idx", "confidence", best["iou"].alias("iou"), best["line_no"].alias("line_no"))
 
 
-def mark_true_positives(best: DataFrame, thresholds: list[float]) -> DataFrame:
-    """One row per (prediction, threshold) with ``tp``: best-ranked candidate of its truth box."""
-    x = best.withColumn("t", F.explode(F.array(*[F.lit(t) for t in thresholds])))
-    cand = (F.col("iou") >= F.col("t")) & F.col("line_no").isNotNull()
-    w = Window.partitionBy("split", "image", "t", "line_no", cand).orderBy(F.col("confidence").desc(), "idx")
-    return x.withColumn("tp", (cand & (F.row_number().over(w) == 1)).cast("int"))
+def true_positives(best: DataFrame, thresholds: list[float]) -> DataFrame:
+    """Adds ``tp0, tp1, ...``: whether each prediction is a true positive at each threshold.
 
-
-def average_precision(marked: DataFrame, truth_counts: DataFrame) -> DataFrame:
-    """AP per (split, class_id, t) for classes with truth; 0 where a class has no predictions."""
-    group = ["split", "class_id", "t"]
+    A prediction is one when its IoU with the truth box it picked reaches the
+    threshold and no better-ranked prediction of the same truth box does.
+    The window holds the predictions of one truth box (or of one image's
+    predictions without truth), so it stays small.
+    """
+    w = (Window.partitionBy("split", "image", "line_no")
+         .orderBy(F.col("confidence").desc(), F.col("idx").asc())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    out = best
+    for k, t in enumerate(thresholds):
+        hit = F.col("line_no").isNotNull() & (F.col("iou") >= t)
+        earlier = F.coalesce(F.sum(hit.cast("int")).over(w), F.lit(0))
+        out = out.withColumn(f"tp{k}", (hit & (earlier == 0)).cast("int"))
+    return out
+
+
+def average_precision(marked: DataFrame, truth_counts: DataFrame,
+                      thresholds: list[float] = IOU_THRESHOLDS) -> DataFrame:
+    """AP per (split, class_id, t) for classes with truth; 0 where a class has no predictions.
+
+    The ranking does not depend on the threshold, so predictions are ranked
+    once and every threshold's running true positives ride along as columns.
+    """
+    group = ["split", "class_id"]
     order = [F.col("confidence").desc(), F.col("image").asc(), F.col("idx").asc()]
     reverse = [F.col("confidence").asc(), F.col("image").desc(), F.col("idx").desc()]
+    tps = [f"tp{k}" for k in range(len(thresholds))]
     # Rank and running true positives over range-partitioned rows, so one
     # large class is spread over many tasks.
-    ranked = (sequence.ranked_running(marked, group, order, "tp")
-              .withColumn("precision", F.col("running") / F.col("rank")))
+    ranked = sequence.ranked_running(marked, group, order, tps)
+    for k, tp in enumerate(tps):
+        ranked = ranked.withColumn(f"precision{k}", F.col(f"running_{tp}") / F.col("rank"))
     # Interpolated precision: the highest precision at this rank or below.
-    ranked = sequence.suffix_max(ranked, group, reverse, "precision", "interp")
-    per = ranked.groupBy("split", "class_id", "t").agg(
-        F.sum(F.when(F.col("tp") == 1, F.col("interp"))).alias("area"),
-        F.sum("tp").alias("tp"), F.count(F.lit(1)).alias("predictions"))
-    grid = truth_counts.withColumn("t", F.explode(F.array(*[F.lit(t) for t in IOU_THRESHOLDS])))
-    return (grid.join(per, ["split", "class_id", "t"], "left")
+    ranked = sequence.suffix_max(ranked, group, reverse, [f"precision{k}" for k in range(len(tps))],
+                                 [f"interp{k}" for k in range(len(tps))])
+    per = ranked.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        *[F.sum(F.when(F.col(tp) == 1, F.col(f"interp{k}"))).alias(f"area{k}") for k, tp in enumerate(tps)],
+        *[F.sum(tp).alias(f"hits{k}") for k, tp in enumerate(tps)])
+    rows = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), F.col(f"area{k}").alias("area"),
+                                         F.col(f"hits{k}").alias("tp")) for k, t in enumerate(thresholds)]))
+    per_t = per.select(*group, "predictions", rows.alias("r")).select(*group, "predictions", "r.*")
+    grid = truth_counts.withColumn("t", F.explode(F.array(*[F.lit(t) for t in thresholds])))
+    return (grid.join(per_t, ["split", "class_id", "t"], "left")
             .select("split", "class_id", "t", "truth",
                     F.coalesce(F.col("predictions"), F.lit(0)).alias("predictions"),
                     F.coalesce(F.col("tp"), F.lit(0)).alias("tp"),
@@ -107,7 +130,7 @@ def per_class_ap(files: DataFrame, stills: DataFrame) -> DataFrame:
     gt = grouped_truth(truth_boxes(files))
     counts = gt.groupBy("split", "class_id").agg(F.sum(F.size("gt")).alias("truth"))
     best = best_truth(prediction_boxes(stills, files), gt)
-    ap = average_precision(mark_true_positives(best, IOU_THRESHOLDS), counts)
+    ap = average_precision(true_positives(best, IOU_THRESHOLDS), counts)
     return ap.groupBy("split", "class_id").agg(
         F.first("truth").alias("truth"), F.max("predictions").alias("predictions"),
         F.max(F.when(F.col("t") == 0.5, F.col("ap"))).alias("ap50"), F.avg("ap").alias("ap50_95"),
@@ -125,8 +148,8 @@ def evaluate_stills(files: DataFrame, stills: DataFrame) -> DataFrame:
 def image_error_report(files: DataFrame, stills: DataFrame, iou: float = 0.5) -> DataFrame:
     truth = truth_boxes(files)
     best = best_truth(prediction_boxes(stills, files), truth)
-    tp = mark_true_positives(best, [iou]).groupBy("split", "image").agg(
-        F.count(F.lit(1)).alias("predictions"), F.sum("tp").cast("bigint").alias("tp"))
+    tp = true_positives(best, [iou]).groupBy("split", "image").agg(
+        F.count(F.lit(1)).alias("predictions"), F.sum("tp0").cast("bigint").alias("tp"))
     tc = truth.groupBy("split", "image").agg(F.count(F.lit(1)).alias("truth"))
     out = (label_images(files).select("split", "image").join(tc, ["split", "image"], "left")
            .join(tp, ["split", "image"], "left").fillna(0, ["truth", "predictions", "tp"]))
@@ -143,7 +166,7 @@ def confidence_threshold_sweep(files: DataFrame, stills: DataFrame, floors: list
     """
     truth = truth_boxes(files)
     best = best_truth(prediction_boxes(stills, files), truth)
-    marked = mark_true_positives(best, [0.5])
+    marked = true_positives(best, [0.5]).withColumnRenamed("tp0", "tp")
     conf = F.col("confidence")
     aggs = []
     for k, t in enumerate(floors):

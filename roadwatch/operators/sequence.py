@@ -100,7 +100,7 @@ def gap_sessions(df: DataFrame, by: list[str], ts: str, gap_seconds: float,
             .drop("_us", "_bucket", "_pb", "_start", "_within", "_base"))
 
 
-def ranked_running(df: DataFrame, by: list[str], order: list, flag: str, partitions: int | None = None) -> DataFrame:
+def ranked_running(df: DataFrame, by: list[str], order: list, flag, partitions: int | None = None) -> DataFrame:
     """Rank in the group order and the running sum of ``flag``, without one task per group.
 
     ``order`` must be a total order within each group.  Rows are range
@@ -109,31 +109,38 @@ def ranked_running(df: DataFrame, by: list[str], order: list, flag: str, partiti
     task's starting rank and sum, and row-level windows stay inside one task.
     Adds ``rank`` (from 1) and ``running``.
     """
+    flags = [flag] if isinstance(flag, str) else list(flag)
+    names = ["running"] if isinstance(flag, str) else [f"running_{f}" for f in flags]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     r = df.repartitionByRange(n, *by, *order).withColumn("_pid", F.spark_partition_id())
     keys = ["_pid", *by]
-    per = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(flag).alias("_s"))
+    per = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f"_s{k}") for k, f in enumerate(flags)])
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = per.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_r0"),
-                        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"))
+                        *[F.coalesce(F.sum(f"_s{k}").over(before), F.lit(0)).alias(f"_s0{k}") for k in range(len(flags))])
     within = Window.partitionBy(*keys).orderBy(*order)
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
     # One row per (task, group): at most tasks + groups rows.
-    out = _join_on(r, F.broadcast(starts), keys)
-    return (out.withColumn("rank", F.col("_r0") + F.row_number().over(within))
-            .withColumn("running", F.col("_s0") + F.sum(flag).over(within.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("_r0", "_s0"))
+    out = _join_on(r, F.broadcast(starts), keys).withColumn("rank", F.col("_r0") + F.row_number().over(within))
+    for k, (f, name) in enumerate(zip(flags, names)):
+        out = out.withColumn(name, F.col(f"_s0{k}") + F.sum(f).over(upto))
+    return out.drop("_r0", *[f"_s0{k}" for k in range(len(flags))])
 
 
-def suffix_max(df: DataFrame, by: list[str], reversed_order: list, value: str, name: str) -> DataFrame:
+def suffix_max(df: DataFrame, by: list[str], reversed_order: list, value, name) -> DataFrame:
     """Largest ``value`` at this row or later in the group order, for rows from ``ranked_running``.
 
     ``reversed_order`` is the group order reversed; the row-level pass is a
     running maximum inside one task, the rest comes from later tasks.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     keys = ["_pid", *by]
-    per = df.groupBy(*keys).agg(F.max(value).alias("_m"))
+    per = df.groupBy(*keys).agg(*[F.max(v).alias(f"_m{k}") for k, v in enumerate(values)])
     later = Window.partitionBy(*by).orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    tail = per.select(*keys, F.max("_m").over(later).alias("_later"))
+    tail = per.select(*keys, *[F.max(f"_m{k}").over(later).alias(f"_later{k}") for k in range(len(values))])
     within = Window.partitionBy(*keys).orderBy(*reversed_order).rowsBetween(Window.unboundedPreceding, 0)
     out = _join_on(df, F.broadcast(tail), keys)
-    return out.withColumn(name, F.greatest(F.max(value).over(within), F.col("_later"))).drop("_later")
+    for k, (v, nm) in enumerate(zip(values, names)):
+        out = out.withColumn(nm, F.greatest(F.max(v).over(within), F.col(f"_later{k}")))
+    return out.drop(*[f"_later{k}" for k in range(len(values))])
