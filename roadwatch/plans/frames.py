@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from roadwatch.operators import detections as det
 from roadwatch.operators import evidence, messages, reports, rules, scored, topics
 from roadwatch.sources import sinks
-from roadwatch.sources.tables import read_table
+from roadwatch.sources.tables import read_detections, read_table, read_topic_table
 
 
 def _fm(spark, root):
-    return read_table(spark, root, "frame_messages")
+    return read_topic_table(spark, root, "frame_messages")
 
 
 def _fd(spark, root):
-    return read_table(spark, root, "frame_detections")
+    return read_detections(spark, root)
 
 
 def _rm(spark, root):
-    return read_table(spark, root, "result_messages")
+    return read_topic_table(spark, root, "result_messages")
 
 
 def _classes(spark, root):

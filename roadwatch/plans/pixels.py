@@ -9,7 +9,7 @@ from roadwatch.operators import pixels, rules
 from roadwatch.operators.detections import distinct_detections
 from roadwatch.operators.messages import message_frames
 from roadwatch.schemas import POSITION
-from roadwatch.sources.tables import read_table
+from roadwatch.sources.tables import read_detections, read_topic_table
 
 
 def pixel_partitions(spark: SparkSession) -> int:
@@ -18,7 +18,7 @@ def pixel_partitions(spark: SparkSession) -> int:
 
 
 def _valid_frames(spark, root):
-    fm = read_table(spark, root, "frame_messages")
+    fm = read_topic_table(spark, root, "frame_messages")
     return message_frames(fm, image=True, partitions=pixel_partitions(spark)).where("is_valid")
 
 
@@ -38,7 +38,7 @@ def detect_objects(spark: SparkSession, root: str) -> DataFrame:
 def annotate_frames(spark: SparkSession, root: str) -> DataFrame:
     """Scored frames with every detection drawn on, flag from the literal rule."""
     frames = _valid_frames(spark, root)
-    dets = distinct_detections(read_table(spark, root, "frame_detections"))
+    dets = distinct_detections(read_detections(spark, root))
     scored = frames.join(dets, POSITION).where(F.col("class_id").isNotNull())
     out = pixels.annotate_frames(scored)
     return out.select("partition", "offset", "camera", rules.is_violation(F.col("class_id")).alias("is_violation"),

@@ -144,7 +144,9 @@ def _batches(spark: SparkSession, root: str, schema: str, keep_batch: bool = Fal
 
 
 def _inputs(spark, root, *names):
-    return [read_table(spark, root, n) for n in names]
+    from roadwatch.sources.tables import read_detections, read_topic_table
+    return [read_detections(spark, root, n) if n == "frame_detections" else read_topic_table(spark, root, n)
+            for n in names]
 
 
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
