@@ -87,3 +87,22 @@ def result_marker_anomalies(result_messages: DataFrame) -> DataFrame:
     return (result_messages.where(v.isNotNull())
             .select("partition", "offset", wire.key_text(F.col("key")).alias("key"), kind.alias("kind"))
             .where(F.col("kind").isNotNull()))
+
+
+# Lateness allowances profiled, in seconds: a minute, ten minutes, an hour, a day.
+LATENESS_STEPS = (60, 600, 3600, 86400)
+
+
+def watermark_lateness_profile(messages: DataFrame, steps=LATENESS_STEPS) -> DataFrame:
+    """Per camera: messages, and how many arrive more than each allowance behind the stream.
+
+    "Behind" is the gap to the latest capture time already appended to the
+    same partition, the quantity a watermark delay must cover.
+    """
+    m = distinct_positions(messages.select("topic", "partition", "offset", "key", "timestamp"))
+    p = sequence.prior_max(m, "partition", "offset", "timestamp", "max_prior_ts")
+    behind = calendar.seconds_between(F.col("max_prior_ts"), F.col("timestamp"))
+    return p.groupBy(wire.key_text(F.col("key")).alias("camera")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.count(F.when(behind > s, F.lit(1))).alias(f"late_{s}s") for s in steps],
+        F.max(F.greatest(behind, F.lit(0.0))).alias("max_behind_s"))

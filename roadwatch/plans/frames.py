@@ -263,3 +263,7 @@ def frame_rate_per_camera_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def evidence_coverage(spark: SparkSession, root: str) -> DataFrame:
     return evidence.evidence_coverage(_rm(spark, root), read_table(spark, root, "evidence_docs"))
+
+
+def watermark_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    return topics.watermark_lateness_profile(_fm(spark, root))
