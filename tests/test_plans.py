@@ -47,3 +47,11 @@ def test_perfect_predictions_score_one(spark):
     s = spark.createDataFrame(stills, "image string, class_id array<int>, confidence array<double>, xyxy array<array<double>>")
     (r,) = ev.evaluate_stills(f, s).collect()
     assert (r.precision, r.recall, r.map50, r.map50_95) == pytest.approx((1.0, 1.0, 1.0, 1.0))
+
+
+def test_pixel_frames_shuffle_once(spark, data_dir):
+    from roadwatch.operators.messages import message_frames
+    fm = spark.read.parquet(f"{data_dir}/sf0.001/frame_messages.parquet")
+    plan = _plan(message_frames(fm, image=True, partitions=16))
+    exchanges = [line for line in plan.split("\n") if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(topic" in exchanges[0] and ", 16)" in exchanges[0]
