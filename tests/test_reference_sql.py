@@ -14,7 +14,12 @@ TABLES = ["frame_messages", "frame_detections", "result_messages", "evidence_doc
 SQL = reference_sql()
 
 
+# Jobs whose function is named for how it runs rather than for what it returns.
+RENAMED = {"evidence_consumer": "evidence_consumer_stream"}
+
+
 def job(name):
+    name = RENAMED.get(name, name)
     for mod in (frames, labels, stills, training, jobs):
         if hasattr(mod, name):
             return getattr(mod, name)
