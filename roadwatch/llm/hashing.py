@@ -24,7 +24,7 @@ IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[list(SPACES)] = False
 # Bytes of letters and digits; all bytes of characters beyond ASCII count as letters.
 ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
-_BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -58,7 +58,7 @@ def prefix_sums(codes: np.ndarray) -> np.ndarray:
 
 
 def byte_sums(data: np.ndarray) -> np.ndarray:
-    return prefix_sums(_BYTE_CODES[data])
+    return prefix_sums(BYTE_CODES[data])
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
