@@ -29,8 +29,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encodings of recent short pieces and checked pairs are kept, up to so many.
-MEMO_ENTRIES = 1_000_000
-MEMO_PAIRS = 300_000
+MEMO_ENTRIES = 300_000
+MEMO_PAIRS = 200_000
 MEMO_CHARS = 48
 
 

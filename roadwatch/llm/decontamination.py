@@ -30,7 +30,7 @@ MIN_OVERLAP = 0.5          # share of its n-grams found in the text that makes i
 NGRAM = 5
 PASSAGE_WORDS = 128        # at least; always twice the longest item
 INDEX_BYTES = 16 << 20     # benchmark text in one index; a larger benchmark takes several
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 BOUND_CELLS = 1 << 22      # bounds (passage by block) computed at once
 
 

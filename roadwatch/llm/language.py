@@ -28,12 +28,14 @@ FIT_CHARS = 20_000         # characters of each
 FIT_LANGUAGES = 100        # the most frequent labels
 TEXT_WEIGHT = 60           # a text counts as so many independent trigrams at most
 SMOOTHING = 20.0           # texts' worth of the wider group's frequencies
+WORDLESS = 100.0           # evidence for ``und`` when a text has no letters at all
 MIN_PROBABILITY = 0.5
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
-def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed byte trigrams of letters (at most one space), and each one's text."""
+def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed byte trigrams of letters (at most one space), each one's text, and
+    the number of letter bytes in each text."""
     data, starts = hashing.join_texts([t.lower() if t else t for t in texts])
     letter = hashing.ALPHANUMERIC & ~np.isin(np.arange(256), np.arange(48, 58))
     solid = letter[data]
@@ -42,7 +44,7 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.searchsorted(starts, kept, side="right") - 1
     mixed = ((codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(2654435761)) >> 16
     whole = owner[:-2] == owner[2:]
-    return mixed[whole], owner[:-2][whole]
+    return mixed[whole], owner[:-2][whole], np.bincount(owner, solid[kept], len(texts))
 
 
 def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -62,7 +64,7 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
               .where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < share * (1 << 20))
               .select("label", F.left("text", F.lit(FIT_CHARS)).alias("text")).collect())
     for language in languages:
-        cells, _ = trigrams([r.text for r in sample if r.label == language])
+        cells, *_ = trigrams([r.text for r in sample if r.label == language])
         counts = np.bincount(cells, minlength=CELLS) + 0.02
         likelihood.append(np.log(counts / counts.sum()))
     likelihood.append(np.full(CELLS, -np.log(CELLS)))
@@ -70,7 +72,8 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def text_evidence(texts: DataFrame, likelihood: np.ndarray) -> DataFrame:
-    """Replaces column ``text`` by ``likely``: the text's log-likelihood per language."""
+    """Replaces column ``text`` by ``likely``, its log-likelihood per language, and
+    ``share``, the probabilities that follow from the text alone."""
     shared = texts.sparkSession.sparkContext.broadcast(likelihood)
     kept = [c for c in texts.columns if c != "text"]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema
@@ -80,70 +83,81 @@ def text_evidence(texts: DataFrame, likelihood: np.ndarray) -> DataFrame:
         model = shared.value
         for batch in batches:
             for part in hashing.slices(batch, len(kept), BATCH_BYTES):
-                cells, owner = trigrams(part.column(len(kept)).to_pylist())
+                cells, owner, letters = trigrams(part.column(len(kept)).to_pylist())
                 sums = np.array([np.bincount(owner, row[cells], minlength=part.num_rows)
                                  for row in model]).T
                 n = np.bincount(owner, minlength=part.num_rows)[:, None]
                 sums = sums * np.minimum(n, TEXT_WEIGHT) / np.maximum(n, 1)
+                sums[letters == 0, -1] = WORDLESS
                 ends = np.arange(part.num_rows + 1, dtype=np.int32) * len(model)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.ListArray.from_arrays(ends, pa.array(sums.ravel()))],
-                    names=[*kept, "likely"])
+                    [*part.columns[:-1], *(pa.ListArray.from_arrays(ends, pa.array(x.ravel()))
+                                           for x in (sums, normal(sums)))],
+                    names=[*kept, "likely", "share"])
 
-    return texts.select(*kept, "text").mapInArrow(run, f"{fields}, likely array<double>")
+    return texts.select(*kept, "text").mapInArrow(
+        run, f"{fields}, likely array<double>, share array<double>")
 
 
-def _normal(logs: Column) -> Column:
-    """Log-probabilities that sum to one."""
-    top = F.array_max(logs)
-    total = F.aggregate(logs, F.lit(0.0), lambda a, x: a + F.exp(x - top))
-    return F.transform(logs, lambda x: F.exp(x - top) / total)
+def normal(logs: np.ndarray) -> np.ndarray:
+    """Probabilities from log-probabilities, row by row."""
+    chances = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return chances / chances.sum(axis=1, keepdims=True)
+
+
+def smoothed(sums: np.ndarray, wider: np.ndarray) -> np.ndarray:
+    """Frequencies in a group, leaning on those of the wider group."""
+    sums = np.maximum(sums, 0.0)
+    return (sums + SMOOTHING * wider) / (sums.sum(axis=1, keepdims=True) + SMOOTHING)
+
+
+def fuse(languages: list[str], corpus: np.ndarray, kept: list[str]):
+    """Task that turns text evidence and group sums into language and probability."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            text, of_host, of_suffix, of_label = (
+                batch.column(len(kept) + k).flatten().to_numpy().reshape(batch.num_rows, -1)
+                for k in range(4))
+            own = normal(text)
+            by_host = smoothed(of_host - own, smoothed(of_suffix - own, corpus))
+            by_label = smoothed(of_label - own, corpus)
+            chances = normal(text + np.log(by_host) + np.log(by_label / corpus))
+            best = chances.argmax(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(kept)], pa.array(np.array(languages, dtype=object)[best]),
+                 pa.array(chances.max(axis=1))],
+                names=[*kept, "language", "probability"])
+
+    return run
 
 
 def identify(texts: DataFrame, languages: list[str], likelihood: np.ndarray) -> DataFrame:
     """Adds ``language`` and ``probability`` to rows with text, declared, host and suffix.
 
     The columns text, declared, host and suffix are replaced.  Null or empty
-    evidence counts as a group of its own.  A text without letters is ``und``
-    with probability 0: nothing but its surroundings speaks for a language.
+    evidence counts as a group of its own.  A text without letters is
+    ``und``; a text too short for trigrams is judged by its surroundings.
     """
-    size = len(languages)
     named = texts.withColumns({c: F.lower(F.coalesce(c, F.lit("")))
                                for c in ("declared", "host", "suffix")})
-    seen = written(text_evidence(named, likelihood).withColumn("share", _normal(F.col("likely"))),
-                   "language-evidence")
-
-    def sums(*keys: str) -> DataFrame:
-        total = F.array(*[F.sum(F.col("share")[k]) for k in range(size)])
-        return seen.groupBy(*keys).agg(total.alias("total"))
-
-    def smoothed(total: Column, wider: Column, own: Column | None = None) -> Column:
-        """Frequencies in a group, leaning on those of the wider group."""
-        n = F.aggregate(total, F.lit(SMOOTHING), lambda a, x: a + x) - (0 if own is None else 1)
-        return F.transform(total, lambda x, k: (F.greatest(x - own[k] if own is not None else x,
-                                                           F.lit(0.0)) + SMOOTHING * wider[k]) / n)
-
-    whole = sums().first()[0]
-    whole = np.array([x or 0.0 for x in whole]) + 1 / size
-    corpus = F.array(*[F.lit(float(x)) for x in whole / whole.sum()])
-    suffixes = sums("suffix").select("suffix", smoothed(F.col("total"), corpus).alias("wider"))
-    hosts = sums("host", "suffix").join(suffixes, "suffix").withColumnRenamed("total", "of_host")
-    declared = sums("declared").withColumnRenamed("total", "of_declared")
-    own = F.col("share")
-    by_host = smoothed(F.col("of_host"), F.col("wider"), own)
-    by_label = smoothed(F.col("of_declared"), corpus, own)
-    fused = F.transform("likely", lambda x, k: x + F.log(F.col("by_host")[k])
-                        + F.log(F.col("by_label")[k]) - F.log(corpus[k]))
-    best = F.array_position("chances", F.array_max("chances")).cast("int")
-    silent = F.aggregate("likely", F.lit(0.0), lambda a, x: a + F.abs(x)) == 0
-    return (seen.join(hosts, ["host", "suffix"]).join(declared, "declared")
-            .withColumn("by_host", by_host).withColumn("by_label", by_label)
-            .withColumn("chances", _normal(fused))
-            .withColumn("language", F.when(silent, UNKNOWN).otherwise(
-                F.element_at(F.array(*map(F.lit, languages)), best)))
-            .withColumn("probability", F.when(silent, 0.0).otherwise(F.array_max("chances")))
-            .drop("likely", "share", "of_host", "wider", "of_declared", "by_host", "by_label",
-                  "chances", "declared", "host", "suffix"))
+    seen = written(text_evidence(named, likelihood), "language-evidence")
+    kept = [c for c in seen.columns if c not in ("declared", "host", "suffix", "likely", "share")]
+
+    def sums(name: str, *keys: str) -> DataFrame:
+        total = F.array(*[F.sum(F.col("share")[k]) for k in range(len(languages))])
+        return seen.groupBy(*keys).agg(total.alias(name))
+
+    corpus = np.array([x or 0.0 for x in sums("total").first()[0]]) + 1 / len(languages)
+    joined = (seen.join(sums("of_host", "host", "suffix"), ["host", "suffix"])
+              .join(sums("of_suffix", "suffix"), "suffix")
+              .join(sums("of_label", "declared"), "declared"))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in seen.schema if f.name in kept]
+    return (joined.select(*kept, "likely", "of_host", "of_suffix", "of_label")
+            .mapInArrow(fuse(languages, corpus / corpus.sum(), kept),
+                        ", ".join([*fields, "language string", "probability double"])))
 
 
 def accepted() -> Column:

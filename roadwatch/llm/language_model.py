@@ -30,7 +30,7 @@ from roadwatch.llm.tables import file_system, mounted_path, new_folder, table, w
 ORDER = 2
 RANGE_BYTES = 16 << 20     # training text per hash range
 MIN_RANGES = 24
-BATCH_BYTES = 4 << 20      # text handled at once in a task
+BATCH_BYTES = 1 << 20      # text handled at once in a task
 HELD_BYTES = 48 << 20      # counts a task gathers before it hands them on
 END = np.uint64(0x5E0E)    # hash of the token after each text
 BEGIN = np.uint64(0xBE61)  # stands before it

@@ -33,7 +33,7 @@ GRAM = 64
 BEFORE = LENGTH - GRAM     # most bytes before the anchor in a string that contains its run
 MARK = 16                  # prefix hashes are kept for every so many bytes
 SORTED_TOGETHER = 20_000   # surroundings of one anchor run sorted in one task
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _POSITION = np.uint64((1 << 28) - 1)
 
 

@@ -36,7 +36,7 @@ TOLERANCE = 1e-4           # probability below which a candidate is dropped
 STEP = 16                  # MinHash values compared before each decision
 BLOCK_TEXTS = 512
 BLOCK_BYTES = 8 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _SEEDS = np.random.default_rng(3).integers(1, 1 << 62, BANDS * ROWS, dtype=np.uint64) * 2 + 1
 
 
