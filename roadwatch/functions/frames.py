@@ -14,25 +14,29 @@ from pyspark.sql import functions as F
 
 # Header grammar of a binary PPM frame: magic, width, height, maxval 255.
 HEADER_PATTERN = "^P6\n([0-9]+) ([0-9]+)\n255\n"
-# Header bytes inspected; a valid header of any realistic frame is far shorter.
+# Header bytes read at first; only a header that is unfinished there (its numbers
+# may be padded with zeros) is read from the whole payload.
 HEADER_WINDOW = 64
+UNFINISHED = r"^P6\n[0-9]*( [0-9]*(\n[0-9]*)?)?\z"
 
 
 def _head(payload: Column) -> Column:
     # ISO-8859-1 maps every byte to one character, so character positions
     # equal byte positions and arbitrary bytes never fail to decode.
-    return F.decode(F.substring(payload, 1, HEADER_WINDOW), "ISO-8859-1")
+    head = F.decode(F.substring(payload, 1, HEADER_WINDOW), "ISO-8859-1")
+    return F.when(head.rlike(UNFINISHED), F.decode(payload, "ISO-8859-1")).otherwise(head)
 
 
 def _parts(payload: Column) -> dict[str, Column]:
     # One regular-expression match per row; the fields come from splitting it.
     header = F.regexp_extract(_head(payload), HEADER_PATTERN, 0)
     fields = F.split(header, "[ \n]")
-    width = F.try_element_at(fields, F.lit(2)).try_cast("bigint")
-    height = F.try_element_at(fields, F.lit(3)).try_cast("bigint")
+    sides = [F.try_element_at(fields, F.lit(k)) for k in (2, 3)]
+    width, height = (side.try_cast("bigint") for side in sides)
     header_len = F.length(header)
     body = F.length(payload) - header_len
-    has_header = (header_len > 0) & (width > 0) & (height > 0)
+    # Positive, even where the number is too large for a bigint: then nothing fits.
+    has_header = (header_len > 0) & sides[0].rlike("[1-9]") & sides[1].rlike("[1-9]")
     # Compare one factor at a time so that absurd header values never overflow.
     fits = (width <= body) & (height <= body) & (width * height * 3 <= body)
     return {"width": width, "height": height, "has_header": has_header, "fits": fits}

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 # Token grammar of a label line: an integer class id, then decimal numbers
 # with an optional exponent.
-INT_TOKEN = r"^[+-]?[0-9]+$"
-NUMBER_TOKEN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INT_TOKEN = r"^[+-]?[0-9]+\z"
+NUMBER_TOKEN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Side of the square images the labels refer to, in pixels.
 IMAGE_SIZE = 640
-LINE_PATTERN = "^" + INT_TOKEN.strip("^$") + "( " + NUMBER_TOKEN.strip("^$") + ")*$"
 
 
 def split_of(path: Column) -> Column:
@@ -30,7 +29,7 @@ def image_of(path: Column) -> Column:
 
 def clean_line(raw: Column) -> Column:
     """A physical line without one trailing CR and without surrounding spaces."""
-    return F.trim(F.regexp_replace(raw, "\r$", ""))
+    return F.trim(F.regexp_replace(raw, r"\r\z", ""))
 
 
 def label_images(files: DataFrame) -> DataFrame:
@@ -46,9 +45,10 @@ def label_lines(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
              .where(F.col("line") != ""))
     tokens = F.split(F.col("line"), " ")
     n = F.size(tokens)
-    # Tokens are separated by single spaces, so one pattern over the line
-    # checks every token at once.
-    numbers_ok = F.col("line").rlike(LINE_PATTERN)
+    # Token by token: a pattern over the whole line would need a stack frame per
+    # token, and polygons can have tens of thousands.
+    numbers_ok = F.element_at(tokens, 1).rlike(INT_TOKEN) & F.forall(
+        F.slice(tokens, 2, n), lambda t: t.rlike(NUMBER_TOKEN))
     shape_ok = (n == 5) | ((n >= 7) & (n % 2 == 1))
     reason = F.when(~numbers_ok, F.lit("number")).when(~shape_ok, F.lit("tokens"))
     coords = F.transform(F.slice(tokens, 2, n - 1), lambda t: t.cast("double"))

@@ -157,8 +157,8 @@ def suppress_detections(detections: DataFrame, when_present: int = 3, drop: int
     return d.select("partition", "offset",
                     masked("class_id").alias("class_id"), masked("confidence").alias("confidence"),
                     masked("xyxy").alias("xyxy"),
-                    F.when(F.col("class_id").isNotNull(),
-                           F.size(F.filter("_keep", lambda k: ~k))).alias("removed"))
+                    F.when(F.col("class_id").isNull(), 0).otherwise(
+                        F.size(F.filter("_keep", lambda k: ~k))).alias("removed"))
 
 
 def route(classes: Column, rule: ViolationRule = LITERAL) -> Column:

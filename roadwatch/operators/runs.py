@@ -38,13 +38,16 @@ def _files(run_files: DataFrame, suffix: str) -> DataFrame:
 
 
 def _lines(content: Column) -> Column:
-    return F.transform(F.split(content, "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
+    return F.transform(F.split(content, "\n"), lambda l: F.regexp_replace(l, r"\r\z", ""))
+
+
+# A cast alone would also take Java literals such as 0.5d or 1f.
+NUMBER_CELL = r"(?i)^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\z"
 
 
 def number(cell: Column) -> Column:
     """A history cell as a double; empty, non-numeric and nan cells are null."""
-    return F.when(F.lower(cell).isin("nan", "+nan", "-nan"), F.lit(None).cast("double")).otherwise(
-        cell.try_cast("double"))
+    return F.when(cell.rlike(NUMBER_CELL), cell.try_cast("double"))
 
 
 def history_lines(run_files: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def nan_epochs(run_files: DataFrame) -> DataFrame:
     rows = history_lines(run_files)
     pairs = F.arrays_zip(F.col("header").alias("h"), F.col("cells").alias("c"))
     bad = F.filter(pairs, lambda z: (z["h"] != "epoch") & (
-        z["c"].isNull() | (z["c"] == "") | F.lower(z["c"]).isin("nan", "+nan", "-nan") | z["c"].try_cast("double").isNull()))
+        number(z["c"]).isNull()))
     out = rows.select("run", _cell("epoch").try_cast("int").alias("epoch"),
                       F.transform(bad, lambda z: z["h"]).alias("columns"))
     return out.where(F.col("epoch").isNotNull() & (F.size("columns") > 0)).dropDuplicates(["run", "epoch"])
@@ -118,9 +121,10 @@ def setting_columns(entries: DataFrame, keys: list[str]) -> DataFrame:
     return entries.groupBy("run").agg(*[F.max(F.when(F.col("key") == k, F.col("value"))).alias(k) for k in keys])
 
 
-def settings_diff(entries: DataFrame) -> DataFrame:
-    """Keys whose value varies across runs, or that some runs with settings lack."""
-    n_runs = entries.select(F.countDistinct("run")).first()[0]
+def settings_diff(run_files: DataFrame) -> DataFrame:
+    """Keys whose value varies across runs, or that some runs with a settings file lack."""
+    entries = settings_entries(run_files)
+    n_runs = _files(run_files, "args.yaml").select(F.countDistinct("run")).first()[0]
     per_key = entries.groupBy("key").agg(F.count(F.lit(1)).alias("runs"),
                                          F.countDistinct("value").alias("distinct_values"))
     return per_key.where((F.col("distinct_values") > 1) | (F.col("runs") < F.lit(n_runs)))

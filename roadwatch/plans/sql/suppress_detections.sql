@@ -5,5 +5,5 @@ SELECT "partition", "offset",
        list_filter(class_id, lambda x, i: NOT (fire AND class_id[i] = 0)) AS class_id,
        list_filter(confidence, lambda x, i: NOT (fire AND class_id[i] = 0)) AS confidence,
        list_filter(xyxy, lambda x, i: NOT (fire AND class_id[i] = 0)) AS xyxy,
-       CAST(len(class_id) - len(list_filter(class_id, lambda x, i: NOT (fire AND class_id[i] = 0))) AS INTEGER) AS removed
+       CAST(coalesce(len(class_id) - len(list_filter(class_id, lambda x, i: NOT (fire AND class_id[i] = 0))), 0) AS INTEGER) AS removed
 FROM k

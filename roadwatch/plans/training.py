@@ -25,7 +25,7 @@ def run_settings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settings_diff(spark: SparkSession, root: str) -> DataFrame:
-    return rn.settings_diff(rn.settings_entries(_files(spark, root)))
+    return rn.settings_diff(_files(spark, root))
 
 
 def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -31,11 +31,17 @@ def code_digest() -> str:
 
 
 def input_fingerprint(*frames: DataFrame) -> str:
-    """Digest of the files behind the given DataFrames and of the code."""
+    """Digest of the files behind the given DataFrames and of the code.
+
+    A file counts with its path, length and modification time, so a table that
+    was rewritten in place gives a new digest.  Spark lists and combines them.
+    """
     h = hashlib.sha256(code_digest().encode())
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            h.update(f.encode())
+        m = F.col("_metadata")
+        files = df.select(F.xxhash64(m["file_path"], m["file_size"],
+                                     m["file_modification_time"]).alias("file")).distinct()
+        h.update(repr(files.agg(F.count("file"), F.bit_xor("file")).first()).encode())
     return h.hexdigest()[:20]
 
 
@@ -125,6 +131,17 @@ def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
     return f"{checkpoint_root(spark)}/roadwatch/{job}/{run}"
 
 
+# Raise this number when a change makes the state of running streams unreadable.
+STREAM_VERSION = 2
+
+
+def stream_output(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a stream: the same for a job and source, whatever has arrived since."""
+    tag = spark.conf.get(OUTPUT_TAG_KEY, "") or "stream"
+    run = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:20]
+    return f"{checkpoint_root(spark)}/roadwatch/{job}/{tag}-v{STREAM_VERSION}-{run}"
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """``write_once`` then read the table back with the written schema.
 

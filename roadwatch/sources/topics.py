@@ -41,10 +41,10 @@ def read_topic(spark: SparkSession, fmt: str = "kafka", options: dict | None = N
     return spark.read.schema(TOPIC_SCHEMA).options(**opts).format(fmt).load(path)
 
 
-def frame_rows(messages: DataFrame, stream: bool = False, lateness: str = "1 day") -> DataFrame:
+def frame_rows(messages: DataFrame, stream: bool = False) -> DataFrame:
     """Each message once, as a frame row: camera, payload, sequence number, capture time."""
     if stream:
-        m = messages.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(POSITION)
+        m = messages.dropDuplicates(POSITION)
     else:
         m = distinct_positions(messages)
     return m.select("partition", "offset", wire.key_text(F.col("key")).alias("camera"),

@@ -8,8 +8,9 @@ joined to every micro-batch (a stream-static join).
 
 Every job function ``(spark, root)`` runs its stream until the input is
 drained (``availableNow``), then returns the sink read back.  Output and
-checkpoint live under the session's checkpoint root, keyed by the input,
-so running a job again resumes from its checkpoint and adds nothing.
+checkpoint live under the session's checkpoint root, keyed by the job and
+its source folder, so running a job again resumes from its checkpoint: it
+handles what has arrived since, and adds nothing otherwise.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from roadwatch.operators.detections import distinct_detections
 from roadwatch.schemas import POSITION, TOPIC_SCHEMA
 from roadwatch.sources import sinks
 from roadwatch.sources import topics as topic_io
-from roadwatch.sources.tables import read_table, table_path
+from roadwatch.sources.tables import table_path
 from roadwatch.streaming.evidence_store import read_documents, store_documents
 
 # Frames may arrive up to this long after later-captured ones.
@@ -44,10 +45,14 @@ def run_to_end(writer, checkpoint: str, path: str | None = None) -> None:
         raise q.exception()
 
 
-def dedupe_messages(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Each message position once; state is dropped once the watermark passes it."""
-    return (stream.withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(POSITION)
+def dedupe_messages(stream: DataFrame) -> DataFrame:
+    """Each message position once, however late it arrives.
+
+    There is no watermark: it would discard the messages of a partition that
+    lags behind.  The state keeps every position (a few bytes a frame); use the
+    RocksDB state store for long topics.
+    """
+    return (stream.dropDuplicates(POSITION)
             .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
@@ -62,7 +67,7 @@ def land_frame_topic(spark: SparkSession, source: str, out: str | None = None,
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     if out is None:
-        out = sinks.job_output(spark, "landed_frame_topic", spark.read.parquet(source))
+        out = sinks.stream_output(spark, "landed_frame_topic", source)
     stream = topic_io.read_topic(spark, "parquet", opts, stream=True)
     landed = f"{out}/landed"
     run_to_end(dedupe_messages(stream).writeStream.format("parquet").outputMode("append"),
@@ -152,14 +157,14 @@ def _inputs(spark, root, *names):
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The frame topic as a stream, each message position once (the landed topic)."""
-    out = out or sinks.job_output(spark, "dedupe_frame_stream", read_table(spark, root, "frame_messages"))
+    out = out or sinks.stream_output(spark, "dedupe_frame_stream", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     return spark.read.parquet(landed).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def read_frame_stream(spark: SparkSession, root: str) -> DataFrame:
     """The frame topic followed from the earliest offset, each message once."""
-    out = sinks.job_output(spark, "read_frame_stream", read_table(spark, root, "frame_messages"))
+    out = sinks.stream_output(spark, "read_frame_stream", root)
     return dedupe_frame_stream(spark, root, out=out).select(
         "partition", "offset", wire.key_text(F.col("key")).alias("camera"),
         F.col("offset").alias("seq"), F.col("timestamp").alias("ts"), F.col("value").alias("image"))
@@ -181,7 +186,7 @@ def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The detection job's outcome: every scored frame flagged under the literal rule."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "flag_frame_stream", fm, fd)
+    out = out or sinks.stream_output(spark, "flag_frame_stream", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     dets = landed_detections(spark, fd)
     write = _write_flagged(out)
@@ -203,7 +208,7 @@ def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Tumbling event-time windows of scored and flagged frames per camera."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "violation_windows_stream", fm, fd)
+    out = out or sinks.stream_output(spark, "violation_windows_stream", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
     counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
@@ -248,7 +253,7 @@ def sample_violations_stream(spark: SparkSession, root: str, every: int = eviden
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Every n-th flagged frame per camera, the count carried across micro-batches."""
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "sample_violations_stream", fm, fd)
+    out = out or sinks.stream_output(spark, "sample_violations_stream", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = (flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)).where("is_violation")
                .select("camera", "partition", "offset"))
@@ -283,7 +288,7 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
     the same transformation over a bounded replay of the input.
     """
     fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.job_output(spark, "write_result_topic", fm, fd)
+    out = out or sinks.stream_output(spark, "write_result_topic", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     dets = landed_detections(spark, fd)
     write = _write_topic("parquet", {"path": f"{out}/topic"})
@@ -299,7 +304,7 @@ def archive_frames(spark: SparkSession, root: str, out: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Draft consumer: every decodable result frame stored by camera, exactly once."""
     (rm,) = _inputs(spark, root, "result_messages")
-    out = out or sinks.job_output(spark, "archive_frames", rm)
+    out = out or sinks.stream_output(spark, "archive_frames", root)
     stream = _follow(spark, table_path(root, "result_messages"), max_files_per_trigger)
     docs = evidence.archive_frames(stream)
     run_to_end(docs.writeStream.format("parquet").partitionBy("camera"),
@@ -352,7 +357,7 @@ def evidence_consumer_stream(spark: SparkSession, root: str, every: int = eviden
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Consumer job: follow the result topic, keep every n-th flagged frame per key."""
     (rm,) = _inputs(spark, root, "result_messages")
-    out = out or sinks.job_output(spark, "evidence_consumer", rm)
+    out = out or sinks.stream_output(spark, "evidence_consumer", root)
     stream = _follow(spark, table_path(root, "result_messages"), max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(_consume(out, every)), f"{out}/checkpoint")
     docs = read_documents(spark, f"{out}/documents")
@@ -384,7 +389,7 @@ def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None
     Returns the result topic as written (key and value per message).
     """
     (fm,) = _inputs(spark, root, "frame_messages")
-    out = out or sinks.job_output(spark, "detect_flag_annotate_stream", fm)
+    out = out or sinks.stream_output(spark, "detect_flag_annotate_stream", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
     results = detect_flag_annotate(follow_landed(spark, landed))
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),

@@ -52,7 +52,7 @@ def test_suppression_is_idempotent(spark):
     df = spark.createDataFrame([frame(0, [0, 3, 0, 5]), frame(1, [0, 5]), ("camera_frames", 0, 2, None, None, None)], SCHEMA)
     once = rules.suppress_detections(df)
     got = {r.offset: (r.class_id, r.removed) for r in once.collect()}
-    assert got == {0: ([3, 5], 2), 1: ([0, 5], 0), 2: (None, None)}
+    assert got == {0: ([3, 5], 2), 1: ([0, 5], 0), 2: (None, 0)}
     twice = rules.suppress_detections(once.withColumn("topic", once.partition.cast("string").substr(0, 0)))
     assert {r.offset: r.class_id for r in twice.collect()} == {k: v[0] for k, v in got.items()}
 

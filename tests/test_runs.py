@@ -53,7 +53,7 @@ def test_best_epoch_ties_to_earliest_and_checks(made_up_runs):
     assert nan == [("rb", 2, ["val/cls_om"])]
     over = {r.run: (r.best_val_epoch, r.last_epoch, r.rising) for r in rn.overfit_check(h).collect()}
     assert over["ra"] == (2, 3, True)
-    diff = {r.key: (r.runs, r.distinct_values) for r in rn.settings_diff(e).collect()}
+    diff = {r.key: (r.runs, r.distinct_values) for r in rn.settings_diff(made_up_runs).collect()}
     assert diff["model"] == (3, 2) and diff["name"] == (1, 1) and "epochs" in diff
 
 

@@ -21,7 +21,8 @@ CASES = [
     (None, False, "null"), (b"", False, "empty"), (b"\x00\xffgarbage", False, "header"),
     (b"P6\n2 2\n25", False, "header"), (b"P6\n0 2\n255\n", False, "header"),
     (b"P6\n2 2\n255\n" + b"x" * 11, False, "short"), (ppm_frame(), True, None),
-    (ppm_frame(extra=b"tail"), True, None), (b"P6\n99999999999999999999 2\n255\nab", False, "header"),
+    (ppm_frame(extra=b"tail"), True, None), (b"P6\n99999999999999999999 2\n255\nab", False, "short"),
+    (b"P6\n" + b"0" * 70 + b"2 2\n255\n" + b"x" * 12, True, None),
 ]
 
 
