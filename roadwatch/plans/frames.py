@@ -67,14 +67,6 @@ def publish_frames(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def read_frame_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Bounded replay of the frame topic with the same reader that follows it live."""
-    from roadwatch.sources import topics as topic_io
-    from roadwatch.sources.tables import table_path
-    m = topic_io.read_topic(spark, "parquet", {"path": table_path(root, "frame_messages")})
-    return topic_io.frame_rows(m)
-
-
 def unscored_frames(spark: SparkSession, root: str) -> DataFrame:
     """Decodable frames with no detection row yet (the detector's backlog)."""
     f = messages.message_frames(_fm(spark, root)).where("is_valid")

@@ -383,15 +383,17 @@ def detect_flag_annotate(frames: DataFrame, model_factory=None, rule: rules.Viol
 
 
 def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, model_factory=None) -> DataFrame:
     """Follow the frame topic, detect, flag, draw and tag; write the result topic.
 
+    ``model_factory`` makes the detector on each worker (see ``operators.detector``).
+
     Returns the result topic as written (key and value per message).
     """
     (fm,) = _inputs(spark, root, "frame_messages")
     out = out or sinks.stream_output(spark, "detect_flag_annotate_stream", root)
     landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
-    results = detect_flag_annotate(follow_landed(spark, landed))
+    results = detect_flag_annotate(follow_landed(spark, landed), model_factory)
     run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
                f"{out}/checkpoint/results")
     return _batches(spark, f"{out}/topic", MESSAGE_SCHEMA)

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from roadwatch.functions import wire
 from roadwatch.operators import annotations
 from roadwatch.plans import frames
 from roadwatch.streaming import jobs
@@ -53,3 +54,18 @@ def test_long_polygons_and_double_line_ends(spark):
     assert {(r.image, r.n) for r in kept.select("image", F.size("coords").alias("n")).collect()} == {
         ("a", 40_000), ("c", 4)}
     assert [r.image for r in annotations.annotation_quarantine(files).collect()] == ["b"]
+
+
+def test_detection_job_runs_with_the_callers_detector(spark, data_dir, scratch):
+    class OneBus:
+        """Made-up detector that sees one violating object in every frame."""
+
+        def detect(self, images):
+            return [([0], [0.9], [[1.0, 1.0, 9.0, 9.0]]) for _ in images]
+
+    root = f"{data_dir}/sf0.001"
+    decodable = frames.validate_frames(spark, root).where("is_valid").count()
+    found = jobs.detect_flag_annotate_stream(spark, root, out=scratch, model_factory=OneBus)
+    flags = [r.flagged for r in found.select(
+        wire.ends_with_marker(F.col("value")).alias("flagged")).collect()]
+    assert len(flags) == decodable > 0 and all(flags)
