@@ -15,7 +15,7 @@ import zlib
 
 import numpy as np
 
-_PPM_HEADER = re.compile(rb"P6\n([0-9]+) ([0-9]+)\n255\n")
+PPM_HEADER = re.compile(rb"P6\n([0-9]+) ([0-9]+)\n255\n")
 
 
 class PpmCodec:
@@ -26,7 +26,7 @@ class PpmCodec:
     def decode(self, data: bytes | None) -> np.ndarray | None:
         if not data:
             return None
-        m = _PPM_HEADER.match(data)
+        m = PPM_HEADER.match(data)
         if not m:
             return None
         w, h = int(m.group(1)), int(m.group(2))
@@ -108,9 +108,43 @@ def class_colour(class_id: int) -> tuple[int, int, int]:
     return tuple(int(round(v * 255)) for v in colorsys.hsv_to_rgb(hue, 0.9, 0.95))
 
 
+# The digits 0 to 9 side by side, each three pixels wide and five high.
+DIGITS = (
+    "###  #  ### ### # # ### ### ### ### ###",
+    "# # ##    #   # # # #   #     # # # # #",
+    "# #  #  ### ### ### ### ###   # ### ###",
+    "# #  #  #     #   #   # # #   # # #   #",
+    "### ### ### ###   # ### ###   # ### ###",
+)
+
+
+def label(class_id: int) -> np.ndarray:
+    """The class id in digits, with a border of one pixel; true where there is ink."""
+    font = np.array([[c == "#" for c in row] for row in DIGITS])
+    digits = [np.pad(font[:, 4 * int(d):4 * int(d) + 3], ((1, 1), (1, 0))) for d in str(abs(class_id))]
+    return np.pad(np.hstack(digits), ((0, 0), (0, 1)))
+
+
+def black_out(img: np.ndarray, boxes, frame_size: tuple[int, int]) -> np.ndarray:
+    """A copy in which every pixel that a box touches is black.
+
+    ``boxes`` holds ``(x1, y1, x2, y2)`` in pixels of a ``frame_size`` frame.
+    """
+    out = np.array(img, dtype=np.uint8, copy=True)
+    h, w = out.shape[:2]
+    for x1, y1, x2, y2 in boxes:
+        (left, right), (top, bottom) = (sorted((a * side / full, b * side / full)) for a, b, side, full in (
+            (x1, x2, w, frame_size[0]), (y1, y2, h, frame_size[1])))
+        if left < right and top < bottom:
+            rows, columns = (slice(int(np.clip(np.floor(a), 0, side)), int(np.clip(np.ceil(b), 0, side)))
+                             for a, b, side in ((top, bottom, h), (left, right, w)))
+            out[rows, columns] = 0
+    return out
+
+
 def draw_boxes(img: np.ndarray, boxes, scale_x: float = 1.0, scale_y: float = 1.0,
-               thickness: int = 1, label_size: int = 3) -> np.ndarray:
-    """Draw every box outline, then a filled label tag at each box's top-left corner.
+               thickness: int = 1) -> np.ndarray:
+    """Draw every box outline, then its class id in black on a filled tag at the top-left corner.
 
     ``boxes`` holds ``(class_id, x1, y1, x2, y2)`` in detector pixels; the
     scales map them onto this image.
@@ -129,7 +163,9 @@ def draw_boxes(img: np.ndarray, boxes, scale_x: float = 1.0, scale_y: float = 1.
             out[max(b[1] - t, 0), a[0]:b[0] + 1] = colour
             out[a[1]:b[1] + 1, a[0] + t if a[0] + t < w else w - 1] = colour
             out[a[1]:b[1] + 1, max(b[0] - t, 0)] = colour
-        placed.append((a, colour))
-    for (x, y), colour in placed:
-        out[y:y + label_size, x:x + label_size] = colour
+        placed.append((a, colour, label(int(cls))))
+    for (x, y), colour, ink in placed:
+        tag = out[y:y + ink.shape[0], x:x + ink.shape[1]]
+        tag[:] = colour
+        tag[ink[:tag.shape[0], :tag.shape[1]]] = 0
     return out

@@ -80,15 +80,39 @@ def evidence_store_duplicates(docs: DataFrame) -> DataFrame:
 BASE64_PATTERN = "^[A-Za-z0-9+/]*={0,2}$"
 
 
-def evidence_decode_check(docs: DataFrame) -> DataFrame:
-    text = _unbroken(F.col("frame"))
+def picture(frame: F.Column) -> F.Column:
+    """The frame payload a document holds; null where the text is not base64 of a complete frame."""
+    text = _unbroken(frame)
     well_formed = text.rlike(BASE64_PATTERN) & (F.length(text) % 4 == 0)
     data = F.when(well_formed, F.unbase64(text))
-    ok = F.coalesce(well_formed & ppm.frame_decodes(data), F.lit(False))
+    return F.when(ppm.frame_decodes(data), data)
+
+
+def evidence_decode_check(docs: DataFrame) -> DataFrame:
+    data = picture(F.col("frame"))
     return docs.select("doc_id", F.col("frame").rlike("[\r\n]").alias("has_breaks"),
-                       ok.alias("decodes"),
-                       F.when(ok, ppm.frame_width(data)).alias("width"),
-                       F.when(ok, ppm.frame_height(data)).alias("height"))
+                       data.isNotNull().alias("decodes"),
+                       ppm.frame_width(data).alias("width"), ppm.frame_height(data).alias("height"))
+
+
+def broken_documents(docs: DataFrame) -> DataFrame:
+    """Documents without a readable picture, unchanged."""
+    return docs.where(picture(F.col("frame")).isNull())
+
+
+def merge_copies(docs: DataFrame) -> DataFrame:
+    """One document per frame id and picture, the one saved first; ``copies`` counts them.
+
+    Different pictures under one frame id all stay.  Copies are found by the
+    picture's SHA-256 and length, so an id shared by many documents is no hot key.
+    """
+    data = picture(F.col("frame"))
+    rows = (docs.select("doc_id", "frame_id", "saved_at", data.alias("picture")).where("picture is not null")
+            .select("doc_id", "frame_id", "saved_at", wire.base64_text(F.col("picture")).alias("frame"),
+                    F.sha2("picture", 256).alias("digest"), F.length("picture").alias("size")))
+    return (rows.groupBy("frame_id", "digest", "size")
+            .agg(F.min(F.struct("saved_at", "doc_id", "frame")).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select("first.doc_id", "frame_id", "first.saved_at", "copies", "first.frame"))
 
 
 def upsert_evidence(store: DataFrame, new_docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ becomes a batch of full-size pixel arrays.  Everything before and after
 
 from __future__ import annotations
 
+from itertools import islice
 from typing import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.functions.imaging import PngCodec, PpmCodec, draw_boxes, stretch
+from roadwatch.functions.imaging import PPM_HEADER, PngCodec, PpmCodec, black_out, draw_boxes, stretch
 from roadwatch.operators.detector import cached, colour_key_detector
 
 DETECTION_FIELDS = T.StructType([
@@ -102,22 +103,36 @@ def annotate_frames(frames: DataFrame, image: str = "image", classes: str = "cla
     return frames.withColumn("annotated", draw.asNondeterministic()(F.col(image), F.col(classes), F.col(boxes)))
 
 
+def redact_boxes(frames: DataFrame, image: str = "image", boxes: str = "boxes",
+                 frame_size=(640, 640)) -> DataFrame:
+    """Replaces each decodable frame by one in which all its boxes are black.
+
+    Boxes are in pixels of a ``frame_size`` frame and are scaled onto the image.
+    """
+    codec = PpmCodec()
+
+    @F.pandas_udf(T.BinaryType())
+    def redact(imgs: pd.Series, bxs: pd.Series) -> pd.Series:
+        out = []
+        for data, found in zip(imgs, bxs):
+            img = codec.decode(data)
+            out.append(None if img is None else codec.encode(black_out(img, found, frame_size)))
+        return pd.Series(out, dtype=object)
+
+    return frames.withColumn(image, redact.asNondeterministic()(F.col(image), F.col(boxes)))
+
+
 class PpmStreamDecoder:
     """A video as a stream of concatenated binary PPM frames (as image pipes write them)."""
 
-    def frames(self, data: bytes):
-        codec, pos = PpmCodec(), 0
-        import re
-        header = re.compile(rb"P6\n([0-9]+) ([0-9]+)\n255\n")
-        while pos < len(data):
-            m = header.match(data, pos)
-            if not m:
+    def frames(self, data: bytes) -> Iterator[bytes]:
+        """Each frame's bytes as stored, up to the first that cannot be read."""
+        pos = 0
+        while m := PPM_HEADER.match(data, pos):
+            end = m.end() + int(m.group(1)) * int(m.group(2)) * 3
+            if end == m.end() or end > len(data):
                 return
-            n = int(m.group(1)) * int(m.group(2)) * 3
-            end = m.end() + n
-            if end > len(data) or n == 0:
-                return
-            yield codec.encode(np.frombuffer(data[m.end():end], np.uint8).reshape(int(m.group(2)), int(m.group(1)), 3))
+            yield data[pos:end]
             pos = end
 
 
@@ -130,21 +145,41 @@ def extract_frames(videos: DataFrame, decoder=None, stride: int = 1) -> DataFram
     """Every frame of every video in order, stopping at a video's first failed read.
 
     ``videos`` has ``path`` and ``content`` (as from the ``binaryFile``
-    source); videos are decoded in parallel, one task holding one video at a
-    time.  With ``stride`` n only frame numbers divisible by n are kept.
+    source); videos are decoded in parallel, and a task hands its frames on in
+    groups of CHUNK.  With ``stride`` n only frame numbers divisible by n are kept.
     """
     dec = decoder or PpmStreamDecoder()
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
-                rows = [(path, k, f) for k, f in enumerate(dec.frames(content or b"")) if k % stride == 0]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["path", "frame_no", "image"])
+                rows = ((path, k, f) for k, f in enumerate(dec.frames(content or b"")) if k % stride == 0)
+                while part := list(islice(rows, CHUNK)):
+                    yield pd.DataFrame(part, columns=["path", "frame_no", "image"])
 
     return videos.select("path", "content").mapInPandas(explode, VIDEO_FRAMES)
 
 
+def missing_frames(videos: DataFrame, messages: DataFrame) -> DataFrame:
+    """Frames of stored videos (path, camera, started_at, content) that never reached the topic.
+
+    A frame has arrived if a message has the camera's name as key and exactly
+    its bytes as value.  Frames that are missing several times for one camera
+    are listed once, at their first place.  Payloads are compared by SHA-256 and
+    length; pictures are read again for missing frames only.
+    """
+    frames = extract_frames(videos)
+    content = ["key", "digest", "size"]
+    prints = lambda c: [F.sha2(c, 256).alias("digest"), F.length(c).alias("size")]
+    arrived = messages.select("key", *prints("value")).distinct()
+    stored = (frames.select("path", "frame_no", *prints("image"))
+              .join(videos.select("path", "started_at", F.col("camera").cast("binary").alias("key")), "path"))
+    first = (stored.join(arrived, content, "left_anti").groupBy(*content)
+             .agg(F.min(F.struct("started_at", "path", "frame_no")).alias("first")).select("key", "first.*"))
+    return (frames.join(first, ["path", "frame_no"])
+            .select("path", "frame_no", "started_at", "key", F.col("image").alias("value")))
+
+
 def read_videos(spark, path: str, glob: str = "*", partitions: int | None = None) -> DataFrame:
     """Video files under ``path`` as (path, content) rows.
 

@@ -100,6 +100,22 @@ def gap_sessions(df: DataFrame, by: list[str], ts: str, gap_seconds: float,
             .drop("_us", "_bucket", "_pb", "_start", "_within", "_base"))
 
 
+def running_sum(df: DataFrame, by: list[str], ts: str, tiebreak: list[str], value: str, name: str,
+                bucket_seconds: int = 3600) -> DataFrame:
+    """Sum of ``value`` over the group's rows up to this one, ordered by ``ts`` and ``tiebreak``.
+
+    Time buckets bound every row-level window.
+    """
+    b = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)))
+    keys = [*by, "_bucket"]
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (b.groupBy(*keys).agg(F.sum(value).alias("_s"))
+             .select(*keys, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_base")))
+    within = Window.partitionBy(*keys).orderBy(ts, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    return (_join_on(b, bases, keys).withColumn(name, F.col("_base") + F.sum(value).over(within))
+            .drop("_bucket", "_base"))
+
+
 def ranked_running(df: DataFrame, by: list[str], order: list, flag, partitions: int | None = None) -> DataFrame:
     """Rank in the group order and the running sum of ``flag``, without one task per group.
 
