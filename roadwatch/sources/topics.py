@@ -9,6 +9,7 @@ never commits consumer-group offsets, so a replay leaves the topic as it was.
 from __future__ import annotations
 
 import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,18 @@ from roadwatch.operators.messages import distinct_positions
 from roadwatch.schemas import POSITION, TOPIC_SCHEMA
 
 
+@dataclass(frozen=True)
+class Topic:
+    """Where a topic lives: ``Topic("kafka", {...})``, or ``Topic("parquet", {"path": folder})``.
+
+    The options are those of Spark's source or sink, so a Kafka topic is read with
+    ``subscribe`` and written with ``topic``.
+    """
+
+    fmt: str
+    options: dict
+
+
 def _glob(path: str) -> str:
     # A file stream source needs a folder or a glob; a glob of one name matches
     # a single-file table and a folder table alike.

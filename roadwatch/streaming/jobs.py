@@ -9,8 +9,9 @@ joined to every micro-batch (a stream-static join).
 Every job function ``(spark, root)`` runs its stream until the input is
 drained (``availableNow``), then returns the sink read back.  Output and
 checkpoint live under the session's checkpoint root, keyed by the job and
-its source folder, so running a job again resumes from its checkpoint: it
-handles what has arrived since, and adds nothing otherwise.
+its source, so running a job again resumes from its checkpoint: it
+handles what has arrived since, and adds nothing otherwise.  The topics are
+folders under ``root`` unless ``source`` and ``sink`` name others, such as Kafka's.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from roadwatch.schemas import POSITION, TOPIC_SCHEMA
 from roadwatch.sources import sinks
 from roadwatch.sources import topics as topic_io
 from roadwatch.sources.tables import table_path
+from roadwatch.sources.topics import Topic
 from roadwatch.streaming.evidence_store import read_documents, store_documents
 
 # Frames may arrive up to this long after later-captured ones.
@@ -56,30 +58,28 @@ def dedupe_messages(stream: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
-def land_frame_topic(spark: SparkSession, source: str, out: str | None = None,
+def land_frame_topic(spark: SparkSession, source: str | Topic, out: str | None = None,
                      max_files_per_trigger: int | None = None) -> str:
-    """De-duplicate the frame topic folder ``source`` into a landed topic; returns its folder.
+    """De-duplicate the frame topic ``source`` (a folder or a Topic) into a landed topic; returns its folder.
 
     Jobs land into their own folder, so streams started side by side never
     share a checkpoint; without ``out`` the folder is keyed by the input.
     """
-    opts = {"path": source}
-    if max_files_per_trigger:
-        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     if out is None:
-        out = sinks.stream_output(spark, "landed_frame_topic", source)
-    stream = topic_io.read_topic(spark, "parquet", opts, stream=True)
+        out = sinks.stream_output(spark, "landed_frame_topic", str(source))
+    stream = _follow(spark, source, max_files_per_trigger)
     landed = f"{out}/landed"
     run_to_end(dedupe_messages(stream).writeStream.format("parquet").outputMode("append"),
                f"{out}/checkpoint/landed", landed)
     return landed
 
 
-def _follow(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    opts = {"path": path}
+def _follow(spark: SparkSession, source: str | Topic, max_files_per_trigger: int | None) -> DataFrame:
+    topic = source if isinstance(source, Topic) else Topic("parquet", {"path": source})
+    opts = dict(topic.options)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return topic_io.read_topic(spark, "parquet", opts, stream=True)
+    return topic_io.read_topic(spark, topic.fmt, opts, stream=True)
 
 
 def follow_landed(spark: SparkSession, landed: str) -> DataFrame:
@@ -155,17 +155,17 @@ def _inputs(spark, root, *names):
 
 
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """The frame topic as a stream, each message position once (the landed topic)."""
-    out = out or sinks.stream_output(spark, "dedupe_frame_stream", root)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.stream_output(spark, "dedupe_frame_stream", str(source or root))
+    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
     return spark.read.parquet(landed).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
-def read_frame_stream(spark: SparkSession, root: str) -> DataFrame:
+def read_frame_stream(spark: SparkSession, root: str, source: Topic | None = None) -> DataFrame:
     """The frame topic followed from the earliest offset, each message once."""
-    out = sinks.stream_output(spark, "read_frame_stream", root)
-    return dedupe_frame_stream(spark, root, out=out).select(
+    out = sinks.stream_output(spark, "read_frame_stream", str(source or root))
+    return dedupe_frame_stream(spark, root, out=out, source=source).select(
         "partition", "offset", wire.key_text(F.col("key")).alias("camera"),
         F.col("offset").alias("seq"), F.col("timestamp").alias("ts"), F.col("value").alias("image"))
 
@@ -183,11 +183,11 @@ def _write_flagged(out: str):
 
 
 def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """The detection job's outcome: every scored frame flagged under the literal rule."""
-    fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.stream_output(spark, "flag_frame_stream", root)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    (fd,) = _inputs(spark, root, "frame_detections")
+    out = out or sinks.stream_output(spark, "flag_frame_stream", str(source or root))
+    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
     dets = landed_detections(spark, fd)
     write = _write_flagged(out)
 
@@ -205,11 +205,11 @@ def _write_updates(path: str):
 
 
 def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10, out: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """Tumbling event-time windows of scored and flagged frames per camera."""
-    fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.stream_output(spark, "violation_windows_stream", root)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    (fd,) = _inputs(spark, root, "frame_detections")
+    out = out or sinks.stream_output(spark, "violation_windows_stream", str(source or root))
+    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
     counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
               .groupBy("camera", F.window("timestamp", f"{minutes} minutes"))
@@ -250,11 +250,11 @@ def every_nth(every: int = evidence.EVERY):
 
 
 def sample_violations_stream(spark: SparkSession, root: str, every: int = evidence.EVERY, out: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """Every n-th flagged frame per camera, the count carried across micro-batches."""
-    fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.stream_output(spark, "sample_violations_stream", root)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    (fd,) = _inputs(spark, root, "frame_detections")
+    out = out or sinks.stream_output(spark, "sample_violations_stream", str(source or root))
+    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
     flagged = (flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)).where("is_violation")
                .select("camera", "partition", "offset"))
     sampled = flagged.groupBy("camera").applyInPandasWithState(
@@ -271,27 +271,29 @@ def write_results(flagged: DataFrame) -> DataFrame:
                     wire.tag(F.col("value"), F.col("is_violation")).alias("value"), "is_violation"))
 
 
-def _write_topic(fmt: str, options: dict):
+def _write_topic(sink: Topic):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if fmt == "kafka":
-            topic_io.write_topic(batch, fmt, options)
+        if sink.fmt == "kafka":
+            topic_io.write_topic(batch, sink.fmt, sink.options)
         else:
-            sinks.write_once(topic_io.as_messages(batch), f"{options['path']}/batch_id={batch_id}", fmt=fmt)
+            sinks.write_once(topic_io.as_messages(batch), f"{sink.options['path']}/batch_id={batch_id}", fmt=sink.fmt)
     return write
 
 
 def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, source: Topic | None = None,
+                       sink: Topic | None = None) -> DataFrame:
     """Stream every processed frame to the result topic (key and value only).
 
+    ``sink`` names the result topic; without it the messages go to a folder.
     Returns the messages written, with their source position, computed by
     the same transformation over a bounded replay of the input.
     """
-    fm, fd = _inputs(spark, root, "frame_messages", "frame_detections")
-    out = out or sinks.stream_output(spark, "write_result_topic", root)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    (fd,) = _inputs(spark, root, "frame_detections")
+    out = out or sinks.stream_output(spark, "write_result_topic", str(source or root))
+    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
     dets = landed_detections(spark, fd)
-    write = _write_topic("parquet", {"path": f"{out}/topic"})
+    write = _write_topic(sink or Topic("parquet", {"path": f"{out}/topic"}))
 
     def result_batch(batch: DataFrame, batch_id: int) -> None:
         write(write_results(flag_stream(batch, for_batch(dets, batch))), batch_id)
@@ -301,11 +303,10 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
 
 
 def archive_frames(spark: SparkSession, root: str, out: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """Draft consumer: every decodable result frame stored by camera, exactly once."""
-    (rm,) = _inputs(spark, root, "result_messages")
-    out = out or sinks.stream_output(spark, "archive_frames", root)
-    stream = _follow(spark, table_path(root, "result_messages"), max_files_per_trigger)
+    out = out or sinks.stream_output(spark, "archive_frames", str(source or root))
+    stream = _follow(spark, source or table_path(root, "result_messages"), max_files_per_trigger)
     docs = evidence.archive_frames(stream)
     run_to_end(docs.writeStream.format("parquet").partitionBy("camera"),
                f"{out}/checkpoint", f"{out}/documents")
@@ -354,11 +355,10 @@ def _consume(out: str, every: int):
 
 
 def evidence_consumer_stream(spark: SparkSession, root: str, every: int = evidence.EVERY, out: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """Consumer job: follow the result topic, keep every n-th flagged frame per key."""
-    (rm,) = _inputs(spark, root, "result_messages")
-    out = out or sinks.stream_output(spark, "evidence_consumer", root)
-    stream = _follow(spark, table_path(root, "result_messages"), max_files_per_trigger)
+    out = out or sinks.stream_output(spark, "evidence_consumer", str(source or root))
+    stream = _follow(spark, source or table_path(root, "result_messages"), max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(_consume(out, every)), f"{out}/checkpoint")
     docs = read_documents(spark, f"{out}/documents")
     if docs is None:
@@ -383,17 +383,21 @@ def detect_flag_annotate(frames: DataFrame, model_factory=None, rule: rules.Viol
 
 
 def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None = None,
-                                max_files_per_trigger: int | None = None, model_factory=None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, model_factory=None,
+                                source: Topic | None = None, sink: Topic | None = None) -> DataFrame:
     """Follow the frame topic, detect, flag, draw and tag; write the result topic.
 
     ``model_factory`` makes the detector on each worker (see ``operators.detector``).
 
-    Returns the result topic as written (key and value per message).
+    ``sink`` names the result topic; without it the messages go to a folder.
+    Returns key and value of the messages: as written to the folder, or for a
+    ``sink`` computed again from the landed frames.
     """
-    (fm,) = _inputs(spark, root, "frame_messages")
-    out = out or sinks.stream_output(spark, "detect_flag_annotate_stream", root)
-    landed = land_frame_topic(spark, table_path(root, "frame_messages"), out, max_files_per_trigger)
+    out = out or sinks.stream_output(spark, "detect_flag_annotate_stream", str(source or root))
+    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
     results = detect_flag_annotate(follow_landed(spark, landed), model_factory)
-    run_to_end(results.writeStream.foreachBatch(_write_topic("parquet", {"path": f"{out}/topic"})),
+    run_to_end(results.writeStream.foreachBatch(_write_topic(sink or Topic("parquet", {"path": f"{out}/topic"}))),
                f"{out}/checkpoint/results")
+    if sink:
+        return topic_io.as_messages(detect_flag_annotate(spark.read.parquet(landed), model_factory))
     return _batches(spark, f"{out}/topic", MESSAGE_SCHEMA)

@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from collections import Counter
 
+from roadwatch.functions import wire
 from roadwatch.operators import evidence
+from roadwatch.sources import sinks
+from roadwatch.sources.topics import Topic
 from roadwatch.streaming import jobs
 
 
@@ -132,3 +135,24 @@ def test_dedupe_and_archive_streams(spark, split_root, data_dir, scratch):
     b = jobs.archive_frames(spark, root, out=f"{scratch}/a", max_files_per_trigger=1)
     want = evidence.archive_frames(spark.read.parquet(f"{data_dir}/sf0.01/result_messages.parquet"))
     assert Counter(tuple(r) for r in b.collect()) == Counter(tuple(r) for r in want.select(*a.columns).collect())
+
+
+def test_jobs_follow_and_write_the_topics_they_are_given(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    source = Topic("parquet", {"path": f"{root}/frame_messages.parquet"})
+    replayed = jobs.write_result_topic(spark, root, source=source, sink=Topic("parquet", {"path": f"{scratch}/results"}))
+    written = sinks.read_batches(spark, f"{scratch}/results").select("key", "value")
+    assert written.count() > 0
+    assert written.exceptAll(replayed.select("key", "value")).isEmpty()
+    assert replayed.select("key", "value").exceptAll(written).isEmpty()
+
+    class FindsViolation:
+        """Made-up detector: class 6 in every frame."""
+
+        def detect(self, images):
+            return [([6], [0.9], [[0.0, 0.0, 640.0, 640.0]]) for _ in images]
+
+    drawn = jobs.detect_flag_annotate_stream(spark, root, model_factory=FindsViolation, source=source,
+                                             sink=Topic("parquet", {"path": f"{scratch}/drawn"}))
+    stored = sinks.read_batches(spark, f"{scratch}/drawn").select("key", "value")
+    assert stored.where(wire.ends_with_marker(stored["value"])).count() == stored.count() == drawn.count() > 0
