@@ -10,6 +10,8 @@ from roadwatch.functions import wire
 from roadwatch.operators import rules, sequence
 from roadwatch.operators.detections import distinct_detections
 from roadwatch.operators.scored import scored_frames, with_stream_flags
+from roadwatch.schemas import POSITION
+from roadwatch.sources import sinks
 
 EVERY = 10
 
@@ -42,14 +44,26 @@ def evidence_consumer(result_messages: DataFrame, every: int = EVERY) -> DataFra
     The count advances before the decode check, so an undecodable flagged
     frame uses up its slot and no later frame takes its place.
     """
+    numbered = sequence.number_in_order(flagged_messages(result_messages), ["key"])
+    return documents(result_messages, numbered, every)
+
+
+def flagged_messages(result_messages: DataFrame) -> DataFrame:
+    """Position and key of the flagged messages, and whether their frame decodes; no payloads."""
     v = F.col("value")
-    flagged = (result_messages.where(wire.ends_with_marker(v))
-               .select("topic", "partition", "offset", wire.key_text(F.col("key")).alias("key"),
-                       wire.strip_marker(v).alias("image")))
-    kept = sample_every(flagged, ["key"], every).where(ppm.frame_decodes(F.col("image")))
-    return kept.select("key", "partition", "offset", "ordinal",
-                       wire.position_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("frame_id"),
-                       wire.base64_text(F.col("image")).alias("frame"))
+    return (result_messages.where(wire.ends_with_marker(v))
+            .select(*POSITION, wire.key_text(F.col("key")).alias("key"),
+                    ppm.frame_decodes(wire.strip_marker(v)).alias("decodes")))
+
+
+def documents(result_messages: DataFrame, numbered: DataFrame, every: int = EVERY) -> DataFrame:
+    """Evidence documents of every n-th numbered message; only their payloads are fetched."""
+    kept = numbered.where("decodes").where(F.col("ordinal") % every == 0).select(*POSITION, "key", "ordinal")
+    image = wire.strip_marker(F.col("value"))
+    return (result_messages.select(*POSITION, "value").join(sinks.measured(kept, "kept_evidence"), POSITION)
+            .select("key", "partition", "offset", "ordinal",
+                    wire.position_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("frame_id"),
+                    wire.base64_text(image).alias("frame")))
 
 
 def archive_frames(result_messages: DataFrame) -> DataFrame:

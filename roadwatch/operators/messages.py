@@ -2,18 +2,20 @@
 
 Topics are read at least once, so the same message (same topic, partition
 and offset) may be read twice; such copies are identical and kept once.
-Validity and header fields are computed per row *before* de-duplication so
-that the shuffle carries a few small columns instead of the payload.
+Payloads cross no shuffle for that: without images a frame is a few small
+columns, and with images the few copies are listed first and left out.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import frames as ppm
 from roadwatch.functions import wire
 from roadwatch.schemas import POSITION
+from roadwatch.sources import sinks
 
 FRAME_ID_SHIFT = 1 << 40
 
@@ -23,17 +25,37 @@ def distinct_positions(df: DataFrame, keys: list[str] | None = None) -> DataFram
     return df.dropDuplicates(keys or POSITION)
 
 
-def message_frames(messages: DataFrame, image: bool = False, partitions: int | None = None) -> DataFrame:
+def same_position(left: str, right: str):
+    """Join condition: the same message position in both aliases, nulls included."""
+    a, b, c = (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in POSITION)
+    return a & b & c
+
+
+def without_copies(messages: DataFrame) -> DataFrame:
+    """One row per message position, all columns kept and no payload shuffled.
+
+    Spark tells where in its Parquet file a row stands.  Positions read more than
+    once are listed with the first such place (a small table, written so that its
+    size is known), and rows at other places are left out.  Messages that do not
+    come straight from Parquet files are de-duplicated by a shuffle.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = messages.select("*", place.alias("_place"))
+    except AnalysisException:
+        return distinct_positions(messages)
+    repeated = (placed.groupBy(*POSITION).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").drop("_n"))
+    return (placed.alias("m").join(sinks.measured(repeated, "message_copies").alias("r"), same_position("m", "r"), "left")
+            .where("_first is null or _place = _first").select("m.*").drop("_place"))
+
+
+def message_frames(messages: DataFrame, image: bool = False) -> DataFrame:
     """Distinct messages as frame rows.
 
     Columns: topic, partition, offset, key, camera, ts, is_valid, width,
     height, nbytes and, when ``image`` is set, the payload as ``image``.
-    ``partitions`` fixes the number of tasks after de-duplication, for
-    CPU-bound pixel work that should be spread by cores rather than bytes;
-    the de-duplication reuses that hash partitioning, so it is one shuffle.
     """
-    if partitions:
-        messages = messages.repartition(partitions, *POSITION)
     value = F.col("value")
     cols = [
         "topic", "partition", "offset", "key",
@@ -45,7 +67,7 @@ def message_frames(messages: DataFrame, image: bool = False, partitions: int | N
         F.length(value).cast("bigint").alias("nbytes"),
     ]
     if image:
-        cols.append(value.alias("image"))
+        return without_copies(messages).select(*cols, value.alias("image"))
     return distinct_positions(messages.select(*cols))
 
 
@@ -70,6 +92,14 @@ def validate_frames(messages: DataFrame) -> DataFrame:
     return distinct_positions(rows).select("partition", "offset", "is_valid", "reason")
 
 
+def undecodable_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose payload does not decode, with the reason and all that a repair needs."""
+    value = F.col("value")
+    bad = messages.where(~ppm.frame_decodes(value))
+    return distinct_positions(bad).select("topic", "partition", "offset", "key", "value", "timestamp",
+                                          ppm.frame_problem(value).alias("reason"))
+
+
 def frame_size_profile(messages: DataFrame) -> DataFrame:
     """Per camera and frame size: frames and payload bytes of decodable frames."""
     return (message_frames(messages).where("is_valid")
@@ -79,14 +109,13 @@ def frame_size_profile(messages: DataFrame) -> DataFrame:
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Producer retries: one row per (key, payload) sent at two or more positions."""
-    rows = distinct_positions(messages.select("topic", "partition", "offset", "key", "value")
-                              .where(F.length("value") > 0))
-    # Group on SHA-256, xxhash64 and the length instead of the bytes, so the
-    # shuffle carries no payloads; two different payloads agreeing on all
-    # three is not a practical concern.
-    keyed = rows.select("partition", "offset", "key",
-                        F.sha2("value", 256).alias("digest"), F.length("value").alias("n"),
-                        F.xxhash64("value").alias("h"))
+    # SHA-256, xxhash64 and the length stand for the bytes, so the shuffles
+    # carry no payloads; two different payloads agreeing on all three is not a
+    # practical concern.
+    value = F.col("value")
+    keyed = distinct_positions(messages.where(F.length(value) > 0).select(
+        *POSITION, "key", F.sha2(value, 256).alias("digest"), F.length(value).alias("n"),
+        F.xxhash64(value).alias("h")))
     groups = (keyed.groupBy(F.col("key"), "digest", "n", "h")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min(F.struct("partition", "offset")).alias("first"),

@@ -30,20 +30,25 @@ def _classes(spark, root):
 # Frames and payloads
 
 def ingest_frame_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Clean frame table: valid frames by camera under ``is_valid=true``, the quarantine under ``is_valid=false``."""
+    """Clean frame table: decodable frames in ``frames``, by camera, and all others in ``quarantine``."""
     fm = _fm(spark, root)
     out = sinks.job_output(spark, "ingest_frame_topic", fm)
     frames = messages.ingest_frames(fm)
-    # One pass over the topic: valid frames and the quarantine are the two
-    # top-level partitions of one table (``is_valid=true`` / ``is_valid=false``).
-    return sinks.write_and_read(frames, out, partition_by=["is_valid", "camera"])
+    kept = sinks.write_by_camera(frames.where("is_valid"), f"{out}/frames")
+    return kept.unionByName(sinks.write_and_read(frames.where("not is_valid"), f"{out}/quarantine"))
 
 
 def validate_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Validity and reason per frame, stored with valid frames and the quarantine as separate partitions."""
+    """Validity and reason per frame.
+
+    The table ``valid`` lists the frames that decode; ``quarantine`` keeps the
+    others as whole messages, to repair and publish them again.
+    """
     fm = _fm(spark, root)
     out = sinks.job_output(spark, "validate_frames", fm)
-    return sinks.write_and_read(messages.validate_frames(fm), out, partition_by=["is_valid"])
+    valid = sinks.write_and_read(messages.validate_frames(fm).where("is_valid"), f"{out}/valid")
+    bad = sinks.write_and_read(messages.undecodable_messages(fm), f"{out}/quarantine")
+    return valid.unionByName(bad.select("partition", "offset", F.lit(False).alias("is_valid"), "reason"))
 
 
 def frame_size_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +84,7 @@ def unscored_frames(spark: SparkSession, root: str) -> DataFrame:
 def build_scored_frames(spark: SparkSession, root: str) -> DataFrame:
     fm, fd = _fm(spark, root), _fd(spark, root)
     out = sinks.job_output(spark, "build_scored_frames", fm, fd)
-    return sinks.write_and_read(scored.build_scored_frames(fm, fd), out, partition_by=["camera"])
+    return sinks.write_by_camera(scored.build_scored_frames(fm, fd), out)
 
 
 def explode_detections(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,12 @@ from roadwatch.schemas import POSITION
 from roadwatch.sources.tables import read_detections, read_topic_table
 
 
-def pixel_partitions(spark: SparkSession) -> int:
-    """Tasks for pixel work: one per core of the cluster, at least the shuffle width."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _valid_frames(spark, root):
+    """Decodable frames in the file scan's own splits, or dealt to all cores if those are fewer."""
     fm = read_topic_table(spark, root, "frame_messages")
-    return message_frames(fm, image=True, partitions=pixel_partitions(spark)).where("is_valid")
+    frames = message_frames(fm, image=True).where("is_valid")
+    cores = spark.sparkContext.defaultParallelism
+    return frames if fm.rdd.getNumPartitions() >= cores else frames.repartition(cores, *POSITION)
 
 
 def normalize_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -104,24 +104,17 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
-    """Union of the committed ``root/batch_id=N`` outputs, with their ``batch_id``."""
+    """The committed ``root/batch_id=N`` outputs as one table, with their ``batch_id``."""
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return None
-    parts = []
-    for st in fs.listStatus(jroot):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            folder = committed_folder(spark, f"{root.rstrip('/')}/{name}")
-            if folder:
-                parts.append((int(name.split("=", 1)[1]), folder))
-    if not parts:
+    names = [st.getPath().getName() for st in fs.listStatus(jroot) if st.isDirectory()]
+    folders = [committed_folder(spark, f"{root.rstrip('/')}/{name}") for name in names if name.startswith("batch_id=")]
+    folders = [folder for folder in folders if folder]
+    if not folders:
         return None
-    frames = [spark.read.format(fmt).load(folder).withColumn("batch_id", F.lit(b)) for b, folder in sorted(parts)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    batch = F.regexp_extract("_metadata.file_path", "/batch_id=([0-9]+)/attempt-", 1)
+    return spark.read.format(fmt).load(folders).select("*", batch.cast("int").alias("batch_id"))
 
 
 def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
@@ -132,7 +125,7 @@ def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
 
 
 # Raise this number when a change makes the state of running streams unreadable.
-STREAM_VERSION = 2
+STREAM_VERSION = 3
 
 
 def stream_output(spark: SparkSession, job: str, source: str) -> str:
@@ -150,3 +143,26 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """
     folder = write_once(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def write_by_camera(df: DataFrame, path: str) -> DataFrame:
+    """``write_and_read`` with a folder per camera.
+
+    The folder name is a column of its own: Spark would read an empty camera
+    name back as null from the folders.
+    """
+    return write_and_read(df.withColumn("camera_folder", camera_folder()), path, ["camera_folder"]).drop("camera_folder")
+
+
+def camera_folder(camera: str = "camera"):
+    return F.concat(F.lit("camera-"), F.col(camera))
+
+
+def measured(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows from a new table, so that Spark knows their size.
+
+    Joins then broadcast them only if they are below the session's threshold.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/roadwatch/{purpose}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

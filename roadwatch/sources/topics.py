@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadwatch.functions import wire
 from roadwatch.operators.messages import distinct_positions
@@ -38,6 +39,12 @@ def _glob(path: str) -> str:
     return path if any(ch in tail for ch in "*?[{") else f"{head}/{{{tail}}}"
 
 
+def follow_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                 options: dict | None = None) -> DataFrame:
+    """A table at rest as a stream of its files, new ones included."""
+    return spark.readStream.schema(schema).options(**(options or {})).format(fmt).load(_glob(path))
+
+
 def read_topic(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
                stream: bool = False) -> DataFrame:
     """Read a topic from its earliest offset, as a bounded replay or a live stream."""
@@ -50,7 +57,7 @@ def read_topic(spark: SparkSession, fmt: str = "kafka", options: dict | None = N
         return reader.format("kafka").options(**opts).load()
     path = opts.pop("path")
     if stream:
-        return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(fmt).load(_glob(path))
+        return follow_files(spark, path, TOPIC_SCHEMA, fmt, opts)
     return spark.read.schema(TOPIC_SCHEMA).options(**opts).format(fmt).load(path)
 
 

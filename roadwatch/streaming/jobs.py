@@ -1,10 +1,10 @@
 """Streaming jobs over the frame and result topics.
 
-The frame topic is first de-duplicated by message position into a
-*landed* topic (Spark's exactly-once file sink).  Downstream jobs follow
-the landed files, so each keeps a single stateful operator: event-time
-windows, a running count per camera, or none.  Detections are a table
-joined to every micro-batch (a stream-static join).
+Frames and their detections are two streams joined by message position into
+one narrow *flagged* table without payloads (Spark's exactly-once file sink),
+so a frame counts whenever its detections arrive.  Windows and sampling follow
+that table.  Jobs that hand payloads on first *land* the frame topic, each
+message once.
 
 Every job function ``(spark, root)`` runs its stream until the input is
 drained (``availableNow``), then returns the sink read back.  Output and
@@ -16,18 +16,14 @@ folders under ``root`` unless ``source`` and ``sink`` name others, such as Kafka
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadwatch.functions import frames as ppm
 from roadwatch.functions import wire
 from roadwatch.operators import evidence, rules, sequence
-from roadwatch.operators.detections import distinct_detections
-from roadwatch.schemas import POSITION, TOPIC_SCHEMA
+from roadwatch.schemas import DETECTIONS_SCHEMA, POSITION, TOPIC_SCHEMA
 from roadwatch.sources import sinks
 from roadwatch.sources import topics as topic_io
 from roadwatch.sources.tables import table_path
@@ -87,54 +83,53 @@ def follow_landed(spark: SparkSession, landed: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(landed)
 
 
-def landed_detections(spark: SparkSession, detections: DataFrame) -> DataFrame:
-    """Detections de-duplicated once and stored, so micro-batches join a clean table.
+FLAGGED_SCHEMA = ("topic string, partition int, offset bigint, camera string, ts timestamp, is_valid boolean, "
+                  "gate boolean, violations array<int>, is_violation boolean")
 
-    Without this every micro-batch would re-aggregate the whole detection
-    table before its stream-static join.
+
+def flag_stream(messages: DataFrame, detections: DataFrame, rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
+    """Each scored frame once, flagged; invalid frames never flag.
+
+    Both inputs are streams.  A frame waits in the join's state, without its
+    payload, until its detections arrive, and the other way round; use the RocksDB
+    state store for long topics.
     """
-    out = sinks.job_output(spark, "landed_detections", detections)
-    # Clustered by position, so per-batch range filters skip row groups.
-    cols = (distinct_detections(detections).select("topic", "partition", "offset", "class_id")
-            .repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset"))
-    return sinks.write_and_read(cols, out)
+    frames = messages.select(*POSITION, wire.key_text(F.col("key")).alias("camera"), F.col("timestamp").alias("ts"),
+                             ppm.frame_decodes(F.col("value")).alias("decodes"))
+    scored = frames.join(detections.select(*POSITION, "class_id"), POSITION).dropDuplicates(POSITION)
+    valid = F.col("decodes") & F.col("class_id").isNotNull()
+    classes = F.when(valid, F.col("class_id"))
+    found = rules.violations(classes, rule)
+    return scored.select(*POSITION, "camera", "ts", valid.alias("is_valid"), rules.gate(classes, rule).alias("gate"),
+                         found.alias("violations"), (F.size(found) > 0).alias("is_violation"))
 
 
-def for_batch(detections: DataFrame, batch: DataFrame) -> DataFrame:
-    """The detection rows a micro-batch can match: its offset range in each topic partition.
+def flag_topic(spark: SparkSession, root: str, messages: DataFrame, out: str) -> str:
+    """Bring the flagged table under ``out`` up to date; returns its folder.
 
-    The ranges (one row per topic partition in the batch) become a pushed-down
-    filter, so a batch reads the row groups of its own offsets, not the table.
+    New detections arrive as new files of the table ``frame_detections``.
     """
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges:
-        return detections.limit(0)
-    cond = None
-    for r in ranges:
-        c = (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
-        cond = c if cond is None else cond | c
-    return detections.where(cond)
+    detections = topic_io.follow_files(spark, table_path(root, "frame_detections"), DETECTIONS_SCHEMA)
+    flagged = f"{out}/flagged"
+    run_to_end(flag_stream(messages, detections).writeStream.format("parquet").outputMode("append"),
+               f"{out}/checkpoint/flagged", flagged)
+    return flagged
 
 
-def flag_stream(frames: DataFrame, detections: DataFrame,
-                rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
-    """Frames joined to their detection row and flagged; invalid frames never flag.
+def in_offsets_of(batch: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages within the batch's offset range in each topic partition.
 
-    ``detections`` must hold one row per position (see ``landed_detections``).
+    The ranges (one row per topic partition in the batch) become a pushed-down
+    filter, so a batch reads the row groups of its own offsets, not the table.
     """
-    dets = detections.select("topic", "partition", "offset", "class_id")
-    j = frames.join(dets, POSITION, "inner")
-    valid = ppm.frame_decodes(F.col("value")) & F.col("class_id").isNotNull()
-    classes = F.when(valid, F.col("class_id"))
-    return j.select("topic", "partition", "offset", "key",
-                    wire.key_text(F.col("key")).alias("camera"), "timestamp", "value",
-                    valid.alias("is_valid"), rules.gate(classes, rule).alias("gate"),
-                    rules.violations(classes, rule).alias("violations"),
-                    (F.size(rules.violations(classes, rule)) > 0).alias("is_violation"))
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    cond = F.lit(False)
+    for r in ranges:
+        cond = cond | ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
+                       & F.col("offset").between(r.lo, r.hi))
+    return messages.where(cond)
 
 
-FLAGGED_SCHEMA = ("partition int, offset bigint, camera string, ts timestamp, is_valid boolean, gate boolean, "
-                  "violations array<int>, is_violation boolean")
 WINDOW_SCHEMA = "camera string, window_start timestamp, scored bigint, flagged bigint, batch_id int"
 MESSAGE_SCHEMA = "key binary, value binary"
 
@@ -148,12 +143,6 @@ def _batches(spark: SparkSession, root: str, schema: str, keep_batch: bool = Fal
     return out.select(*cols) if keep_batch else out.select(*[c for c in cols if c != "batch_id"])
 
 
-def _inputs(spark, root, *names):
-    from roadwatch.sources.tables import read_detections, read_topic_table
-    return [read_detections(spark, root, n) if n == "frame_detections" else read_topic_table(spark, root, n)
-            for n in names]
-
-
 def dedupe_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """The frame topic as a stream, each message position once (the landed topic)."""
@@ -170,32 +159,19 @@ def read_frame_stream(spark: SparkSession, root: str, source: Topic | None = Non
         F.col("offset").alias("seq"), F.col("timestamp").alias("ts"), F.col("value").alias("image"))
 
 
-def _write_flagged(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cols = ["partition", "offset", "camera", F.col("timestamp").alias("ts"), "is_valid",
-                "gate", "violations", "is_violation"]
-        sinks.write_once(batch.select(*cols), f"{out}/results/batch_id={batch_id}")
-        sinks.write_once(batch.where(~F.col("is_valid")).select(
-            "partition", "offset", "camera", "timestamp", "value"), f"{out}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
-    return write
-
-
 def flag_frame_stream(spark: SparkSession, root: str, out: str | None = None,
                       max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
-    """The detection job's outcome: every scored frame flagged under the literal rule."""
-    (fd,) = _inputs(spark, root, "frame_detections")
-    out = out or sinks.stream_output(spark, "flag_frame_stream", str(source or root))
-    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
-    dets = landed_detections(spark, fd)
-    write = _write_flagged(out)
+    """The detection job's outcome: every scored frame flagged under the literal rule.
 
-    def flag_batch(batch: DataFrame, batch_id: int) -> None:
-        write(flag_stream(batch, for_batch(dets, batch)), batch_id)
-
-    run_to_end(follow_landed(spark, landed).writeStream.foreachBatch(flag_batch), f"{out}/checkpoint/flag")
-    return _batches(spark, f"{out}/results", FLAGGED_SCHEMA)
+    Messages that do not decode are kept whole in ``quarantine``, scored or not.
+    """
+    out = out or sinks.stream_output(spark, "flag_frame_stream", str(source or root))
+    source = source or table_path(root, "frame_messages")
+    flagged = flag_topic(spark, root, _follow(spark, source, max_files_per_trigger), out)
+    bad = dedupe_messages(_follow(spark, source, max_files_per_trigger).where(~ppm.frame_decodes(F.col("value"))))
+    run_to_end(bad.writeStream.format("parquet").outputMode("append"),
+               f"{out}/checkpoint/quarantine", f"{out}/quarantine")
+    return spark.read.schema(FLAGGED_SCHEMA).parquet(flagged).drop("topic")
 
 
 def _write_updates(path: str):
@@ -207,12 +183,11 @@ def _write_updates(path: str):
 def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10, out: str | None = None,
                              max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """Tumbling event-time windows of scored and flagged frames per camera."""
-    (fd,) = _inputs(spark, root, "frame_detections")
     out = out or sinks.stream_output(spark, "violation_windows_stream", str(source or root))
-    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
-    flagged = flag_stream(follow_landed(spark, landed), landed_detections(spark, fd))
-    counts = (flagged.withWatermark("timestamp", ALLOWED_LATENESS)
-              .groupBy("camera", F.window("timestamp", f"{minutes} minutes"))
+    messages = _follow(spark, source or table_path(root, "frame_messages"), max_files_per_trigger)
+    flagged = spark.readStream.schema(FLAGGED_SCHEMA).parquet(flag_topic(spark, root, messages, out))
+    counts = (flagged.withWatermark("ts", ALLOWED_LATENESS)
+              .groupBy("camera", F.window("ts", f"{minutes} minutes"))
               .agg(F.count(F.lit(1)).alias("scored"),
                    F.count(F.when(F.col("is_violation"), F.lit(1))).alias("flagged"))
               .select("camera", F.col("window.start").alias("window_start"), "scored", "flagged"))
@@ -225,48 +200,48 @@ def violation_windows_stream(spark: SparkSession, root: str, minutes: int = 10,
     return latest.select("camera", "window_start", "c.scored", "c.flagged")
 
 
-SAMPLE_SCHEMA = T.StructType([
-    T.StructField("camera", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("ordinal", T.LongType())])
+SAMPLE_SCHEMA = "camera string, partition int, offset bigint, ordinal bigint"
 
 
-def every_nth(every: int = evidence.EVERY):
-    """State function: a running count per group, every n-th row kept.
+def count_on(rows: DataFrame, key: str, state: str, batch_id: int) -> DataFrame:
+    """``ordinal`` of each row in its group, counted on from the earlier micro-batches.
 
-    Rows of one micro-batch arrive unordered and in chunks, so they are
-    gathered and sorted by (partition, offset) before numbering.
+    Rows need ``partition`` and ``offset``, which order them.  The table ``state``
+    keeps one count per group and batch; a repeated batch finds the same counts.
     """
-    def fn(key, pdfs, state):
-        count = state.get[0] if state.exists else 0
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        if batch.empty:
-            return
-        batch = batch.sort_values(["partition", "offset"], kind="stable").reset_index(drop=True)
-        ordinals = count + np.arange(len(batch), dtype=np.int64)
-        state.update((int(count + len(batch)),))
-        keep = ordinals % every == 0
-        yield batch.loc[keep, ["camera", "partition", "offset"]].assign(ordinal=ordinals[keep])
-    return fn
+    spark = rows.sparkSession
+    if batch_id:
+        base = spark.read.parquet(sinks.committed_folder(spark, f"{state}/batch_id={batch_id - 1}"))
+    else:
+        base = spark.createDataFrame([], f"{key} string, count long")
+    numbered = sequence.number_in_order(rows, [key], name="_local").alias("n")
+    before = F.coalesce(F.col("b.count"), F.lit(0))
+    same = F.col(f"n.{key}").eqNullSafe(F.col(f"b.{key}"))
+    counts = (base.unionByName(rows.groupBy(key).agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(key).agg(F.sum("count").alias("count")))
+    sinks.write_once(counts, f"{state}/batch_id={batch_id}")
+    return numbered.join(base.alias("b"), same, "left").select("n.*", (before + F.col("_local")).alias("ordinal")).drop("_local")
 
 
 def sample_violations_stream(spark: SparkSession, root: str, every: int = evidence.EVERY, out: str | None = None,
                              max_files_per_trigger: int | None = None, source: Topic | None = None) -> DataFrame:
     """Every n-th flagged frame per camera, the count carried across micro-batches."""
-    (fd,) = _inputs(spark, root, "frame_detections")
     out = out or sinks.stream_output(spark, "sample_violations_stream", str(source or root))
-    landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
-    flagged = (flag_stream(follow_landed(spark, landed), landed_detections(spark, fd)).where("is_violation")
-               .select("camera", "partition", "offset"))
-    sampled = flagged.groupBy("camera").applyInPandasWithState(
-        every_nth(every), SAMPLE_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
-    run_to_end(sampled.writeStream.format("parquet").outputMode("append"),
-               f"{out}/checkpoint/sample", f"{out}/evidence")
-    return spark.read.parquet(f"{out}/evidence").select("camera", "partition", "offset", "ordinal")
-
-
-def write_results(flagged: DataFrame) -> DataFrame:
-    """Result messages of decodable frames: key unchanged, marker on flagged payloads."""
-    return (flagged.where(ppm.frame_decodes(F.col("value")))
+    messages = _follow(spark, source or table_path(root, "frame_messages"), max_files_per_trigger)
+    flagged = spark.readStream.schema(FLAGGED_SCHEMA).parquet(flag_topic(spark, root, messages, out))
+
+    def sample(batch: DataFrame, batch_id: int) -> None:
+        numbered = count_on(batch, "camera", f"{out}/counts", batch_id)
+        sinks.write_once(numbered.where(F.col("ordinal") % every == 0), f"{out}/evidence/batch_id={batch_id}")
+
+    run_to_end(flagged.where("is_violation").select("camera", "partition", "offset").writeStream.foreachBatch(sample),
+               f"{out}/checkpoint/sample")
+    return _batches(spark, f"{out}/evidence", SAMPLE_SCHEMA)
+
+
+def write_results(messages: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Result messages of scored frames that decode: key unchanged, marker on flagged payloads."""
+    return (messages.where(ppm.frame_decodes(F.col("value"))).join(flagged.select(*POSITION, "is_violation"), POSITION)
             .select("partition", "offset", "key",
                     wire.tag(F.col("value"), F.col("is_violation")).alias("value"), "is_violation"))
 
@@ -289,17 +264,18 @@ def write_result_topic(spark: SparkSession, root: str, out: str | None = None,
     Returns the messages written, with their source position, computed by
     the same transformation over a bounded replay of the input.
     """
-    (fd,) = _inputs(spark, root, "frame_detections")
     out = out or sinks.stream_output(spark, "write_result_topic", str(source or root))
     landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
-    dets = landed_detections(spark, fd)
+    flagged = flag_topic(spark, root, follow_landed(spark, landed), out)
+    messages = spark.read.parquet(landed)
     write = _write_topic(sink or Topic("parquet", {"path": f"{out}/topic"}))
 
     def result_batch(batch: DataFrame, batch_id: int) -> None:
-        write(write_results(flag_stream(batch, for_batch(dets, batch))), batch_id)
+        write(write_results(in_offsets_of(batch, messages), batch), batch_id)
 
-    run_to_end(follow_landed(spark, landed).writeStream.foreachBatch(result_batch), f"{out}/checkpoint/results")
-    return write_results(flag_stream(spark.read.parquet(landed), dets))
+    run_to_end(spark.readStream.schema(FLAGGED_SCHEMA).parquet(flagged).writeStream.foreachBatch(result_batch),
+               f"{out}/checkpoint/results")
+    return write_results(messages, spark.read.schema(FLAGGED_SCHEMA).parquet(flagged))
 
 
 def archive_frames(spark: SparkSession, root: str, out: str | None = None,
@@ -307,8 +283,8 @@ def archive_frames(spark: SparkSession, root: str, out: str | None = None,
     """Draft consumer: every decodable result frame stored by camera, exactly once."""
     out = out or sinks.stream_output(spark, "archive_frames", str(source or root))
     stream = _follow(spark, source or table_path(root, "result_messages"), max_files_per_trigger)
-    docs = evidence.archive_frames(stream)
-    run_to_end(docs.writeStream.format("parquet").partitionBy("camera"),
+    docs = evidence.archive_frames(stream).withColumn("camera_folder", sinks.camera_folder())
+    run_to_end(docs.writeStream.format("parquet").partitionBy("camera_folder"),
                f"{out}/checkpoint", f"{out}/documents")
     return spark.read.parquet(f"{out}/documents").select(
         "camera", "partition", "offset", "frame_id", "is_violation", "frame")
@@ -317,39 +293,9 @@ def archive_frames(spark: SparkSession, root: str, out: str | None = None,
 def _consume(out: str, every: int):
     """foreachBatch body of the evidence consumer; running counts live in a state table."""
     def consume(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state_path = f"{out}/state"
-        counts = None
-        previous = sinks.committed_folder(spark, f"{state_path}/batch_id={batch_id - 1}")
-        if previous:
-            counts = spark.read.parquet(previous).select("key", "count")
-        else:
-            # The previous batch left no state (or this is the first batch): use the latest earlier one.
-            states = sinks.read_batches(spark, state_path)
-            if states is not None:
-                prior = states.where(F.col("batch_id") < batch_id)
-                last = prior.agg(F.max("batch_id")).first()[0]
-                if last is not None:
-                    counts = prior.where(F.col("batch_id") == last).select("key", "count")
-        v = F.col("value")
-        flagged = (batch.where(wire.ends_with_marker(v))
-                   .select("topic", "partition", "offset", wire.key_text(F.col("key")).alias("key"),
-                           wire.strip_marker(v).alias("image"))).persist()
-        numbered = sequence.number_in_order(flagged, ["key"], name="local")
-        base = counts if counts is not None else spark.createDataFrame([], "key string, count long")
-        numbered = (numbered.alias("n").join(base.alias("b"), F.col("n.key").eqNullSafe(F.col("b.key")), "left")
-                    .select("n.*", F.coalesce(F.col("b.count"), F.lit(0)).alias("_base"))
-                    .withColumn("ordinal", F.col("_base") + F.col("local")))
-        kept = numbered.where((F.col("ordinal") % every == 0) & ppm.frame_decodes(F.col("image")))
-        docs = kept.select("key", "partition", "offset", "ordinal",
-                           wire.position_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("frame_id"),
-                           wire.base64_text(F.col("image")).alias("frame"))
-        store_documents(docs, f"{out}/documents", batch_id)
-        batch_counts = flagged.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-        new_counts = (base.alias("b").join(batch_counts.alias("c"), F.col("b.key").eqNullSafe(F.col("c.key")), "full")
-                      .select(F.coalesce(F.col("b.key"), F.col("c.key")).alias("key"),
-                              (F.coalesce(F.col("b.count"), F.lit(0)) + F.coalesce(F.col("c.n"), F.lit(0))).alias("count")))
-        sinks.write_once(new_counts, f"{state_path}/batch_id={batch_id}")
+        flagged = evidence.flagged_messages(batch).persist()
+        numbered = count_on(flagged, "key", f"{out}/counts", batch_id)
+        store_documents(evidence.documents(batch, numbered, every), f"{out}/documents", batch_id)
         flagged.unpersist()
     return consume
 

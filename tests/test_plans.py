@@ -49,9 +49,21 @@ def test_perfect_predictions_score_one(spark):
     assert (r.precision, r.recall, r.map50, r.map50_95) == pytest.approx((1.0, 1.0, 1.0, 1.0))
 
 
-def test_pixel_frames_shuffle_once(spark, data_dir):
+@pytest.mark.parametrize("job", [frames.publish_frames, frames.evidence_records, frames.duplicate_payloads])
+def test_payload_jobs_shuffle_no_payload(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    # What crosses an exchange is what the step below it returns.
+    for node in plan.split("Exchange hashpartitioning")[1:]:
+        below = node.split("\n")[1]
+        assert "value#" not in below and "image#" not in below, below
+
+
+def test_frames_with_images_come_once(spark, data_dir):
     from roadwatch.operators.messages import message_frames
-    fm = spark.read.parquet(f"{data_dir}/sf0.001/frame_messages.parquet")
-    plan = _plan(message_frames(fm, image=True, partitions=16))
-    exchanges = [line for line in plan.split("\n") if "Exchange" in line]
-    assert len(exchanges) == 1 and "hashpartitioning(topic" in exchanges[0] and ", 16)" in exchanges[0]
+    fm = spark.read.parquet(f"{data_dir}/sf0.01/frame_messages.parquet")
+    twice = message_frames(fm.unionByName(fm), image=True)  # no file scan: copies go by a shuffle
+    once = message_frames(fm, image=True)
+    position = ["topic", "partition", "offset"]
+    want = fm.select(*position).distinct().count()
+    assert once.count() == once.select(*position).distinct().count() == want < fm.count()
+    assert twice.count() == want

@@ -10,7 +10,9 @@ import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
 from collections import Counter
+from pyspark.sql import functions as F
 
+from roadwatch.functions import frames as ppm
 from roadwatch.functions import wire
 from roadwatch.operators import evidence
 from roadwatch.sources import sinks
@@ -94,16 +96,39 @@ def test_flag_stream_restart_adds_no_duplicate(spark, split_root, scratch):
     scored = fm.select("topic", "partition", "offset").distinct().join(
         fd.select("topic", "partition", "offset").distinct(), ["topic", "partition", "offset"])
     assert set(keys) == {(r.partition, r.offset) for r in scored.collect()}
-    bad = {(r.partition, r.offset) for r in got.where("NOT is_valid").collect()}
-    from roadwatch.sources import sinks
-    assert {(r.partition, r.offset) for r in sinks.read_batches(spark, f"{out}/quarantine").collect()} == bad
+    # Everything that does not decode is set aside once, scored or not.
+    bad = fm.where(~ppm.frame_decodes(fm["value"])).select("partition", "offset").distinct()
+    assert Counter(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").select("partition", "offset").collect()
+                   ) == Counter(tuple(r) for r in bad.collect())
+
+
+def test_frames_scored_late_are_flagged_and_written(spark, split_root, scratch):
+    src, root = split_root
+    shutil.copy(f"{src}/frame_messages.parquet", f"{root}/frame_messages.parquet")
+    whole = pq.read_table(f"{src}/frame_detections.parquet")
+    folder = f"{scratch}/late"
+    os.makedirs(f"{folder}/frame_detections.parquet")
+    os.symlink(f"{root}/frame_messages.parquet", f"{folder}/frame_messages.parquet")
+    half = whole.num_rows // 2
+    pq.write_table(whole.slice(0, half), f"{folder}/frame_detections.parquet/part-0.parquet")
+    early = jobs.flag_frame_stream(spark, folder, out=f"{scratch}/flags").count()
+    jobs.write_result_topic(spark, folder, out=f"{scratch}/results").count()
+    pq.write_table(whole.slice(half), f"{folder}/frame_detections.parquet/part-1.parquet")
+    late = jobs.flag_frame_stream(spark, folder, out=f"{scratch}/flags")
+    at_once = jobs.flag_frame_stream(spark, root, out=f"{scratch}/at_once")
+    assert 0 < early < late.count()
+    assert Counter(map(str, late.collect())) == Counter(map(str, at_once.collect()))
+    results = jobs.write_result_topic(spark, folder, out=f"{scratch}/results")
+    written = sinks.read_batches(spark, f"{scratch}/results/topic")
+    assert written.count() == results.count() == late.join(
+        spark.read.parquet(f"{root}/frame_messages.parquet").where(ppm.frame_decodes(F.col("value"))).select(
+            "partition", "offset").distinct(), ["partition", "offset"]).count()
 
 
 def test_windows_stream_equals_batch_counts(spark, split_root, scratch):
     src, root = split_root
     split_table(f"{src}/frame_messages.parquet", f"{root}/frame_messages.parquet", 3, extra_rows=_copies(src))
     got = jobs.violation_windows_stream(spark, root, out=f"{scratch}/job", max_files_per_trigger=1)
-    from pyspark.sql import functions as F
     from roadwatch.operators.scored import scored_frames, with_stream_flags
     s = with_stream_flags(scored_frames(spark.read.parquet(f"{src}/frame_messages.parquet"),
                                         spark.read.parquet(f"{src}/frame_detections.parquet")))
