@@ -49,18 +49,17 @@ def evidence_consumer(result_messages: DataFrame, every: int = EVERY) -> DataFra
 
 
 def flagged_messages(result_messages: DataFrame) -> DataFrame:
-    """Position and key of the flagged messages, and whether their frame decodes; no payloads."""
-    v = F.col("value")
-    return (result_messages.where(wire.ends_with_marker(v))
-            .select(*POSITION, wire.key_text(F.col("key")).alias("key"),
-                    ppm.frame_decodes(wire.strip_marker(v)).alias("decodes")))
+    """Position and key of the flagged messages, without their payloads."""
+    return (result_messages.where(wire.ends_with_marker(F.col("value")))
+            .select(*POSITION, wire.key_text(F.col("key")).alias("key")))
 
 
 def documents(result_messages: DataFrame, numbered: DataFrame, every: int = EVERY) -> DataFrame:
-    """Evidence documents of every n-th numbered message; only their payloads are fetched."""
-    kept = numbered.where("decodes").where(F.col("ordinal") % every == 0).select(*POSITION, "key", "ordinal")
+    """Evidence documents of every n-th numbered message that decodes; only their payloads are fetched."""
+    kept = numbered.where(F.col("ordinal") % every == 0).select(*POSITION, "key", "ordinal")
     image = wire.strip_marker(F.col("value"))
     return (result_messages.select(*POSITION, "value").join(sinks.measured(kept, "kept_evidence"), POSITION)
+            .where(ppm.frame_decodes(image))
             .select("key", "partition", "offset", "ordinal",
                     wire.position_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("frame_id"),
                     wire.base64_text(image).alias("frame")))

@@ -35,7 +35,8 @@ def detect_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def annotate_frames(spark: SparkSession, root: str) -> DataFrame:
     """Scored frames with every detection drawn on, flag from the literal rule."""
-    frames = _valid_frames(spark, root)
+    # The join's own shuffle, with its width kept: drawing is bound by cores, not by bytes.
+    frames = _valid_frames(spark, root).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *POSITION)
     dets = distinct_detections(read_detections(spark, root))
     scored = frames.join(dets, POSITION).where(F.col("class_id").isNotNull())
     out = pixels.annotate_frames(scored)

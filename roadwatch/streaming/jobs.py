@@ -213,7 +213,7 @@ def count_on(rows: DataFrame, key: str, state: str, batch_id: int) -> DataFrame:
     if batch_id:
         base = spark.read.parquet(sinks.committed_folder(spark, f"{state}/batch_id={batch_id - 1}"))
     else:
-        base = spark.createDataFrame([], f"{key} string, count long")
+        base = rows.select(key, F.lit(0).cast("bigint").alias("count")).where(F.lit(False))
     numbered = sequence.number_in_order(rows, [key], name="_local").alias("n")
     before = F.coalesce(F.col("b.count"), F.lit(0))
     same = F.col(f"n.{key}").eqNullSafe(F.col(f"b.{key}"))
