@@ -6,13 +6,16 @@ on the step and the character.  After an insertion or deletion two walks soon
 fall into step again, so edit distance becomes Hamming distance between the
 notes.  A fingerprint samples the notes at shared random steps, one hex digit
 each, and the share of equal digits tells how alike two texts are.
+
+Near copies are found among all texts: fingerprints that agree in a whole band of
+digits are compared in full, and those alike enough are joined to classes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from operator import getitem, itemgetter
 
@@ -21,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.llm.components import components
 from roadwatch.llm.hashing import mix
+from roadwatch.llm.similarity_join import BLOCK_TEXTS, candidate_links, in_blocks, tasks
 from roadwatch.llm.tables import table, written
 
 SAMPLES = 256
@@ -29,6 +34,9 @@ BAND = 8
 CLASSES = 32          # characters are told apart by 32 hash classes in the coins
 PERIOD = 1 << 15      # after so many steps the coins repeat
 HORIZON = 1 << 40     # longest walk in steps
+NEAR = 0.8            # likeness of near copies
+# Number of equal hex digits in two bytes, by their exclusive or.
+EQUAL_DIGITS = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], dtype=np.uint8)
 
 
 class Walker:
@@ -92,11 +100,11 @@ def likeness(a: str, b: str) -> float:
 
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()),
-                    ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-                    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()),
+                    ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+                    ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()),
                     ("near_next", pa.float64()), ("edge", pa.int32()), ("text", pa.string())])
-RESULT_COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                  "edited_fingerprint string, near_edited double, near_next double, "
+RESULT_COLUMNS = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, "
+                  "edited_fingerprint binary, near_edited double, near_next double, "
                   "edge int, text string")
 
 
@@ -114,11 +122,21 @@ def compare(doc_id: int | None, text: str, following: str, known: tuple | None =
     steps = np.concatenate([leaves[:kept], w.walk(after[0][:taken], start)])
     edited_print = w.sample(edited, steps)
     digest = hashlib.sha256((text[:kept] + following[:taken]).encode("utf-8", "replace"))
-    return (doc_id, len(chars), digest.hexdigest(), print_, edited_print,
+    return (doc_id, len(chars), digest.digest(), bytes.fromhex(print_), bytes.fromhex(edited_print),
             likeness(print_, edited_print), likeness(print_, after[2]), 0, None), after
 
 
 def compare_with_next(documents: DataFrame) -> DataFrame:
+    """``compared`` with digests and fingerprints in hex digits."""
+    return in_hex(compared(documents))
+
+
+def in_hex(found: DataFrame) -> DataFrame:
+    return found.withColumns({c: F.lower(F.hex(c)) for c in (
+        "edited_sha256", "fingerprint", "edited_fingerprint")})
+
+
+def compared(documents: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited copy, for rows (doc_id, text).
 
     In the edited copy, the second half gives way to the beginning of the next
@@ -162,8 +180,8 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     pairs = (edges.withColumn("following", F.coalesce(F.lead("text").over(order),
                                                       F.first("text").over(whole)))
              .where("edge = 2").select("doc_id", "text", "following"))
-    return (done.where("edge = 0").unionByName(pairs.mapInArrow(meet, RESULT_COLUMNS))
-            .drop("edge", "text"))
+    met = written(pairs.mapInArrow(meet, RESULT_COLUMNS), "edit-fingerprints")
+    return done.where("edge = 0").unionByName(met).drop("edge", "text")
 
 
 def rows(values: list[tuple]) -> pa.RecordBatch:
@@ -196,6 +214,40 @@ def earlier_likes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
                                    F.min_by("likeness", "like_id").alias("likeness")))
 
 
+def near_classes(prints: DataFrame, threshold: float = NEAR) -> DataFrame:
+    """Adds ``class_id`` to rows with doc_id and a binary fingerprint.
+
+    Texts that share a band of digits are candidates, and every two of them are
+    compared over all samples, in blocks of bounded size.  Texts connected by a
+    likeness of at least ``threshold`` share the class_id, the smallest doc_id
+    among them.  Two texts at 0.8 share no band once in 800 times.
+    """
+
+    def alike(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        equal = EQUAL_DIGITS[values[a] ^ values[b]].sum(axis=1)
+        return np.flatnonzero((16 * equal / SAMPLES - 1) / 15 >= threshold)
+
+    texts = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+                    .select(F.xxhash64("fingerprint").alias("id"), "first",
+                            F.col("fingerprint").alias("signature")), "distinct-fingerprints")
+    # Dealt once, for counting and for joining; two digits are a byte.
+    bands = texts.select("id", F.explode(F.array(*[
+        F.xxhash64(F.lit(k), F.substring("signature", k + 1, BAND // 2))
+        for k in range(0, SAMPLES // 2, BAND // 2)])).alias("bucket")).repartition("bucket")
+    buckets = (bands.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1")
+               .select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
+    candidates = in_blocks(bands, "bucket", buckets).join(texts.select("id", "signature"), "id")
+    linked = components(tasks(candidates, "bucket", ["signature"],
+                              partial(candidate_links, kind="u1", alike=alike), "a long, b long"))
+    members = (texts.select("id", "first").join(linked, "id", "left")
+               .select("id", "first", F.coalesce("component", "id").alias("component")))
+    classes = (members.join(members.groupBy("component").agg(F.min("first").alias("class_id")),
+                            "component").select("id", "class_id"))
+    return (prints.withColumn("id", F.xxhash64("fingerprint")).join(classes, "id", "left")
+            .select(*prints.columns, "class_id"))
+
+
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents, and how they react to a change of half the text."""
-    return compare_with_next(table(spark, root, "documents"))
+    """Fingerprints of all documents, how they react to a change of half the text,
+    and the class of near copies that each document belongs to."""
+    return in_hex(near_classes(compared(table(spark, root, "documents"))))

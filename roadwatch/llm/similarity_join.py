@@ -157,13 +157,17 @@ def group_numbers(rows: pa.Table) -> np.ndarray:
     return np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
 
 
-def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each text of a bucket to the smallest text it is joined with there."""
+def candidate_links(batches: Iterator[pa.RecordBatch], kind: str = "<u2",
+                    alike: Callable = likely_pairs) -> Iterator[pa.RecordBatch]:
+    """Links each text of a bucket to the smallest text it is joined with there.
+
+    ``alike`` picks the pairs to link by their signatures, arrays of type ``kind``.
+    """
     for rows in by_group(batches, 4096):
         group = group_numbers(rows)
         ids, block = rows.column("id").to_numpy(), rows.column("block").to_numpy()
         values = np.frombuffer(b"".join(rows.column("signature").to_pylist()),
-                               dtype="<u2").reshape(len(ids), -1)
+                               dtype=kind).reshape(len(ids), -1)
         split = rows.column("split").to_numpy(zero_copy_only=False)
         found, at, distance = [], np.arange(len(ids)), 0
         while len(at):
@@ -172,7 +176,7 @@ def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             at = at[group[at + distance] == group[at]]
             # In a task of two blocks, pairs inside one of them are left to its own task.
             crossing = at[~split[at] | (block[at] != block[at + distance])]
-            kept = crossing[likely_pairs(values, crossing, crossing + distance)]
+            kept = crossing[alike(values, crossing, crossing + distance)]
             found.append((kept, kept + distance))
         a, b = (np.concatenate(side) for side in zip(*found))
         root = roots(len(ids), a, b)
@@ -245,7 +249,7 @@ def join_similar(documents: DataFrame) -> DataFrame:
     buckets = (bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                .select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
     candidates = (in_blocks(bands, "bucket", buckets).join(texts.select("id", "signature"), "id"))
-    linked = components(_tasks(candidates, "bucket", ["signature"], candidate_links,
+    linked = components(tasks(candidates, "bucket", ["signature"], candidate_links,
                                "a long, b long"))
 
     whole = linked.unionByName(linked.select(F.col("component").alias("id"), "component").distinct())
@@ -256,7 +260,7 @@ def join_similar(documents: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS),
         F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("blocks"))
-    exact = written(_tasks(in_blocks(members, "component", groups), "component",
+    exact = written(tasks(in_blocks(members, "component", groups), "component",
                            ["copies", "text"], exact_links,
                            "a long, b long, texts long, documents long"), "exact-links")
     counts = exact.groupBy(F.col("a").alias("id")).agg(F.sum("documents").alias("documents"))
@@ -271,7 +275,7 @@ def join_similar(documents: DataFrame) -> DataFrame:
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
-def _tasks(members: DataFrame, key: str, columns: list[str], run: Callable,
+def tasks(members: DataFrame, key: str, columns: list[str], run: Callable,
            schema: str) -> DataFrame:
     return (members.select(key, "pair", "id", "block", "split", *columns)
             .repartition(key, "pair").sortWithinPartitions(key, "pair").mapInArrow(run, schema))

@@ -26,6 +26,7 @@ from roadwatch.llm import (
     warc,
 )
 from roadwatch.llm.tables import new_folder
+from tests.llm.conftest import words
 
 
 def test_bpe_equals_tiktoken_and_decodes(documents, rows, empty):
@@ -204,6 +205,18 @@ def test_edit_fingerprints(documents, rows, empty):
     assert edit_fingerprints.compare_with_next(empty).count() == 0
 
 
+def test_near_copies_share_a_class_wherever_they_are(spark, scratch):
+    texts = {k: words(300 + k, 150) for k in range(12)}
+    texts[20] = texts[2] + " more"
+    texts[21] = texts[7]
+    spark.createDataFrame([*texts.items(), (None, texts[5])], "doc_id long, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    found = edit_fingerprints.fingerprint_documents(spark, scratch).collect()
+    assert len(found) == 15
+    assert {r.doc_id: r.class_id for r in found} == {
+        **{k: k for k in range(12)}, 20: 2, 21: 7, None: 5}
+
+
 def test_span_hashes_do_not_depend_on_place():
     data = np.frombuffer(b"abcabcXabc", dtype=np.uint8)
     found = hashing.span_hashes(hashing.byte_sums(data), np.array([0, 3, 7, 1]), np.array([3, 6, 10, 4]))
