@@ -27,10 +27,18 @@ def normalize_frames(spark: SparkSession, root: str) -> DataFrame:
                       F.col("normalized").alias("image"))
 
 
-def detect_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Detector output for every decodable frame, in the detection table's layout."""
-    out = pixels.detect_objects(_valid_frames(spark, root))
-    return out.select("topic", "partition", "offset", "det.class_id", "det.confidence", "det.xyxy")
+def detect_objects(spark: SparkSession, root: str, model_factory=None) -> DataFrame:
+    """Detections of every decodable frame, in the detection table's layout.
+
+    ``model_factory`` makes the detector on each worker.  Without it they are those
+    of the table ``frame_detections``, null for frames that are not scored yet.
+    """
+    if model_factory:
+        out = pixels.detect_objects(_valid_frames(spark, root), model_factory=model_factory)
+        return out.select("topic", "partition", "offset", "det.class_id", "det.confidence", "det.xyxy")
+    frames = message_frames(read_topic_table(spark, root, "frame_messages")).where("is_valid").select(*POSITION)
+    scored = distinct_detections(read_detections(spark, root))
+    return frames.join(scored, POSITION, "left").select(*POSITION, "class_id", "confidence", "xyxy")
 
 
 def annotate_frames(spark: SparkSession, root: str) -> DataFrame:

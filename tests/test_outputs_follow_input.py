@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import wire
 from roadwatch.operators import annotations
-from roadwatch.plans import frames
+from roadwatch.plans import frames, pixels
 from roadwatch.streaming import jobs
 
 
@@ -69,3 +69,13 @@ def test_detection_job_runs_with_the_callers_detector(spark, data_dir, scratch):
     flags = [r.flagged for r in found.select(
         wire.ends_with_marker(F.col("value")).alias("flagged")).collect()]
     assert len(flags) == decodable > 0 and all(flags)
+
+
+def test_detections_of_the_table_are_used_without_a_detector(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    flagged = frames.flag_frames(spark, root).where("is_violation").count()
+    drawn = jobs.detect_flag_annotate_stream(spark, root, out=scratch)
+    assert drawn.where(wire.ends_with_marker(F.col("value"))).count() == flagged > 0
+    found = pixels.detect_objects(spark, root)
+    assert found.count() == frames.validate_frames(spark, root).where("is_valid").count()
+    assert found.where(F.size("class_id") > 0).count() > 0
