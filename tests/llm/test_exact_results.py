@@ -180,12 +180,23 @@ def test_bigram_model_follows_the_formulas(spark):
     texts = [[f"w{int(k)}" for k in rng.zipf(1.6, 12) % 40] for _ in range(60)]
     chance, vocabulary = kneser_ney(texts)
     assert math.isclose(sum(chance(w, "w1") for w in vocabulary), 1, rel_tol=1e-9)
-    model = language_model.train(spark.createDataFrame([(" ".join(t),) for t in texts], "text string"))
+    model = language_model.train(spark.createDataFrame([(" ".join(t),) for t in texts], "text string"),
+                                 order=2)
     for text in [*texts[:5], ["w1", "unseen", "w2"], []]:
         wanted = sum(math.log10(chance(w, p)) for p, w in zip(["<s>", *text], [*text, "</s>"]))
         assert math.isclose(model.score([" ".join(text)])["score"][0], wanted, rel_tol=1e-5)
 
 
+def test_documents_are_scored_by_two_words_of_context(spark, scratch):
+    # The last word follows from the first one; after "then" alone both are equally likely.
+    texts = [f"{a} then {b}" for a, b in (("sun", "day"), ("moon", "night")) for _ in range(40)]
+    texts += ["sun then night", "moon then day"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    scores = {r.doc_id: r.score for r in language_model.score_documents(spark, scratch).collect()}
+    assert scores[0] > scores[80] + 0.5 and scores[40] > scores[81] + 0.5
+
+
 def test_edit_fingerprints(documents, rows, empty):
     found = edit_fingerprints.compare_with_next(documents).collect()
     assert len(found) == len(rows)
