@@ -190,30 +190,6 @@ def rows(values: list[tuple]) -> pa.RecordBatch:
         schema=RESULT)
 
 
-def earlier_likes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """For rows (doc_id, fingerprint): each text's likeness to an earlier one.
-
-    Fingerprints are cut into bands of sampled digits.  Texts that share a band
-    are candidates; each is verified against the first text of that band over
-    all samples, so a band shared by many texts costs one comparison a text.
-    Returns doc_id, like_id (the smallest id that passed) and likeness.
-    """
-    digits = F.col("fingerprint")
-    bands = prints.select("doc_id", "fingerprint", F.posexplode(F.array(
-        *[digits.substr(k + 1, BAND) for k in range(0, SAMPLES, BAND)])).alias("band", "digits"))
-    firsts = (bands.groupBy("band", "digits")
-              .agg(F.min_by("fingerprint", "doc_id").alias("other"),
-                   F.min("doc_id").alias("like_id"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    same = F.aggregate(F.sequence(F.lit(1), F.lit(SAMPLES)), F.lit(0), lambda n, k: n + F.when(
-        F.substr("fingerprint", k, F.lit(1)) == F.substr("other", k, F.lit(1)), 1).otherwise(0))
-    return (bands.join(firsts, ["band", "digits"]).where("like_id < doc_id")
-            .select("doc_id", "like_id", "fingerprint", "other").distinct()
-            .withColumn("likeness", F.greatest(F.lit(0.0), (16 * same / SAMPLES - 1) / 15))
-            .where(F.col("likeness") >= threshold)
-            .groupBy("doc_id").agg(F.min("like_id").alias("like_id"),
-                                   F.min_by("likeness", "like_id").alias("likeness")))
-
-
 def near_classes(prints: DataFrame, threshold: float = NEAR) -> DataFrame:
     """Adds ``class_id`` to rows with doc_id and a binary fingerprint.
 

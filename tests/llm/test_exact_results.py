@@ -210,9 +210,10 @@ def test_edit_fingerprints(documents, rows, empty):
     prints = {r.doc_id: r.fingerprint for r in found}
     assert prints[1] == prints[21] and edit_fingerprints.likeness(prints[0], prints[20]) > 0.6
     assert edit_fingerprints.likeness(prints[2], prints[3]) < 0.3
-    likes = edit_fingerprints.earlier_likes(documents.sparkSession.createDataFrame(
-        [(k, v) for k, v in prints.items() if k is not None], "doc_id long, fingerprint string"), 0.5)
-    assert {(21, 1), (20, 0)} <= {(r.doc_id, r.like_id) for r in likes.collect()}
+    classes = edit_fingerprints.near_classes(documents.sparkSession.createDataFrame(
+        [(k, bytes.fromhex(v)) for k, v in prints.items() if k is not None],
+        "doc_id long, fingerprint binary"), 0.5)
+    assert {(21, 1), (20, 0)} <= {(r.doc_id, r.class_id) for r in classes.collect()}
     assert edit_fingerprints.compare_with_next(empty).count() == 0
 
 
@@ -228,6 +229,18 @@ def test_near_copies_share_a_class_wherever_they_are(spark, scratch):
         **{k: k for k in range(12)}, 20: 2, 21: 7, None: 5}
 
 
+def test_unlike_texts_do_not_hide_near_copies(spark):
+    # Each band that the last two share is first held by a text unlike both.
+    rng = np.random.default_rng(5)
+    near = rng.bytes(128)
+    rows = [(k, (other := rng.bytes(128))[:4 * k] + near[4 * k:4 * k + 4] + other[4 * k + 4:])
+            for k in range(32)]
+    rows += [(100, near), (101, bytes([near[0] ^ 255]) + near[1:])]
+    found = edit_fingerprints.near_classes(
+        spark.createDataFrame(rows, "doc_id long, fingerprint binary")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {**{k: k for k in range(32)}, 100: 100, 101: 100}
+
+
 def test_span_hashes_do_not_depend_on_place():
     data = np.frombuffer(b"abcabcXabc", dtype=np.uint8)
     found = hashing.span_hashes(hashing.byte_sums(data), np.array([0, 3, 7, 1]), np.array([3, 6, 10, 4]))
