@@ -25,7 +25,6 @@ UNKNOWN = "und"
 CELLS = 1 << 16            # hashed trigrams
 FIT_TEXTS = 400            # labelled texts per language that the trigram model learns from
 FIT_CHARS = 20_000         # characters of each
-FIT_LANGUAGES = 100        # the most frequent labels
 TEXT_WEIGHT = 60           # a text counts as so many independent trigrams at most
 SMOOTHING = 20.0           # texts' worth of the wider group's frequencies
 WORDLESS = 100.0           # evidence for ``und`` when a text has no letters at all
@@ -55,20 +54,22 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     resemble none of the others.
     """
     rows = labelled.where("label is not null and label <> ''")
-    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-             .orderBy(F.desc("n"), "label").limit(FIT_LANGUAGES).collect()}
-    languages, likelihood = sorted(sizes), []
-    share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (
-        k, min(1.0, FIT_TEXTS / sizes[k]))]), F.col("label")) if sizes else F.lit(0.0)
-    sample = (rows.where(F.col("label").isin(languages))
-              .where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < share * (1 << 20))
-              .select("label", F.left("text", F.lit(FIT_CHARS)).alias("text")).collect())
-    for language in languages:
-        cells, *_ = trigrams([r.text for r in sample if r.label == language])
+    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    sample = (rows.join(F.broadcast(sizes), "label")
+              .where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < FIT_TEXTS / F.col("n") * (1 << 20))
+              .select("label", F.left("text", F.lit(FIT_CHARS)).alias("text")))
+
+    def learn(texts: pa.Table) -> pa.Table:
+        cells, *_ = trigrams(texts.column("text").to_pylist())
         counts = np.bincount(cells, minlength=CELLS) + 0.02
-        likelihood.append(np.log(counts / counts.sum()))
+        likely = np.log(counts / counts.sum()).astype(np.float32)
+        return pa.table({"label": [texts.column("label")[0].as_py()], "likely": [likely.tobytes()]})
+
+    # One row a language.
+    learned = sorted(sample.groupBy("label").applyInArrow(learn, "label string, likely binary").collect())
+    likelihood = [np.frombuffer(r.likely, dtype=np.float32) for r in learned]
     likelihood.append(np.full(CELLS, -np.log(CELLS)))
-    return [*languages, UNKNOWN], np.array(likelihood, dtype=np.float32)
+    return [*(r.label for r in learned), UNKNOWN], np.array(likelihood, dtype=np.float32)
 
 
 def text_evidence(texts: DataFrame, likelihood: np.ndarray) -> DataFrame:

@@ -73,6 +73,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(r.language == ("xa" if r.id < 50 else "xb") for r in judged)
 
 
+def test_every_label_is_learned(spark):
+    rows = [(k, words(k, 5), f"x{k:03}") for k in range(130)]
+    languages, likelihood = language.fit(spark.createDataFrame(rows, "id long, text string, label string"))
+    assert languages == [*(f"x{k:03}" for k in range(130)), language.UNKNOWN]
+    assert len(likelihood) == 131
+
+
 def test_page_evidence(spark):
     pages = spark.createDataFrame(
         [(1, "https://u@www.a.example.fr:80/x?y", '<HTML dir=ltr LANG="fr-FR"><script>no</script><p>oui</p>'),
