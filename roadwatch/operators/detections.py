@@ -17,6 +17,7 @@ from roadwatch.operators.messages import distinct_positions
 # Detector settings of the shipped training runs: no score floor, no class
 # filter, at most 300 boxes per image.
 MAX_DET = 300
+SUPPRESSION_IOU = 0.7
 
 
 def distinct_detections(detections: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def class_cooccurrence(detections: DataFrame) -> DataFrame:
             .groupBy("p.class_a", "p.class_b").agg(F.count(F.lit(1)).alias("frames")))
 
 
-def overlapping_same_class_boxes(detections: DataFrame, min_iou: float = 0.7) -> DataFrame:
+def overlapping_same_class_boxes(detections: DataFrame, min_iou: float = SUPPRESSION_IOU) -> DataFrame:
     """Pairs of same-class boxes in one frame with IoU at or above ``min_iou``."""
     dets = dets_column()
 
@@ -145,6 +146,33 @@ def overlapping_same_class_boxes(detections: DataFrame, min_iou: float = 0.7) ->
             .select("partition", "offset", "p.idx_a", "p.idx_b", "p.class_id", "p.iou"))
 
 
+def non_max_suppression(detections: DataFrame, max_iou: float = SUPPRESSION_IOU) -> DataFrame:
+    """Of same-class boxes in a frame that overlap at ``max_iou`` or more, the best-scored one.
+
+    Boxes are taken by falling score, ties by array position, and kept unless one
+    kept before covers them.  Null arrays stay null; a null score ranks last.
+    """
+    def box(d):
+        return (d["x1"], d["y1"], d["x2"], d["y2"])
+
+    best_first = F.array_sort(F.transform(dets_column(), lambda d: F.struct(
+        (-F.coalesce(d["confidence"], F.lit(float("-inf")))).alias("rank"), *[d[c].alias(c) for c in (
+            "det_idx", "class_id", "x1", "y1", "x2", "y2")])))
+    kept = F.aggregate(best_first, F.filter(best_first, lambda d: F.lit(False)), lambda taken, d: F.when(
+        F.exists(taken, lambda t: (t["class_id"] == d["class_id"]) & (geometry.iou(box(t), box(d)) >= max_iou)),
+        taken).otherwise(F.array_append(taken, d)))
+    whole = F.col("class_id").isNotNull() & F.col("confidence").isNotNull() & F.col("xyxy").isNotNull()
+    rows = distinct_detections(detections).withColumn(
+        "_kept", F.when(whole, F.sort_array(F.transform(kept, lambda d: d["det_idx"]))))
+
+    def left(array: str) -> Column:
+        return F.when(F.col("_kept").isNull(), F.col(array)).otherwise(
+            F.transform("_kept", lambda i: F.get(array, i - 1))).alias(array)
+
+    return rows.select("partition", "offset", left("class_id"), left("confidence"), left("xyxy"),
+                       (F.size("class_id") - F.when(whole, F.size("_kept"))).alias("removed"))
+
+
 def class_counts_in_frame(classes: str = "class_id") -> Column:
     """``array<struct<class_id, n>>``: each distinct class of the frame and its count."""
     arr = F.col(classes)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import frames as ppm
 from roadwatch.functions import wire
 from roadwatch.operators import rules, sequence
 from roadwatch.operators.detections import distinct_detections
+from roadwatch.operators.messages import without_copies
 from roadwatch.operators.scored import scored_frames, with_stream_flags
 from roadwatch.schemas import POSITION
 from roadwatch.sources import sinks
@@ -65,6 +66,49 @@ def documents(result_messages: DataFrame, numbered: DataFrame, every: int = EVER
                     wire.base64_text(image).alias("frame")))
 
 
+def with_pictures(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rows that name a frame, with its payload as base64 text in ``frame``.
+
+    The rows are written first, so that Spark knows their size; while they are
+    few, no payload but theirs leaves its task.
+    """
+    rows = sinks.measured(rows, "wanted_pictures")
+    return (without_copies(messages).select(*POSITION, "value").join(rows, POSITION)
+            .withColumn("frame", wire.base64_text(F.col("value"))).drop("value"))
+
+
+BUDGET = 10
+
+
+def sample_within_budget(flagged: DataFrame, budget: int = BUDGET) -> DataFrame:
+    """Up to ``budget`` flagged frames per camera and UTC day, and how many there were.
+
+    Those with the smallest digest of their position stay: a fair sample that
+    does not depend on the order of arrival.  A null camera is a group of its own.
+    """
+    frames = flagged.select(*POSITION, "camera", "day")
+    return _smallest(frames, frames.groupBy("camera", "day").agg(F.count(F.lit(1)).alias("flagged")), budget)
+
+
+def merge_samples(first: DataFrame, second: DataFrame, budget: int = BUDGET) -> DataFrame:
+    """The sample of two disjoint parts of the flagged frames, from the samples of both.
+
+    A late frame with a smaller digest takes the place of the largest one.
+    """
+    counts = [s.select("camera", "day", "flagged").distinct() for s in (first, second)]
+    totals = counts[0].unionByName(counts[1]).groupBy("camera", "day").agg(F.sum("flagged").alias("flagged"))
+    return _smallest(first.unionByName(second).drop("flagged"), totals, budget)
+
+
+def _smallest(frames: DataFrame, counts: DataFrame, budget: int) -> DataFrame:
+    # Spark cuts such a ranking to the budget before the shuffle, so a busy camera is no hot key.
+    order = Window.partitionBy("camera", "day").orderBy(F.sha2(wire.position_id(*map(F.col, POSITION)), 256))
+    kept = frames.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= budget)
+    same = F.col("k.camera").eqNullSafe(F.col("c.camera")) & (F.col("k.day") == F.col("c.day"))
+    return kept.alias("k").join(counts.alias("c"), same).select(
+        *[f"k.{c}" for c in POSITION], "k.camera", "k.day", "c.flagged")
+
+
 def archive_frames(result_messages: DataFrame) -> DataFrame:
     """Every decodable result frame as a base64 document, flag from the trailing marker."""
     v = F.col("value")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import wire
-from roadwatch.operators import rules, sequence
+from roadwatch.operators import evidence, rules, sequence, tracking
 from roadwatch.operators.scored import scored_frames, with_stream_flags
 from roadwatch.schemas import POSITION
 
@@ -37,7 +37,36 @@ def violation_incidents(messages: DataFrame, detections: DataFrame,
         F.min(F.struct(rank.alias("rank"), "ts", "partition", "offset", "topic", "confidence")).alias("best"))
         .select("camera", "start_ts", "end_ts", "frames", "classes", "best.confidence",
                 *[f"best.{c}" for c in POSITION]))
-    pictures = messages.select(*POSITION, "value")
-    return (incidents.join(pictures, POSITION).dropDuplicates(POSITION)
-            .select("camera", "start_ts", "end_ts", "frames", "classes", "confidence", "partition", "offset",
-                    wire.base64_text(F.col("value")).alias("frame")))
+    return evidence.with_pictures(incidents, messages).select(
+        "camera", "start_ts", "end_ts", "frames", "classes", "confidence", "partition", "offset", "frame")
+
+
+# Class ids of the violation rule.
+GREEN, CROSSING, RED_SCENE = 3, 0, (7, 8)
+
+
+def red_light_runs(messages: DataFrame, detections: DataFrame) -> DataFrame:
+    """One row per series of frames that show a vehicle crossing while the light is red.
+
+    A camera's light is green at first and stays as last seen: class 3 turns it
+    green, classes 7 and 8 without it turn it red.  So a light hidden in one
+    frame changes nothing.  ``confidence`` is the highest of the crossing
+    vehicles, with the frame that holds it.  Frames that name no camera are left out.
+    """
+    has = lambda k: F.coalesce(F.exists("dets", lambda d: d["class_id"] == k), F.lit(False))
+    light = F.when(has(GREEN), "green").when(has(RED_SCENE[0]) & has(RED_SCENE[1]), "red")
+    crossing = F.filter("dets", lambda d: d["class_id"] == CROSSING)
+    frames = (tracking.detected_frames(messages, detections).where(tracking.names_camera(F.col("camera")))
+              .select(*POSITION, "camera", "ts", light.alias("signal"), has(CROSSING).alias("crosses"),
+                      F.array_max(F.transform(crossing, lambda d: d["confidence"])).alias("confidence")))
+    order = ["partition", "offset"]
+    seen = sequence.running_last(frames, ["camera"], "ts", order, "signal", "light")
+    seen = seen.withColumn("runs", F.col("crosses") & F.coalesce(F.col("light") == "red", F.lit(False)))
+    # Frames of one run have the same number of other frames before them.
+    numbered = sequence.running_sum(seen.withColumn("other", (~F.col("runs")).cast("long")), ["camera"], "ts", order,
+                                    "other", "run")
+    rank = -F.coalesce("confidence", F.lit(float("-inf")))
+    return numbered.where("runs").groupBy("camera", "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("frames"),
+        F.min(F.struct(rank.alias("rank"), "ts", "partition", "offset", "confidence")).alias("best")).select(
+        "camera", "start_ts", "end_ts", "frames", "best.confidence", "best.partition", "best.offset")

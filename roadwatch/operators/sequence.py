@@ -116,6 +116,26 @@ def running_sum(df: DataFrame, by: list[str], ts: str, tiebreak: list[str], valu
             .drop("_bucket", "_base"))
 
 
+def running_last(df: DataFrame, by: list[str], ts: str, tiebreak: list[str], value: str, name: str,
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """The latest ``value`` that is not null up to this row of its group, ordered by ``ts`` and ``tiebreak``.
+
+    "The last one that is set" combines block by block, so time buckets bound
+    every row-level window.
+    """
+    b = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)))
+    keys = [*by, "_bucket"]
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # No filter before the aggregation: a bucket without values still takes over the earlier ones.
+    latest = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(ts, *tiebreak)))
+    bases = (b.groupBy(*keys).agg(latest.alias("_l"))
+             .select(*keys, F.last("_l", ignorenulls=True).over(before).alias("_base")))
+    within = Window.partitionBy(*keys).orderBy(ts, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    return (_join_on(b, bases, keys)
+            .withColumn(name, F.coalesce(F.last(value, ignorenulls=True).over(within), F.col("_base")))
+            .drop("_bucket", "_base"))
+
+
 def ranked_running(df: DataFrame, by: list[str], order: list, flag, partitions: int | None = None) -> DataFrame:
     """Rank in the group order and the running sum of ``flag``, without one task per group.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import evidence, incidents, pixels, privacy, rescoring
+from roadwatch.operators.scored import scored_frames, with_stream_flags
 from roadwatch.sources import sinks
 from roadwatch.sources import topics as topic_io
 from roadwatch.sources.tables import read_detections, read_table, read_topic_table
@@ -62,3 +63,16 @@ def republish_missing_frames(spark: SparkSession, root: str, fmt: str = "parquet
     else:
         sinks.write_once(topic_io.as_messages(ordered), f"{out}/topic", fmt=fmt)
     return missing.select("path", "frame_no", "key", "value")
+
+
+def evidence_within_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the pictures of at most ten flagged frames per camera and day; returns which these are.
+
+    The store follows its input: when late frames have arrived, the next run
+    writes it anew, without the frames they displace.
+    """
+    inputs = _frames(spark, root)
+    out = sinks.job_output(spark, "evidence_within_budget", *inputs)
+    flagged = with_stream_flags(scored_frames(*inputs)).where("is_violation")
+    kept = sinks.write_and_read(evidence.with_pictures(evidence.sample_within_budget(flagged), inputs[0]), out)
+    return kept.select("partition", "offset", "camera", "day", "flagged")

@@ -173,3 +173,41 @@ def history(files):
                 vals[names.get(h, h.replace("/", "_"))] = v
             out[(run, epoch)] = vals
     return out
+
+
+def camera_frames(messages, detections):
+    """{camera: [(ts, partition, offset, topic, detections)]} of valid scored frames in order.
+
+    messages: (topic, partition, offset, key, value, ts); detections: {position: (classes, scores, boxes)}.
+    """
+    found = {}
+    for topic, part, off, key, value, ts in messages:
+        dets = detections.get((topic, part, off))
+        if dets and None not in dets and decodes(value):
+            found[topic, part, off] = (None if key is None else key.decode(), ts, list(zip(*dets)))
+    cameras = defaultdict(list)
+    for (topic, part, off), (camera, ts, dets) in found.items():
+        cameras[camera].append((ts, part, off, topic, dets))
+    return {c: sorted(f, key=lambda r: r[:3]) for c, f in cameras.items()}
+
+
+def tracked(cameras, min_iou=0.3):
+    """{(partition, offset, det_idx): (partition, offset, det_idx) of the object's first box}."""
+    owner = {}
+    for camera, frames in cameras.items():
+        before = None
+        for frame in frames:
+            _, part, off, _, dets = frame
+            pairs = []
+            if before and camera not in (None, "frame"):
+                pairs = sorted((-iou(a[2], b[2]), i, j) for i, a in enumerate(before[4], 1)
+                               for j, b in enumerate(dets, 1) if a[0] == b[0] and iou(a[2], b[2]) >= min_iou)
+            left, right = set(), {}
+            for _, i, j in pairs:
+                if i not in left and j not in right:
+                    left.add(i)
+                    right[j] = owner[before[1], before[2], i]
+            for j in range(1, len(dets) + 1):
+                owner[part, off, j] = right.get(j, (part, off, j))
+            before = frame
+    return owner
