@@ -125,7 +125,7 @@ def job_output(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
 
 
 # Raise this number when a change makes the state of running streams unreadable.
-STREAM_VERSION = 3
+STREAM_VERSION = 4
 
 
 def stream_output(spark: SparkSession, job: str, source: str) -> str:

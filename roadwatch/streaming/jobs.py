@@ -30,6 +30,7 @@ from roadwatch.sources import topics as topic_io
 from roadwatch.sources.tables import read_detections, table_path
 from roadwatch.sources.topics import Topic
 from roadwatch.streaming.evidence_store import read_documents, store_documents
+from roadwatch.streaming.state import first_copies, match_detections
 
 # Frames may arrive up to this long after later-captured ones.
 ALLOWED_LATENESS = "1 day"
@@ -45,14 +46,8 @@ def run_to_end(writer, checkpoint: str, path: str | None = None) -> None:
 
 
 def dedupe_messages(stream: DataFrame) -> DataFrame:
-    """Each message position once, however late it arrives.
-
-    There is no watermark: it would discard the messages of a partition that
-    lags behind.  The state keeps every position (a few bytes a frame); use the
-    RocksDB state store for long topics.
-    """
-    return (stream.dropDuplicates(POSITION)
-            .select("topic", "partition", "offset", "key", "value", "timestamp"))
+    """Each message position once, however late it arrives and however often it is read."""
+    return first_copies(stream.select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
 def land_frame_topic(spark: SparkSession, source: str | Topic, out: str | None = None,
@@ -91,13 +86,12 @@ FLAGGED_SCHEMA = ("topic string, partition int, offset bigint, camera string, ts
 def flag_stream(messages: DataFrame, detections: DataFrame, rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
     """Each scored frame once, flagged; invalid frames never flag.
 
-    Both inputs are streams.  A frame waits in the join's state, without its
-    payload, until its detections arrive, and the other way round; use the RocksDB
-    state store for long topics.
+    Both inputs are streams.  A frame waits, without its payload, until its
+    detections arrive, and the other way round.
     """
     frames = messages.select(*POSITION, wire.key_text(F.col("key")).alias("camera"), F.col("timestamp").alias("ts"),
                              ppm.frame_decodes(F.col("value")).alias("decodes"))
-    scored = frames.join(detections.select(*POSITION, "class_id"), POSITION).dropDuplicates(POSITION)
+    scored = match_detections(frames, detections.select(*POSITION, "class_id"))
     valid = F.col("decodes") & F.col("class_id").isNotNull()
     classes = F.when(valid, F.col("class_id"))
     found = rules.violations(classes, rule)
