@@ -12,6 +12,7 @@ import colorsys
 import re
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -108,21 +109,27 @@ def class_colour(class_id: int) -> tuple[int, int, int]:
     return tuple(int(round(v * 255)) for v in colorsys.hsv_to_rgb(hue, 0.9, 0.95))
 
 
-# The digits 0 to 9 side by side, each three pixels wide and five high.
-DIGITS = (
-    "###  #  ### ### # # ### ### ### ### ###",
-    "# # ##    #   # # # #   #     # # # # #",
-    "# #  #  ### ### ### ### ###   # ### ###",
-    "# #  #  #     #   #   # # #   # # #   #",
-    "### ### ### ###   # ### ###   # ### ###",
+# Characters three pixels wide and five high, side by side.  A space is drawn as the last one.
+GLYPHS = "0123456789abcdefghijklmnopqrstuvwxyz_"
+FONT = (
+    "###  #  ### ### # # ### ### ### ### ###  #  ##   ## ##  ### ###  ## # # ###   # # # #   # # ##   #  ##   #  ##   ## ### # # # # # # # # # # ###    ",
+    "# # ##    #   # # # #   #     # # # # # # # # # #   # # #   #   #   # #  #    # # # #   ### # # # # # # # # # # #    #  # # # # # # # # # #   #    ",
+    "# #  #  ### ### ### ### ###   # ### ### ### ##  #   # # ##  ##  # # ###  #    # ##  #   ### # # # # ##  # # ##   #   #  # # # # ###  #   #   #     ",
+    "# #  #  #     #   #   # # #   # # #   # # # # # #   # # #   #   # # # #  #  # # # # #   # # # # # # #    #  # #   #  #  # # # # ### # #  #  #      ",
+    "### ### ### ###   # ### ###   # ### ### # # ##   ## ##  ### #    ## # # ###  #  # # ### # # # #  #  #     # # # ##   #  ###  #  # # # #  #  ### ###",
 )
 
 
-def label(class_id: int) -> np.ndarray:
-    """The class id in digits, with a border of one pixel; true where there is ink."""
-    font = np.array([[c == "#" for c in row] for row in DIGITS])
-    digits = [np.pad(font[:, 4 * int(d):4 * int(d) + 3], ((1, 1), (1, 0))) for d in str(abs(class_id))]
-    return np.pad(np.hstack(digits), ((0, 0), (0, 1)))
+@lru_cache(maxsize=1024)
+def label(text: str) -> np.ndarray:
+    """Text in small letters, with a border of one pixel; true where there is ink.
+
+    Characters without a glyph, and spaces, are drawn as an underscore.
+    """
+    font = np.array([[c == "#" for c in row + " "] for row in FONT])
+    places = [GLYPHS.find(c) % len(GLYPHS) for c in text.lower()]
+    letters = [np.pad(font[:, 4 * k:4 * k + 3], ((1, 1), (1, 0))) for k in places]
+    return np.pad(np.hstack(letters), ((0, 0), (0, 1))) if letters else np.zeros((7, 1), bool)
 
 
 def black_out(img: np.ndarray, boxes, frame_size: tuple[int, int]) -> np.ndarray:
@@ -143,11 +150,11 @@ def black_out(img: np.ndarray, boxes, frame_size: tuple[int, int]) -> np.ndarray
 
 
 def draw_boxes(img: np.ndarray, boxes, scale_x: float = 1.0, scale_y: float = 1.0,
-               thickness: int = 1) -> np.ndarray:
-    """Draw every box outline, then its class id in black on a filled tag at the top-left corner.
+               thickness: int = 1, names: dict[int, str] | None = None) -> np.ndarray:
+    """Draw every box outline, then its class name in black on a filled tag at the top-left corner.
 
     ``boxes`` holds ``(class_id, x1, y1, x2, y2)`` in detector pixels; the
-    scales map them onto this image.
+    scales map them onto this image.  A class without a name shows its id.
     """
     out = np.array(img, dtype=np.uint8, copy=True)
     h, w = out.shape[:2]
@@ -163,7 +170,7 @@ def draw_boxes(img: np.ndarray, boxes, scale_x: float = 1.0, scale_y: float = 1.
             out[max(b[1] - t, 0), a[0]:b[0] + 1] = colour
             out[a[1]:b[1] + 1, a[0] + t if a[0] + t < w else w - 1] = colour
             out[a[1]:b[1] + 1, max(b[0] - t, 0)] = colour
-        placed.append((a, colour, label(int(cls))))
+        placed.append((a, colour, label((names or {}).get(int(cls), str(int(cls))))))
     for (x, y), colour, ink in placed:
         tag = out[y:y + ink.shape[0], x:x + ink.shape[1]]
         tag[:] = colour

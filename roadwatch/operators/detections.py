@@ -25,6 +25,11 @@ def distinct_detections(detections: DataFrame) -> DataFrame:
     return distinct_positions(detections)
 
 
+def class_list(classes: DataFrame) -> dict[int, str]:
+    """The detector's label set, a few dozen names, by class id."""
+    return {r.class_id: r.class_name for r in classes.select("class_id", "class_name").collect()}
+
+
 def _at(arr: str, i: Column) -> Column:
     return F.try_element_at(F.col(arr), i + 1)
 

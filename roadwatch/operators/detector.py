@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from roadwatch.functions.imaging import class_colour
+from roadwatch.functions.imaging import stretch
 
 _CACHE: dict = {}
 
@@ -24,56 +24,25 @@ def cached(factory):
     return _CACHE[key]
 
 
-class ColourKeyDetector:
-    """Finds each class by its key colour: one box around all pixels of that colour.
-
-    Deterministic and model-free; it recognises frames painted with
-    ``class_colour`` and reports nothing on natural images.  Confidence is
-    the share of the box covered by the colour.
-    """
-
-    def __init__(self, classes=range(11), frame_size=(640, 640), min_pixels: int = 2):
-        self.classes = list(classes)
-        self.frame_size = frame_size
-        self.min_pixels = min_pixels
-
-    def detect(self, images):
-        out = []
-        for img in images:
-            h, w = img.shape[:2]
-            sx, sy = self.frame_size[0] / w, self.frame_size[1] / h
-            cls, conf, boxes = [], [], []
-            for k in self.classes:
-                mask = np.all(img == np.array(class_colour(k), np.uint8), axis=2)
-                n = int(mask.sum())
-                if n < self.min_pixels:
-                    continue
-                ys, xs = np.nonzero(mask)
-                x1, x2, y1, y2 = xs.min(), xs.max() + 1, ys.min(), ys.max() + 1
-                cls.append(k)
-                conf.append(round(n / float((x2 - x1) * (y2 - y1)), 6))
-                boxes.append([x1 * sx, y1 * sy, x2 * sx, y2 * sy])
-            order = sorted(range(len(cls)), key=lambda i: -conf[i])
-            out.append(([cls[i] for i in order], [conf[i] for i in order], [boxes[i] for i in order]))
-        return out
-
-
 class OnnxDetector:
     """Adapter for an exported detector in ONNX form.
 
     The model takes ``1 x 3 x S x S`` float input in 0..1 and returns rows of
     ``x1, y1, x2, y2, score, class`` in input pixels (the end-to-end export
-    of common one-stage detectors).  Needs ``onnxruntime`` and the weights.
+    of common one-stage detectors).  Needs ``onnxruntime`` and the weights, or a
+    ``session`` that is already open.
     """
 
-    def __init__(self, path: str, size: int = 640, min_conf: float = 0.0, max_det: int = 300):
-        import onnxruntime as ort
-        self.session = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
+    def __init__(self, path: str | None = None, size: int = 640, min_conf: float = 0.0, max_det: int = 300,
+                 session=None):
+        if session is None:
+            import onnxruntime
+            session = onnxruntime.InferenceSession(path, providers=["CPUExecutionProvider"])
+        self.session = session
         self.input = self.session.get_inputs()[0].name
         self.size, self.min_conf, self.max_det = size, min_conf, max_det
 
     def detect(self, images):
-        from roadwatch.functions.imaging import stretch
         out = []
         for img in images:
             x = stretch(img, self.size, self.size).astype(np.float32).transpose(2, 0, 1)[None] / 255.0
@@ -83,10 +52,3 @@ class OnnxDetector:
             out.append(([int(c) for c in rows[:, 5]], [float(s) for s in rows[:, 4]],
                         [[float(v) for v in r[:4]] for r in rows]))
         return out
-
-
-def colour_key_detector():
-    return ColourKeyDetector()
-
-
-colour_key_detector.cache_key = "colour-key"

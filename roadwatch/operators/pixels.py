@@ -14,12 +14,13 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.functions.imaging import PPM_HEADER, PngCodec, PpmCodec, black_out, draw_boxes, stretch
-from roadwatch.operators.detector import cached, colour_key_detector
+from roadwatch.operators.detector import cached
 
 DETECTION_FIELDS = T.StructType([
     T.StructField("class_id", T.ArrayType(T.IntegerType())),
@@ -52,7 +53,7 @@ def normalize_frames(frames: DataFrame, image: str = "image", size=(640, 640), q
     return frames.withColumn("normalized", norm.asNondeterministic()(F.col(image)))
 
 
-def detect_objects(frames: DataFrame, image: str = "image", model_factory=colour_key_detector,
+def detect_objects(frames: DataFrame, image: str = "image", *, model_factory,
                    decoder=None, chunk: int = CHUNK) -> DataFrame:
     """Run the detector over every frame; adds ``det`` with parallel arrays, null if undecodable."""
     dec = decoder or PpmCodec()
@@ -79,10 +80,11 @@ def detect_objects(frames: DataFrame, image: str = "image", model_factory=colour
 
 
 def annotate_frames(frames: DataFrame, image: str = "image", classes: str = "class_id", boxes: str = "xyxy",
-                    frame_size=(640, 640), codec=None) -> DataFrame:
-    """Draw every detection's box and class tag onto its frame and re-encode; adds ``annotated``.
+                    frame_size=(640, 640), codec=None, names: dict[int, str] | None = None) -> DataFrame:
+    """Draw every detection's box and class name onto its frame and re-encode; adds ``annotated``.
 
     Boxes are in pixels of a ``frame_size`` frame and are scaled onto the image.
+    ``names`` is the detector's class list; other classes show their id.
     """
     c = codec or PpmCodec()
 
@@ -97,7 +99,7 @@ def annotate_frames(frames: DataFrame, image: str = "image", classes: str = "cla
             h, w = img.shape[:2]
             items = [(k, *b) for k, b in zip(cl if cl is not None else [], bx if bx is not None else [])
                      if b is not None and len(b) == 4]
-            out.append(c.encode(draw_boxes(img, items, w / frame_size[0], h / frame_size[1])))
+            out.append(c.encode(draw_boxes(img, items, w / frame_size[0], h / frame_size[1], names=names)))
         return pd.Series(out, dtype=object)
 
     return frames.withColumn("annotated", draw.asNondeterministic()(F.col(image), F.col(classes), F.col(boxes)))
@@ -122,19 +124,38 @@ def redact_boxes(frames: DataFrame, image: str = "image", boxes: str = "boxes",
     return frames.withColumn(image, redact.asNondeterministic()(F.col(image), F.col(boxes)))
 
 
+def frame_end(header, size: int) -> int | None:
+    """Where the frame with this header ends; None if it is empty or goes beyond ``size`` bytes."""
+    sides = [g.lstrip(b"0") for g in header.groups()] if header else [b""]
+    if not all(0 < len(side) < 10 for side in sides):
+        return None
+    end = header.end() + 3 * int(sides[0]) * int(sides[1])
+    return end if end <= size else None
+
+
 class PpmStreamDecoder:
     """A video as a stream of concatenated binary PPM frames (as image pipes write them)."""
 
     def frames(self, data: bytes) -> Iterator[bytes]:
         """Each frame's bytes as stored, up to the first that cannot be read."""
         pos = 0
-        while m := PPM_HEADER.match(data, pos):
-            end = m.end() + int(m.group(1)) * int(m.group(2)) * 3
-            if end == m.end() or end > len(data):
-                return
+        while end := frame_end(PPM_HEADER.match(data, pos), len(data)):
             yield data[pos:end]
             pos = end
 
+    def behind_damage(self, data: bytes) -> Iterator[tuple[int, bytes]]:
+        """Place and bytes of each further frame, after the first that cannot be read."""
+        pos, damaged = 0, False
+        while pos < len(data):
+            end = frame_end(PPM_HEADER.match(data, pos), len(data))
+            if not end:
+                damaged = True
+                pos = next((m.start() for m in PPM_HEADER.finditer(data, pos + 1) if frame_end(m, len(data))), len(data))
+                continue
+            if damaged:
+                yield pos, data[pos:end]
+            pos = end
+
 
 VIDEO_FRAMES = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("frame_no", T.LongType()),
@@ -160,6 +181,50 @@ def extract_frames(videos: DataFrame, decoder=None, stride: int = 1) -> DataFram
     return videos.select("path", "content").mapInPandas(explode, VIDEO_FRAMES)
 
 
+def recovered_frames(videos: DataFrame, messages: DataFrame) -> DataFrame:
+    """Good frames behind damaged stretches of stored videos, which normal reading loses.
+
+    ``start`` is the frame's place in the file; ``in_topic`` tells whether a
+    message holds exactly its bytes under the camera's name.
+    """
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for path, camera, content in zip(b["path"], b["camera"], b["content"]):
+                rows = ((path, start, camera, f) for start, f in PpmStreamDecoder().recovered(content or b""))
+                while part := list(islice(rows, CHUNK)):
+                    yield pd.DataFrame(part, columns=["path", "start", "camera", "value"])
+
+    found = videos.select("path", "camera", "content").mapInPandas(
+        explode, "path string, start long, camera string, value binary")
+    content = [F.col("camera").cast("binary").alias("key"), F.sha2("value", 256).alias("digest"), F.length("value").alias("size")]
+    arrived = messages.where("key is not null and value is not null").select("key", *content[1:]).distinct()
+    return (found.select("*", *content).join(arrived.withColumn("_arrived", F.lit(True)), ["key", "digest", "size"], "left")
+            .select("path", "start", "camera", "value", F.col("_arrived").isNotNull().alias("in_topic")))
+
+
+def recovered_frames(videos: DataFrame, messages: DataFrame) -> DataFrame:
+    """Good frames behind damaged stretches of stored videos, which normal reading loses.
+
+    ``start`` is the frame's place in the file; ``in_topic`` tells whether a
+    message holds exactly its bytes under the camera's name.
+    """
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decoder = PpmStreamDecoder()
+        for b in batches:
+            for path, camera, content in zip(b["path"], b["camera"], b["content"]):
+                rows = ((path, start, camera, f) for start, f in decoder.behind_damage(content or b""))
+                while part := list(islice(rows, CHUNK)):
+                    yield pd.DataFrame(part, columns=["path", "start", "camera", "value"])
+
+    found = videos.select("path", "camera", "content").mapInPandas(
+        explode, "path string, start long, camera string, value binary")
+    content = [F.sha2("value", 256).alias("digest"), F.length("value").alias("size")]
+    arrived = messages.select("key", *content).distinct().withColumn("_arrived", F.lit(True))
+    return (found.select("*", F.col("camera").cast("binary").alias("key"), *content)
+            .join(arrived, ["key", "digest", "size"], "left")
+            .select("path", "start", "camera", "value", F.col("_arrived").isNotNull().alias("in_topic")))
+
+
 def missing_frames(videos: DataFrame, messages: DataFrame) -> DataFrame:
     """Frames of stored videos (path, camera, started_at, content) that never reached the topic.
 
@@ -180,46 +245,67 @@ def missing_frames(videos: DataFrame, messages: DataFrame) -> DataFrame:
             .select("path", "frame_no", "started_at", "key", F.col("image").alias("value")))
 
 
-def read_videos(spark, path: str, glob: str = "*", partitions: int | None = None) -> DataFrame:
-    """Video files under ``path`` as (path, content) rows.
+RANGE_BYTES = 64 << 20
+HEADER_BYTES = 64      # longer than any header of a frame that fits into memory
 
-    The file reader packs small files into few tasks; decoding is CPU-bound,
-    so ``partitions`` spreads the videos over that many tasks (by path).
-    """
-    videos = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return videos.repartition(partitions, "path") if partitions else videos
 
+def video_ranges(videos: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Cuts video files (path, length) into ranges of whole frames.
 
-WRITTEN = T.StructType([T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType())])
+    Only the frame headers are read, by jumping from one to the next, so a file
+    of any size costs little memory.  ``frame_no`` is the range's first frame.
+    """
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for path, length in zip(b["path"], b["length"]):
+                yield pd.DataFrame(_ranges(path, int(length), range_bytes),
+                                   columns=["path", "frame_no", "start", "length"])
+
+    return videos.select("path", "length").mapInPandas(scan, "path string, frame_no long, start long, length long")
+
+
+def _ranges(path: str, size: int, range_bytes: int) -> Iterator[tuple]:
+    files, name = file_system(path)
+    with files.open_input_file(name) as source:
+        first, start, pos, count = 0, 0, 0, 0
+        while pos < size:
+            end = frame_end(PPM_HEADER.match(source.read_at(HEADER_BYTES, pos)), size - pos)
+            if not end:
+                break
+            if pos > start and pos + end - start > range_bytes:
+                yield path, first, start, pos - start
+                first, start = count, pos
+            pos += end
+            count += 1
+        if pos > start:
+            yield path, first, start, pos - start
+
+
+def read_videos(spark, path: str, glob: str = "*", stride: int = 1, partitions: int | None = None,
+                range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Frames of the video files under ``path``, as ``extract_frames`` gives them.
+
+    A long video is read by several tasks, each of which holds one range.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path).select("path", "length"))
+    count = partitions or spark.sparkContext.defaultParallelism
+    ranges = video_ranges(files.repartition(count, "path"), range_bytes).repartition(count, "path", "start")
 
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        decoder = PpmStreamDecoder()
+        for b in batches:
+            for name, first, start, length in b.itertuples(index=False):
+                filesystem, inner = file_system(name)
+                with filesystem.open_input_file(inner) as source:
+                    data = source.read_at(int(length), int(start))
+                rows = ((name, k, f) for k, f in enumerate(decoder.frames(data), int(first)) if k % stride == 0)
+                while part := list(islice(rows, CHUNK)):
+                    yield pd.DataFrame(part, columns=["path", "frame_no", "image"])
 
-def write_videos(videos: DataFrame, path: str) -> DataFrame:
-    """Write each (camera, clip, content) row as ``path/<camera>/<clip>.ppm``; returns what was written.
+    return ranges.mapInPandas(read, VIDEO_FRAMES)
 
-    Files are written from the executors through Arrow's file systems (local,
-    HDFS, S3, GCS); names are fixed by the row, so a retried task rewrites the
-    same file with the same bytes.  A ``_SUCCESS`` marker follows the last file.
-    """
-    root = path.rstrip("/")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root.removeprefix("file:"))
-        for b in batches:
-            rows = []
-            for camera, clip, content in zip(b["camera"], b["clip"], b["content"]):
-                folder = f"{base}/{camera}"
-                filesystem.create_dir(folder, recursive=True)
-                name = f"{folder}/{int(clip):06d}.ppm"
-                with filesystem.open_output_stream(name) as f:
-                    f.write(content)
-                rows.append((name, len(content)))
-            yield pd.DataFrame(rows, columns=["file", "bytes"])
-
-    written = videos.select("camera", "clip", "content").mapInPandas(write, WRITTEN)
-    written.write.format("noop").mode("overwrite").save()
-    spark = videos.sparkSession
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_SUCCESS")
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True).close()
-    return written
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """File system and inner path of a file that Spark has listed."""
+    return FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))

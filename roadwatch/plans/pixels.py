@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import pixels, rules
-from roadwatch.operators.detections import distinct_detections
+from roadwatch.operators.detections import class_list, distinct_detections
 from roadwatch.operators.messages import message_frames
 from roadwatch.schemas import POSITION
-from roadwatch.sources.tables import read_detections, read_topic_table
+from roadwatch.sources.tables import read_detections, read_table, read_topic_table
 
 
 def _valid_frames(spark, root):
@@ -47,6 +47,6 @@ def annotate_frames(spark: SparkSession, root: str) -> DataFrame:
     frames = _valid_frames(spark, root).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *POSITION)
     dets = distinct_detections(read_detections(spark, root))
     scored = frames.join(dets, POSITION).where(F.col("class_id").isNotNull())
-    out = pixels.annotate_frames(scored)
+    out = pixels.annotate_frames(scored, names=class_list(read_table(spark, root, "class_names")))
     return out.select("partition", "offset", "camera", rules.is_violation(F.col("class_id")).alias("is_violation"),
                       F.col("annotated").alias("image"))

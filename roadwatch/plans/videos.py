@@ -1,4 +1,4 @@
-"""The producer job: camera videos to the frame topic."""
+"""Stored camera videos: their frames, the producer job, and frames behind damage."""
 
 from __future__ import annotations
 
@@ -8,33 +8,67 @@ from pyspark.sql import functions as F
 from roadwatch.operators import pixels
 from roadwatch.sources import sinks
 from roadwatch.sources import topics as topic_io
+from roadwatch.sources.tables import read_table, read_topic_table
+from roadwatch.sources.topics import Topic
 
 
-def pixel_partitions(spark: SparkSession) -> int:
-    """Tasks for pixel work: one per core of the cluster, at least the shuffle width."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def extract_frames(spark: SparkSession, root: str, stride: int = 1) -> DataFrame:
+    """Every ``stride``-th frame of every stored video, up to its first failed read.
+
+    Videos that lie in files are read by ``operators.pixels.read_videos`` instead.
+    """
+    return pixels.extract_frames(_dealt(read_table(spark, root, "video_files")), stride=stride)
+
+
+def _dealt(videos: DataFrame) -> DataFrame:
+    """Pixel work is bound by cores, so a table in few files is dealt to all of them."""
+    cores = videos.sparkSession.sparkContext.defaultParallelism
+    return videos if videos.rdd.getNumPartitions() >= cores else videos.repartition(cores, "path")
+
+
+ORDER = ["key", "started_at", "path", "frame_no"]
+
+
+def publish_video_frames(spark: SparkSession, root: str, size=(640, 640), quality: int = 90, encoder=None,
+                         sink: Topic | None = None) -> DataFrame:
+    """Publishes every video frame, stretched and encoded, in capture order per camera.
+
+    ``encoder`` is any object with ``encode(image, quality)``, such as a JPEG codec.
+    ``sink`` names the topic; without it the messages go to a folder, once per input.
+    Returns the messages with the video and number of their frame.
+    """
+    videos = read_table(spark, root, "video_files")
+    frames = pixels.normalize_frames(pixels.extract_frames(_dealt(videos)), size=size, quality=quality, encoder=encoder)
+    started = videos.select("path", "started_at", F.col("camera").cast("binary").alias("key"))
+    messages = frames.where(F.col("normalized").isNotNull()).join(started, "path").select(
+        *ORDER, F.col("normalized").alias("value"))
+    out = f"{sinks.job_output(spark, 'publish_video_frames', videos)}-{size[0]}x{size[1]}-{quality}"
+    if encoder:
+        out += f"-{type(encoder).__name__}"
+    # Ranges of the order become files of the folder, so a busy camera spans many tasks.
+    stored = sinks.write_and_read(messages.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER), out)
+    if sink:
+        publish_in_order(stored, sink)
+    return stored
 
 
-def video_frames(spark: SparkSession, videos: str, stride: int = 1) -> DataFrame:
-    """Frames of the ``*.ppm`` videos under ``videos``; the camera is the video's folder name."""
-    f = pixels.extract_frames(pixels.read_videos(spark, videos, "*.ppm", pixel_partitions(spark)), stride=stride)
-    return f.withColumn("camera", F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1))
+def publish_in_order(messages: DataFrame, sink: Topic) -> None:
+    """Appends messages to a topic; each key is written by one task, so its order holds."""
+    topic_io.write_topic(messages.repartition("key").sortWithinPartitions(*ORDER), sink.fmt, sink.options)
 
 
-def publish_video_frames(spark: SparkSession, videos: str, size=(640, 640), quality: int = 90,
-                         fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Read every video in order, stretch each frame, encode it and publish it keyed by camera.
+def recover_damaged_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Frames behind damaged stretches of stored videos.
 
-    Frames are published in (video, frame number) order within each video.
-    Returns the published messages; for a message folder they are read back
-    from what was written, so nothing is computed twice.
+    Those that the frame topic lacks are published, each once, under their
+    camera's name, to the folder ``topic`` beside the job's output.
     """
-    frames = pixels.normalize_frames(video_frames(spark, videos), size=size, quality=quality)
-    msgs = (frames.where(F.col("normalized").isNotNull())
-            .sortWithinPartitions("path", "frame_no")
-            .select(F.col("camera").cast("binary").alias("key"), F.col("normalized").alias("value")))
-    if fmt != "parquet":
-        topic_io.write_topic(msgs, fmt, options)
-        return msgs
-    target = (options or {}).get("path") or f"{videos.rstrip('/')}-topic-{sinks.code_digest()}"
-    return spark.read.parquet(sinks.write_once(topic_io.as_messages(msgs), target))
+    videos, messages = read_table(spark, root, "video_files"), read_topic_table(spark, root, "frame_messages")
+    out = sinks.job_output(spark, "recover_damaged_videos", videos, messages)
+    found = sinks.write_and_read(pixels.recovered_frames(_dealt(videos), messages), f"{out}/frames")
+    content = ["camera", F.sha2("value", 256).alias("digest"), F.length("value").alias("size")]
+    first = (found.where(~F.col("in_topic")).select("path", "start", *content).groupBy("camera", "digest", "size")
+             .agg(F.min(F.struct("path", "start")).alias("first")).select("first.*"))
+    sinks.write_once(found.join(first, ["path", "start"]).select(F.col("camera").cast("binary").alias("key"), "value"),
+                     f"{out}/topic")
+    return found

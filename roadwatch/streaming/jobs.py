@@ -23,11 +23,11 @@ from pyspark.sql import types as T
 from roadwatch.functions import frames as ppm
 from roadwatch.functions import wire
 from roadwatch.operators import evidence, rules, sequence
-from roadwatch.operators.detections import distinct_detections
+from roadwatch.operators.detections import class_list, distinct_detections
 from roadwatch.schemas import DETECTIONS_SCHEMA, POSITION, TOPIC_SCHEMA
 from roadwatch.sources import sinks
 from roadwatch.sources import topics as topic_io
-from roadwatch.sources.tables import read_detections, table_path
+from roadwatch.sources.tables import read_detections, read_table, table_path
 from roadwatch.sources.topics import Topic
 from roadwatch.streaming.evidence_store import read_documents, store_documents
 from roadwatch.streaming.state import first_copies, match_detections
@@ -308,30 +308,34 @@ def evidence_consumer_stream(spark: SparkSession, root: str, every: int = eviden
     return docs.select("key", "partition", "offset", "ordinal", "frame_id", "frame")
 
 
-def detect_flag_annotate(frames: DataFrame, model_factory, rule: rules.ViolationRule = rules.LITERAL) -> DataFrame:
+def detect_flag_annotate(frames: DataFrame, model_factory, rule: rules.ViolationRule = rules.LITERAL,
+                         names: dict[int, str] | None = None) -> DataFrame:
     """The detection job on a stream of messages: decode, detect, flag, draw, tag.
 
+    ``names`` is the class list of the detector, drawn on the boxes.
+
     Undecodable frames are dropped; every other frame is written, flagged or not.
     """
     from roadwatch.operators import pixels
-    d = pixels.detect_objects(frames, "value", model_factory)
+    d = pixels.detect_objects(frames, "value", model_factory=model_factory)
     d = d.select("*", "det.class_id", "det.xyxy").where(F.col("class_id").isNotNull())
     flagged = d.withColumn("is_violation", rules.is_violation(F.col("class_id"), rule))
-    return _drawn(flagged)
+    return _drawn(flagged, names)
 
 
-def _drawn(flagged: DataFrame) -> DataFrame:
+def _drawn(flagged: DataFrame, names: dict[int, str] | None) -> DataFrame:
     from roadwatch.operators import pixels
-    drawn = pixels.annotate_frames(flagged, "value")
+    drawn = pixels.annotate_frames(flagged, "value", names=names)
     return drawn.select("partition", "offset", "key",
                         wire.tag(F.col("annotated"), F.col("is_violation")).alias("value"), "is_violation")
 
 
-def draw_scored(messages: DataFrame, flagged: DataFrame, detections: DataFrame) -> DataFrame:
+def draw_scored(messages: DataFrame, flagged: DataFrame, detections: DataFrame,
+                names: dict[int, str] | None = None) -> DataFrame:
     """Result messages of flagged-table rows whose frames decode, with their detections drawn on."""
     boxes = distinct_detections(detections).select(*POSITION, "class_id", "xyxy")
     return _drawn(messages.where(ppm.frame_decodes(F.col("value")))
-                  .join(flagged.select(*POSITION, "is_violation"), POSITION).join(boxes, POSITION))
+                  .join(flagged.select(*POSITION, "is_violation"), POSITION).join(boxes, POSITION), names)
 
 
 def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None = None,
@@ -349,27 +353,29 @@ def detect_flag_annotate_stream(spark: SparkSession, root: str, out: str | None
     """
     out = out or sinks.stream_output(spark, "detect_flag_annotate_stream", str(source or root))
     landed = land_frame_topic(spark, source or table_path(root, "frame_messages"), out, max_files_per_trigger)
+    names = class_list(read_table(spark, root, "class_names"))
     if not model_factory:
-        return _draw_scored_stream(spark, root, out, landed, sink)
-    results = detect_flag_annotate(follow_landed(spark, landed), model_factory)
+        return _draw_scored_stream(spark, root, out, landed, sink, names)
+    results = detect_flag_annotate(follow_landed(spark, landed), model_factory, names=names)
     run_to_end(results.writeStream.foreachBatch(_write_topic(sink or Topic("parquet", {"path": f"{out}/topic"}))),
                f"{out}/checkpoint/results")
     if sink:
-        return topic_io.as_messages(detect_flag_annotate(spark.read.parquet(landed), model_factory))
+        return topic_io.as_messages(detect_flag_annotate(spark.read.parquet(landed), model_factory, names=names))
     return _batches(spark, f"{out}/topic", MESSAGE_SCHEMA)
 
 
-def _draw_scored_stream(spark: SparkSession, root: str, out: str, landed: str, sink: Topic | None) -> DataFrame:
+def _draw_scored_stream(spark: SparkSession, root: str, out: str, landed: str, sink: Topic | None,
+                        names: dict[int, str]) -> DataFrame:
     flagged = flag_topic(spark, root, follow_landed(spark, landed), out)
     write = _write_topic(sink or Topic("parquet", {"path": f"{out}/scored-topic"}))
 
     def draw_batch(batch: DataFrame, batch_id: int) -> None:
         write(draw_scored(in_offsets_of(batch, spark.read.parquet(landed)), batch,
-                          in_offsets_of(batch, read_detections(spark, root))), batch_id)
+                          in_offsets_of(batch, read_detections(spark, root)), names), batch_id)
 
     run_to_end(spark.readStream.schema(FLAGGED_SCHEMA).parquet(flagged).writeStream.foreachBatch(draw_batch),
                f"{out}/checkpoint/scored-results")
     if sink:
         return topic_io.as_messages(draw_scored(spark.read.parquet(landed), spark.read.schema(FLAGGED_SCHEMA)
-                                                .parquet(flagged), read_detections(spark, root)))
+                                                .parquet(flagged), read_detections(spark, root), names))
     return _batches(spark, f"{out}/scored-topic", MESSAGE_SCHEMA)

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.functions.imaging import PngCodec, PpmCodec, class_colour, draw_boxes, stretch
+from roadwatch.functions.imaging import PPM_HEADER, PngCodec, PpmCodec, class_colour, draw_boxes, label, stretch
 from roadwatch.operators import pixels
-from roadwatch.operators.detector import ColourKeyDetector
+from roadwatch.operators.detector import OnnxDetector
+from roadwatch.plans import videos
+from roadwatch.sources.tables import read_table
+from tests.colour_detector import ColourKeyDetector
 
 
 def painted(w=32, h=24, boxes=()):
@@ -40,7 +43,7 @@ def test_detector_finds_painted_rectangles(spark):
     img = painted(32, 32, [(6, 4, 4, 12, 20), (0, 20, 0, 32, 8)])
     junk = b"\x00\x01not a frame"
     df = spark.createDataFrame([(0, PpmCodec().encode(img)), (1, junk), (2, None)], "id int, image binary")
-    got = {r.id: r.det for r in pixels.detect_objects(df).collect()}
+    got = {r.id: r.det for r in pixels.detect_objects(df, model_factory=ColourKeyDetector).collect()}
     assert got[1].class_id is None and got[2].class_id is None
     d = got[0]
     assert sorted(d.class_id) == [0, 6]
@@ -54,11 +57,12 @@ def test_annotation_draws_every_box_and_tag(spark):
     img = painted(64, 64)
     df = spark.createDataFrame([(PpmCodec().encode(img), [2, 9], [[0.0, 0.0, 320.0, 320.0], [320.0, 320.0, 640.0, 640.0]])],
                                "image binary, class_id array<int>, xyxy array<array<double>>")
-    (r,) = pixels.annotate_frames(df).collect()
+    (r,) = pixels.annotate_frames(df, names={2: "car"}).collect()
     out = PpmCodec().decode(r.annotated)
     assert tuple(out[0, 10]) == class_colour(2) and tuple(out[63, 40]) == class_colour(9)
     assert tuple(out[10, 10]) == (128, 128, 128)
-    assert np.array_equal(out, draw_boxes(img, [(2, 0, 0, 320, 320), (9, 320, 320, 640, 640)], 0.1, 0.1))
+    assert np.array_equal(out, draw_boxes(img, [(2, 0, 0, 320, 320), (9, 320, 320, 640, 640)], 0.1, 0.1, names={2: "car"}))
+    assert np.array_equal((out[:7, :13] == 0).all(axis=2), label("car")) and label("car").shape == (7, 13)
 
 
 def test_normalize_stretches_and_encodes(spark):
@@ -88,7 +92,71 @@ def test_extract_frames_in_order_until_first_failed_read(spark):
 def test_detector_output_feeds_the_rule(spark):
     from roadwatch.operators import rules
     img = painted(32, 32, [(0, 0, 0, 4, 4)])
-    df = pixels.detect_objects(spark.createDataFrame([(PpmCodec().encode(img),)], "image binary"))
+    df = pixels.detect_objects(spark.createDataFrame([(PpmCodec().encode(img),)], "image binary"),
+                               model_factory=ColourKeyDetector)
     (r,) = df.select(rules.is_violation(F.col("det.class_id")).alias("v")).collect()
     assert r.v is True
     assert ColourKeyDetector().detect([painted()]) == [([], [], [])]
+
+
+class FixedSession:
+    """Stands for an exported model: one sure box, one below the floor, whatever the image."""
+
+    def get_inputs(self):
+        return [type("Input", (), {"name": "images"})]
+
+    def run(self, _, inputs):
+        assert inputs["images"].shape == (1, 3, 32, 32) and inputs["images"].max() <= 1
+        return [np.array([[[1, 2, 3, 4, 0.2, 5], [5, 6, 7, 8, 0.9, 7]]], np.float32)]
+
+
+def test_exported_model_adapter():
+    found = OnnxDetector(size=32, min_conf=0.5, session=FixedSession()).detect([painted()])
+    assert found[0][0] == [7] and found[0][1] == pytest.approx([0.9]) and found[0][2] == [[5, 6, 7, 8]]
+
+
+def test_a_long_video_is_read_in_ranges(spark, scratch):
+    frames = [PpmCodec().encode(painted(8, 6 + k % 5, [(k % 9, 0, 0, 2, 2)])) for k in range(50)]
+    for name, data in {"long": b"".join(frames), "cut": b"".join(frames[:9]) + frames[9][:-1], "empty": b"",
+                       "junk": b"P6\n0 4\n255\n"}.items():  # made-up damage
+        with open(f"{scratch}/{name}.ppm", "wb") as f:
+            f.write(data)
+    files = spark.read.format("binaryFile").load(f"{scratch}/*.ppm")
+    assert pixels.video_ranges(files, 1000).where("path like '%long%'").count() > 5
+    found = {}
+    for r in pixels.read_videos(spark, scratch, "*.ppm", range_bytes=1000).collect():
+        found.setdefault(r.path.rsplit("/", 1)[-1], {})[r.frame_no] = bytes(r.image)
+    assert found == {"long.ppm": dict(enumerate(frames)), "cut.ppm": dict(enumerate(frames[:9]))}
+
+
+def test_videos_are_published_in_order_per_camera(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    stored = {r.path: r for r in read_table(spark, root, "video_files").collect()}
+    sent = {}
+    for r in videos.publish_video_frames(spark, root, size=(8, 8)).collect():  # in the order of the files
+        assert bytes(r.key).decode() == stored[r.path].camera
+        sent.setdefault(r.key, []).append((stored[r.path].started_at, r.path, r.frame_no))
+    assert all(places == sorted(places) for places in sent.values())
+    assert sum(map(len, sent.values())) == videos.extract_frames(spark, root).count()
+    assert max(len({p for _, p, _ in places}) for places in sent.values()) > 1
+
+
+def complete(data, start):
+    m = PPM_HEADER.match(data, start)
+    size = int(m.group(1)) * int(m.group(2)) * 3 if m else 0
+    return m.end() + size if size and m.end() + size <= len(data) else None
+
+
+def test_frames_behind_damage(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    wanted, topic = {}, {(bytes(r.key), bytes(r.value)) for r in read_table(spark, root, "frame_messages").collect()
+                         if r.key is not None and r.value is not None}
+    for r in read_table(spark, root, "video_files").collect():
+        pos, data, damaged = 0, bytes(r.content), False
+        while pos < len(data):  # byte by byte
+            end = complete(data, pos)
+            if end and damaged:
+                wanted[r.path, pos] = (r.camera, data[pos:end], (r.camera.encode(), data[pos:end]) in topic)
+            damaged, pos = damaged or not end, end or pos + 1
+    found = videos.recover_damaged_videos(spark, root).collect()
+    assert {(r.path, r.start): (r.camera, bytes(r.value), r.in_topic) for r in found} == wanted and wanted
