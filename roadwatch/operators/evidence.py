@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import frames as ppm
@@ -137,39 +137,48 @@ def evidence_store_duplicates(docs: DataFrame) -> DataFrame:
 BASE64_PATTERN = "^[A-Za-z0-9+/]*={0,2}$"
 
 
-def picture(frame: F.Column) -> F.Column:
-    """The frame payload a document holds; null where the text is not base64 of a complete frame."""
-    text = _unbroken(frame)
-    well_formed = text.rlike(BASE64_PATTERN) & (F.length(text) % 4 == 0)
-    data = F.when(well_formed, F.unbase64(text))
-    return F.when(ppm.frame_decodes(data), data)
+def with_picture(docs: DataFrame) -> DataFrame:
+    """Adds ``picture``, the frame payload of a document; null where the text is not base64 of a complete frame."""
+    def once(value: Column, step) -> Column:
+        # A lambda's variable is computed once, however often the step or the optimizer repeats it.
+        return F.get(F.transform(F.array(value), step), F.lit(0))
+
+    data = once(_unbroken(F.col("frame")), lambda text: F.when(
+        text.rlike(BASE64_PATTERN) & (F.length(text) % 4 == 0), F.unbase64(text)))
+    return docs.withColumn("picture", once(data, lambda data: F.when(ppm.frame_decodes(data), data)))
 
 
 def evidence_decode_check(docs: DataFrame) -> DataFrame:
-    data = picture(F.col("frame"))
-    return docs.select("doc_id", F.col("frame").rlike("[\r\n]").alias("has_breaks"),
-                       data.isNotNull().alias("decodes"),
-                       ppm.frame_width(data).alias("width"), ppm.frame_height(data).alias("height"))
+    data = F.col("picture")
+    return with_picture(docs).select("doc_id", F.col("frame").rlike("[\r\n]").alias("has_breaks"),
+                                     data.isNotNull().alias("decodes"),
+                                     ppm.frame_width(data).alias("width"), ppm.frame_height(data).alias("height"))
 
 
 def broken_documents(docs: DataFrame) -> DataFrame:
     """Documents without a readable picture, unchanged."""
-    return docs.where(picture(F.col("frame")).isNull())
+    return with_picture(docs).where("picture is null").drop("picture")
 
 
 def merge_copies(docs: DataFrame) -> DataFrame:
     """One document per frame id and picture, the one saved first; ``copies`` counts them.
 
     Different pictures under one frame id all stay.  Copies are found by the
-    picture's SHA-256 and length, so an id shared by many documents is no hot key.
+    picture's SHA-256 and length and listed without pictures, so while they are
+    few, no picture leaves its task.
     """
-    data = picture(F.col("frame"))
-    rows = (docs.select("doc_id", "frame_id", "saved_at", data.alias("picture")).where("picture is not null")
-            .select("doc_id", "frame_id", "saved_at", wire.base64_text(F.col("picture")).alias("frame"),
-                    F.sha2("picture", 256).alias("digest"), F.length("picture").alias("size")))
-    return (rows.groupBy("frame_id", "digest", "size")
-            .agg(F.min(F.struct("saved_at", "doc_id", "frame")).alias("first"), F.count(F.lit(1)).alias("copies"))
-            .select("first.doc_id", "frame_id", "first.saved_at", "copies", "first.frame"))
+    group = ["frame_id", "digest", "size"]
+    pictures = with_picture(docs).where("picture is not null")
+    prints = sinks.measured(pictures.select("doc_id", "frame_id", "saved_at", F.sha2("picture", 256).alias("digest"),
+                                            F.length("picture").alias("size")), "picture_prints")
+    repeated = (prints.groupBy(*group).agg(F.min(F.struct("saved_at", "doc_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"r.{c}")) for c in group]
+    members = sinks.measured(prints.alias("p").join(repeated.alias("r"), same).select(
+        "doc_id", (F.col("doc_id") == F.col("first.doc_id")).alias("_first"), "n"), "picture_copies")
+    return (pictures.join(members, "doc_id", "left").where("_first is null or _first")
+            .select("doc_id", "frame_id", "saved_at", F.coalesce("n", F.lit(1)).cast("long").alias("copies"),
+                    wire.base64_text(F.col("picture")).alias("frame")))
 
 
 def upsert_evidence(store: DataFrame, new_docs: DataFrame) -> DataFrame:

@@ -156,6 +156,7 @@ def test_stored_tables_add_up(spark, data_dir):
     assert sorted(first) == sorted(upkeep.restate_violations(spark, root).collect())
 
 
-def test_labels_show_the_class_id():
-    assert label(7).shape == (7, 5) and label(10).shape == (7, 9)
-    assert label(1).sum() == 8 and not np.array_equal(label(6), label(9))
+def test_labels_show_text():
+    assert label("7").shape == (7, 5) and label("10").shape == (7, 9)
+    assert label("1").sum() == 8 and not np.array_equal(label("6"), label("9"))
+    assert np.array_equal(label("Stop line"), label("stop_line"))
