@@ -20,14 +20,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+# Makes Spark delete the shuffle files of a query once it has ended.
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The same rows read from a table in shared storage.
 
     Later steps then neither repeat the work nor depend on the executors that
-    did it.
+    did it, so its shuffle files are released at once.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(RELEASE, "false")
+    conf.set(RELEASE, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(RELEASE, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
