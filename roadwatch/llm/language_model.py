@@ -32,7 +32,6 @@ RANGE_BYTES = 16 << 20     # training text per hash range
 MIN_RANGES = 24
 BATCH_BYTES = 1 << 20      # text handled at once in a task
 HELD_BYTES = 48 << 20      # counts a task gathers before it hands them on
-FRACTION = 1 << 20         # steps per unit in partial sums: a million of them add up exactly
 END = np.uint64(0x5E0E)    # hash of the token after each text
 BEGIN = np.uint64(0xBE61)  # stands before it
 STEP = np.uint64(0xD1B54A32D192ED03)
@@ -151,8 +150,6 @@ def gather(texts: DataFrame, ranges: int, columns: int, keyed, finish, purpose:
         def flush() -> pa.RecordBatch:
             keys, *sums = hashing.summed(*(np.concatenate(c) for c in zip(*held)))
             held.clear()
-            # Whole sums are rounded in the end; low bits of partial ones only fill the shuffle.
-            sums = [np.rint(s * FRACTION) / FRACTION for s in sums]
             part = (keys >> shift).astype(np.int64)
             cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
             pieces = list(zip(cuts[:-1], cuts[1:]))
