@@ -33,7 +33,7 @@ BEFORE = LENGTH - GRAM     # most bytes before the anchor in a string that conta
 MARK = 16                  # prefix hashes are kept for every so many bytes
 SORTED_TOGETHER = 20_000   # surroundings of one anchor run sorted in one task
 BATCH_BYTES = 1 << 20
-_POSITION = np.uint64((1 << 28) - 1)
+_POSITION = np.uint64((1 << 31) - 1)  # no text in a column is longer
 
 
 def find_anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -248,6 +248,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """For rows doc_id and text: ``kept`` (the bytes left), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (removed stretches), one row per input row.
 
+    ``text`` is what is left as text, without characters of which only a part is.
+
     Null texts are empty.  A repeated row is a second place where its text
     occurs, so both lose all strings of LENGTH bytes.
     """
@@ -272,21 +274,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                         done = end
                 out.append((b"".join([*kept, text[done:]]), len(text), removed, stretches))
                 if len(out) == 256 or k == batch.num_rows - 1:
-                    columns = zip(*out)
+                    kept, *counts = zip(*out)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(k + 1 - len(out), len(out)),
-                         pa.array(next(columns), pa.binary()),
-                         *(pa.array(c, pa.int64()) for c in columns)],
-                        names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                        [batch.column(0).slice(k + 1 - len(out), len(out)), pa.array(kept, pa.binary()),
+                         *(pa.array(c, pa.int64()) for c in counts),
+                         pa.array([b.decode("utf-8", "ignore") for b in kept], pa.string())],
+                        names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "text"])
                     out = []
 
     same = [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("doc_id", "text_hash")]
     return (keyed.alias("d").join(repeated_spans(keyed).alias("s"), same, "left")
             .select("d.doc_id", "d.text", "s.spans")
-            .mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+            .mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, "
+                             "text string"))
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that occur twice."""
     return remove_repeats(table(spark, root, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text")
