@@ -24,7 +24,6 @@ from roadwatch.llm.tables import table, written
 UNKNOWN = "und"
 CELLS = 1 << 16            # hashed trigrams
 FIT_TEXTS = 400            # labelled texts per language that the trigram model learns from
-FIT_CHARS = 20_000         # characters of each
 TEXT_WEIGHT = 60           # a text counts as so many independent trigrams at most
 SMOOTHING = 20.0           # texts' worth of the wider group's frequencies
 WORDLESS = 100.0           # evidence for ``und`` when a text has no letters at all
@@ -57,16 +56,30 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     sample = (rows.join(F.broadcast(sizes), "label")
               .where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < FIT_TEXTS / F.col("n") * (1 << 20))
-              .select("label", F.left("text", F.lit(FIT_CHARS)).alias("text")))
+              .select("label", "text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Trigrams per label; a text counts as a whole, however long it is."""
+        for batch in batches:
+            for part in hashing.slices(batch, 1, BATCH_BYTES):
+                cells, owner, _ = trigrams(part.column(1).to_pylist())
+                kinds = part.column(0).dictionary_encode()
+                label = kinds.indices.to_numpy()[owner]
+                counts = [np.bincount(cells[label == k], minlength=CELLS) for k in range(len(kinds.dictionary))]
+                yield pa.RecordBatch.from_arrays(
+                    [kinds.dictionary, pa.array([c.astype("<i8").tobytes() for c in counts], pa.binary())],
+                    names=["label", "counts"])
 
     def learn(texts: pa.Table) -> pa.Table:
-        cells, *_ = trigrams(texts.column("text").to_pylist())
-        counts = np.bincount(cells, minlength=CELLS) + 0.02
+        counts = np.full(CELLS, 0.02)
+        for part in texts.column("counts"):
+            counts += np.frombuffer(part.as_py(), dtype="<i8")
         likely = np.log(counts / counts.sum()).astype(np.float32)
         return pa.table({"label": [texts.column("label")[0].as_py()], "likely": [likely.tobytes()]})
 
     # One row a language.
-    learned = sorted(sample.groupBy("label").applyInArrow(learn, "label string, likely binary").collect())
+    learned = sorted(sample.mapInArrow(count, "label string, counts binary").groupBy("label")
+                     .applyInArrow(learn, "label string, likely binary").collect())
     likelihood = [np.frombuffer(r.likely, dtype=np.float32) for r in learned]
     likelihood.append(np.full(CELLS, -np.log(CELLS)))
     return [*(r.label for r in learned), UNKNOWN], np.array(likelihood, dtype=np.float32)
