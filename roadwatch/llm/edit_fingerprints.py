@@ -30,28 +30,36 @@ from roadwatch.llm.similarity_join import BLOCK_TEXTS, candidate_links, in_block
 from roadwatch.llm.tables import table, written
 
 SAMPLES = 256
+WALKS = 4             # each gives a quarter of the samples
 BAND = 8
 CLASSES = 32          # characters are told apart by 32 hash classes in the coins
-PERIOD = 1 << 15      # after so many steps the coins repeat
+PERIOD = 1 << 12      # after so many steps the coins repeat
 HORIZON = 1 << 40     # longest walk in steps
 NEAR = 0.8            # likeness of near copies
+SIDE_BY_SIDE = 24     # texts of similar length that are walked together, at least
+BATCH_CHARS = 1 << 20
 # Number of equal hex digits in two bytes, by their exclusive or.
 EQUAL_DIGITS = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], dtype=np.uint8)
 
 
 class Walker:
+    """Independent walks: where one falls out of step after an edit, others do not."""
+
     def __init__(self, seed: int = 11):
         rng = np.random.default_rng(seed)
-        coins = rng.integers(0, 2, (PERIOD, CLASSES), dtype=np.uint8).astype(bool)
-        coins[-1] = True
-        # For each step and class: the step after the next coin that says "move".
-        ahead = np.where(coins, np.arange(PERIOD)[:, None], PERIOD)
-        ahead = np.minimum.accumulate(ahead[::-1], axis=0)[::-1] + 1
-        # A state is a list of the states that each class leads to, then its own step.
-        self.states: list[list] = [[] for _ in range(PERIOD)]
-        for step, targets in enumerate((ahead % PERIOD).tolist()):
-            self.states[step].extend([self.states[t] for t in targets])
-            self.states[step].append(step)
+        coins = rng.integers(0, 2, (WALKS, PERIOD, CLASSES), dtype=np.uint8).astype(bool)
+        coins[:, -1] = True
+        # For each step and class: how many steps until the walk has moved on.
+        steps = np.arange(PERIOD)[:, None]
+        ahead = np.where(coins, steps, PERIOD)
+        moves = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1] + 1 - steps
+        self.moves = moves.astype(np.int64).ravel()
+        # The same for one text: a state is a list of the states each class leads to, then its own step.
+        self.states = [[[] for _ in range(PERIOD)] for _ in range(WALKS)]
+        for states, jumps in zip(self.states, moves.tolist()):
+            for step, jump in enumerate(jumps):
+                states[step].extend([states[(step + j) % PERIOD] for j in jump])
+                states[step].append(step)
         # Each sample's step for a walk of n steps is the one below n with the
         # smallest hash: equal for walks of similar length, uniform for all.
         # Only steps that beat all before them matter; gaps between them are
@@ -64,22 +72,56 @@ class Walker:
             self.records[:, k] = np.minimum(np.maximum(jump, last + 1), HORIZON)
         self.salt = rng.integers(1, 1 << 62, SAMPLES, dtype=np.uint64)
 
-    def walk(self, chars: np.ndarray, start: int = 0) -> np.ndarray:
-        """The step at which the walk leaves each character, counted from ``start``."""
-        classes = (mix(chars) & np.uint64(CLASSES - 1)).astype(np.uint8).tobytes()
-        path = accumulate(classes, getitem, initial=self.states[start % PERIOD])
-        steps = np.fromiter(map(itemgetter(CLASSES), path), np.int64, len(chars) + 1)
-        moved = np.diff(steps)
-        moved[moved <= 0] += PERIOD
-        return start + np.cumsum(moved)
+    def walk(self, texts: list[np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
+        """Per text and walk (rows), the step at which it leaves each character.
+
+        ``starts`` holds the first step of each walk (columns) for each text.
+        Texts of similar length take each step together.
+        """
+        found: list = [None] * len(texts)
+        classes = [(mix(t) & np.uint64(CLASSES - 1)).astype(np.uint8) for t in texts]
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        while len(order):
+            similar = order[:np.searchsorted(-sizes[order], -(sizes[order[0]] // 2), side="right")]
+            order = order[len(similar):]
+            if len(similar) < SIDE_BY_SIDE:
+                for k in similar:
+                    found[k] = self.walk_alone(classes[k], starts[k])
+                continue
+            table = np.zeros((sizes[similar[0]], len(similar)), dtype=np.int64)
+            for column, k in enumerate(similar):
+                table[:sizes[k], column] = classes[k]
+            left = np.searchsorted(-sizes[similar], -np.arange(len(table)), side="left")
+            at = np.ascontiguousarray(starts[similar].T)
+            out = np.zeros((len(table), WALKS, len(similar)), dtype=np.int64)
+            base = np.arange(WALKS)[:, None] * (PERIOD * CLASSES)
+            for step, (row, n) in enumerate(zip(table, left.tolist())):
+                now = at[:, :n]
+                now += self.moves.take((now & (PERIOD - 1)) * CLASSES + (base + row[:n]))
+                out[step, :, :n] = now
+            for column, k in enumerate(similar):
+                found[k] = out[:sizes[k], :, column].T
+        return found
+
+    def walk_alone(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        leaves, data = np.zeros((WALKS, len(classes)), dtype=np.int64), classes.tobytes()
+        for walk, (states, start) in enumerate(zip(self.states, starts.tolist())):
+            path = accumulate(data, getitem, initial=states[start % PERIOD])
+            moved = np.diff(np.fromiter(map(itemgetter(CLASSES), path), np.int64, len(classes) + 1))
+            moved[moved <= 0] += PERIOD
+            leaves[walk] = start + np.cumsum(moved)
+        return leaves
 
     def sample(self, chars: np.ndarray, leaves: np.ndarray) -> str:
         if not len(chars):
             return "0" * SAMPLES
-        fits = (self.records < leaves[-1]).sum(axis=1) - 1
+        own = np.arange(SAMPLES) // (SAMPLES // WALKS)   # the walk of each sample
+        fits = (self.records < leaves[own, -1][:, None]).sum(axis=1) - 1
         steps = self.records[np.arange(SAMPLES), fits]
-        seen = chars[np.searchsorted(leaves, steps, side="right")].astype(np.uint64)
-        notes = mix(seen * np.uint64(0x9E3779B97F4A7C15) + steps.astype(np.uint64) + self.salt)
+        at = np.concatenate([np.searchsorted(row, part, side="right")
+                             for row, part in zip(leaves, steps.reshape(WALKS, -1))])
+        notes = mix(chars[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + steps.astype(np.uint64) + self.salt)
         digits = (notes >> np.uint64(60)).astype(np.uint8)
         return (digits + np.where(digits < 10, 48, 87).astype(np.uint8)).tobytes().decode()
 
@@ -108,22 +150,24 @@ RESULT_COLUMNS = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint
                   "edge int, text string")
 
 
-def compare(doc_id: int | None, text: str, following: str, known: tuple | None = None) -> tuple:
-    """A result row, and chars, steps and fingerprint of ``following`` for the next call."""
-    w = walker()
-    read = lambda t: (c := characters(t), s := w.walk(c), w.sample(c, s))
-    chars, leaves, print_ = known or read(text)
-    after = read(following)
-    taken = len(chars) // 2
-    kept = len(chars) - taken
-    edited = np.concatenate([chars[:kept], after[0][:taken]])
-    # The walk over the kept part is the same; it goes on from there.
-    start = int(leaves[kept - 1]) if kept else 0
-    steps = np.concatenate([leaves[:kept], w.walk(after[0][:taken], start)])
-    edited_print = w.sample(edited, steps)
-    digest = hashlib.sha256((text[:kept] + following[:taken]).encode("utf-8", "replace"))
-    return (doc_id, len(chars), digest.digest(), bytes.fromhex(print_), bytes.fromhex(edited_print),
-            likeness(print_, edited_print), likeness(print_, after[2]), 0, None), after
+def compare(ids: list[int | None], texts: list[str]) -> list[tuple]:
+    """A result row for each text but the last, which only follows the others."""
+    w, chars = walker(), [characters(t) for t in texts]
+    leaves = w.walk(chars, np.zeros((len(texts), WALKS), dtype=np.int64))
+    prints = [w.sample(*text) for text in zip(chars, leaves)]
+    taken = [len(c) // 2 for c in chars[:-1]]
+    kept = [len(c) - n for c, n in zip(chars, taken)]
+    # The walks over the kept part are the same; they go on from there.
+    heads = [after[:n] for after, n in zip(chars[1:], taken)]
+    starts = [own[:, n - 1] if n else np.zeros(WALKS, np.int64) for own, n in zip(leaves, kept)]
+    ends = w.walk(heads, np.array(starts).reshape(-1, WALKS))
+    found = []
+    for k, (n, head, end) in enumerate(zip(kept, heads, ends)):
+        edited = w.sample(np.concatenate([chars[k][:n], head]), np.concatenate([leaves[k][:, :n], end], axis=1))
+        digest = hashlib.sha256((texts[k][:n] + texts[k + 1][:taken[k]]).encode("utf-8", "replace"))
+        found.append((ids[k], len(chars[k]), digest.digest(), bytes.fromhex(prints[k]), bytes.fromhex(edited),
+                      likeness(prints[k], edited), likeness(prints[k], prints[k + 1]), 0, None))
+    return found
 
 
 def compare_with_next(documents: DataFrame) -> DataFrame:
@@ -147,28 +191,27 @@ def compared(documents: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, last, known = [], None, None
+        ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                if last is None:
-                    out.append((doc_id, None, None, None, None, None, None, 1, text))
-                else:
-                    row, known = compare(*last, text, known)
-                    out.append(row)
-                last = (doc_id, text)
-                if len(out) >= 1000:
-                    yield rows(out)
-                    out = []
-        if last is not None:
-            out.append((last[0], None, None, None, None, None, None, 2, last[1]))
-        if out:
-            yield rows(out)
+                if not ids:
+                    yield rows([(doc_id, None, None, None, None, None, None, 1, text)])
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
+                if len(ids) > 1 and size >= BATCH_CHARS:
+                    yield rows(compare(ids, texts))
+                    ids, texts, size = ids[-1:], texts[-1:], len(text)
+        if len(ids) > 1:
+            yield rows(compare(ids, texts))
+        if ids:
+            yield rows([(ids[-1], None, None, None, None, None, None, 2, texts[-1])])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield rows([compare(row["doc_id"], row["text"], row["following"])[0]])
+                yield rows(compare([row["doc_id"], None], [row["text"], row["following"]]))
 
     ordered = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
@@ -196,12 +239,13 @@ def near_classes(prints: DataFrame, threshold: float = NEAR) -> DataFrame:
     Texts that share a band of digits are candidates, and every two of them are
     compared over all samples, in blocks of bounded size.  Texts connected by a
     likeness of at least ``threshold`` share the class_id, the smallest doc_id
-    among them.  Two texts at 0.8 share no band once in 800 times.
+    among them.  Of two texts the walk that stayed in step best decides: an edit
+    that throws one walk out of step for long hardly ever does so to all.
     """
 
     def alike(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        equal = EQUAL_DIGITS[values[a] ^ values[b]].sum(axis=1)
-        return np.flatnonzero((16 * equal / SAMPLES - 1) / 15 >= threshold)
+        equal = EQUAL_DIGITS[values[a] ^ values[b]].reshape(len(a), WALKS, SAMPLES // WALKS // 2).sum(axis=2).max(axis=1)
+        return np.flatnonzero((16 * equal / (SAMPLES // WALKS) - 1) / 15 >= threshold)
 
     texts = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
                     .select(F.xxhash64("fingerprint").alias("id"), "first",

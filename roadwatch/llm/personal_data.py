@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ MAX_WORDS = 6
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9][0-9.]*")
-_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")  # possessive, so that long runs of digits hold no states
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
@@ -43,7 +45,8 @@ def luhn(digits: str) -> bool:
 
 
 def _byte(part: str) -> bool:
-    return len(part.lstrip("0")) <= 3 and int(part) <= 255
+    part = part.lstrip("0")
+    return len(part) <= 3 and int(part or 0) <= 255
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -94,22 +97,28 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 CUES = (r"e-?mail|mail|contact", r"ip|host|server|address", r"card|visa|amex|payment",
         r"tel|phone|call|mobile|fax", r"token|key|secret|password|apikey|api_key")
 _CUES = [re.compile(rf"(?i)(?:{cue})[\s:=\"']*\Z") for cue in CUES]
+_TOKEN = re.compile(r"[A-Za-z0-9_/+=-]{20,}\Z")
 _HEX = re.compile(r"(?i)[0-9a-f]{24,}\Z")
 _SEPARATED = re.compile(r"\+?[\s().0-9-]+\Z")
 _MAIL_LIKE = re.compile(r"[^@\s]+@[^@\s]+\.[^@\s]+\Z")
 
 
-def span_features(span: str, before: str, words: int) -> np.ndarray:
-    """What a candidate span looks like as a whole."""
+def cues(before: str) -> tuple[bool, ...]:
+    return tuple(bool(cue.search(before)) for cue in _CUES)
+
+
+def span_features(span: str, announced: tuple[bool, ...], words: int) -> np.ndarray:
+    """What a candidate span looks like as a whole; ``announced`` tells the cues before it."""
     digits = _DIGITS.sub("", span)
     n = len(digits)
-    quad = span.split(".")
+    quad = span.split(".") if words == 1 else ()
     return np.array([
         1.0, words == 1, words > 2, n == 0, 1 <= n < 9, 9 <= n <= 12, 13 <= n <= 19, n > 19,
         13 <= n <= 19 and luhn(digits), span.startswith("+"), bool(_SEPARATED.match(span)),
         bool(_MAIL_LIKE.match(span)), bool(_HEX.match(span)) and 0 < n < len(span),
+        n > 2 and len(span) - n > 8 and bool(_TOKEN.match(span)),
         len(quad) == 4 and all(p.isdecimal() and p.isascii() and _byte(p) for p in quad),
-        *(bool(cue.search(before)) for cue in _CUES)], dtype=float)
+        *announced], dtype=float)
 
 
 class SpanModel:
@@ -124,30 +133,43 @@ class SpanModel:
         for i in range(len(words)):
             for j in range(i + 1, min(len(words), i + MAX_WORDS) + 1):
                 start, end = trimmed(text, words[i][0], words[j - 1][1])
-                x = span_features(text[start:end], text[max(0, start - 24):start], j - i)
+                x = span_features(text[start:end], cues(text[max(0, start - 24):start]), j - i)
                 score = self.weights @ x
                 if j - i > 1:
                     score[0] = -np.inf
                 found[i, j] = x, score
         return found
 
-    def best(self, text: str, words: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
-        """The most probable division into spans, without the empty kind."""
-        best = np.full((len(words) + 1, len(KINDS) + 1), -np.inf)
-        best[0, 0] = 0.0
-        back: dict[tuple[int, int], tuple[int, int]] = {}
-        for (i, j), (_, score) in sorted(self.scores(text, words).items(), key=lambda s: s[0][1]):
-            reach = best[i][:, None] + self.moves
-            total = reach.max(axis=0) + score
-            for kind in np.flatnonzero(total > best[j]):
-                best[j, kind] = total[kind]
-                back[j, int(kind)] = i, int(reach[:, kind].argmax())
-        spans, j, kind = [], len(words), int(best[len(words)].argmax())
-        while j:
-            i, previous = back[j, kind]
-            if kind:
-                spans.append((KINDS[kind - 1], *trimmed(text, words[i][0], words[j - 1][1])))
-            j, kind = i, previous
+    def best(self, text: str, words: Iterable[tuple[int, int]]) -> list[tuple[str, int, int]]:
+        """The most probable division into spans, without the empty kind.
+
+        Scores are computed as the words arrive.  Only the last MAX_WORDS places
+        and the spans on their best paths are held, so a table of numbers of any
+        length takes little memory.
+        """
+        size = len(KINDS) + 1
+        score, paths = np.full(size, -np.inf), [None] * size
+        score[0] = 0.0
+        places: deque = deque(maxlen=MAX_WORDS)
+        for first, last in words:
+            reach = score[:, None] + self.moves
+            places.append((first, reach.max(axis=0), [paths[k] for k in reach.argmax(axis=0)], {}))
+            score, paths = np.full(size, -np.inf), [None] * size
+            for k, (begin, reached, before, known) in enumerate(places):
+                start, end = trimmed(text, begin, last)
+                if start not in known:
+                    known[start] = cues(text[max(0, start - 24):start])
+                n = len(places) - k
+                total = reached + self.weights @ span_features(text[start:end], known[start], n)
+                if n > 1:
+                    total[0] = -np.inf
+                for kind in np.flatnonzero(total > score):
+                    score[kind] = total[kind]
+                    paths[kind] = (before[kind], (KINDS[kind - 1], start, end)) if kind else before[0]
+        spans, path = [], paths[int(score.argmax())]
+        while path:
+            path, span = path
+            spans.append(span)
         return spans[::-1]
 
     def gradient(self, text: str, words: list, gold: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -195,15 +217,23 @@ def made_up_examples(count: int, seed: int = 5) -> Iterator[tuple[str, list, dic
         digits = next(head + d for d in "0123456789" if luhn(head + d))
         return rng.choice([digits, " ".join(digits[k:k + 4] for k in range(0, 16, 4))])
 
+    def secret() -> str:
+        letters = rng.choice(["0123456789abcdef", "0123456789ABCDEF", "0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"])
+        value = "".join(rng.choice(letters) for _ in range(rng.randint(24, 64)))
+        quote = rng.choice(["", '"', "'"])
+        return f"{quote}{rng.choice(['', '', 'pk_', 'id-'])}{value}7a{quote}"
+
     makers = [
         lambda: rng.choice([number(rng.randint(1, 8)), f"{number(2)}.{number(2)}", f"v{number(2)}",
                             f"{number(4)}-{number(2)}-{number(2)}", number(16) + "7",
-                            "@" + rng.choice(["home", "noon"]), f"{number(3)}.999.{number(4)}.1"]),
+                            "@" + rng.choice(["home", "noon"]), f"{number(3)}.999.{number(4)}.1",
+                            f"{rng.choice(['report', 'Chapter', 'img'])}_{number(rng.randint(1, 4))}",
+                            f"www.site{number(1)}.example.com/page/{number(3)}"]),
         lambda: f"{rng.choice(['ann', 'jo.li', 'x'])}{number(2)}@mail{number(1)}.example.com",
         lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         card,
         lambda: f"+{rng.randint(1, 99)} ({number(3)}) {number(3)}-{number(4)}",
-        lambda: f'"{rng.getrandbits(160):040x}"']
+        secret]
     cues = ["", "mail: ", "host ", "card ", "phone ", "token = "]
     for _ in range(count):
         text, words, gold = "", [], {}
@@ -226,7 +256,7 @@ def made_up_examples(count: int, seed: int = 5) -> Iterator[tuple[str, list, dic
 def span_model(examples: int = 150, rounds: int = 8) -> SpanModel:
     """Trained by gradient ascent with steps that shrink per weight."""
     size = len(KINDS) + 1
-    model = SpanModel(np.zeros((size, len(span_features("0", "", 1)))), np.zeros((size, size)))
+    model = SpanModel(np.zeros((size, len(span_features("0", cues(""), 1)))), np.zeros((size, size)))
     seen = [np.full_like(model.weights, 1e-2), np.full_like(model.moves, 1e-2)]
     data = list(made_up_examples(examples))
     for _ in range(rounds):
@@ -244,23 +274,22 @@ def all_spans(text: str, model: SpanModel) -> tuple[list, list]:
         return [], []
     base = pattern_spans(text)
     taken = sorted((start, end) for _, start, end in base)
-    added, run, k = [], [], 0
+    added = []
+    for marked, run in groupby(free_words(text, taken), key=lambda word: word[0]):
+        if marked:
+            added += model.best(text, (word[1] for word in run))
+    return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
-    def close() -> None:
-        if run:
-            added.extend(model.best(text, run))
-            run.clear()
 
+def free_words(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[bool, tuple[int, int]]]:
+    """All words in order, and whether the model should read them: they have a
+    digit or an ``@`` and touch no span in ``taken``."""
+    k = 0
     for word in _WORD.finditer(text):
         while k < len(taken) and taken[k][1] <= word.start():
             k += 1
         free = k == len(taken) or taken[k][0] >= word.end()
-        if free and _MARKED.search(word.group()):
-            run.append(word.span())
-        else:
-            close()
-    close()
-    return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
+        yield free and bool(_MARKED.search(word.group())), word.span()
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

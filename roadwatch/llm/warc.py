@@ -17,6 +17,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -37,12 +38,13 @@ RECORD = ("record_id string, uri string, record_type string, refers_to string, "
 
 
 def record_bytes(record_id: str, uri: str | None, payload: bytes | None, digest: str,
-                 payload_bytes: int, refers_to: str | None) -> bytes:
+                 payload_bytes: int, refers_to: str | None, date: str) -> bytes:
     """One WARC record.  A revisit has no payload of its own; its digest and
     length are those of the payload it refers to."""
     kind = "response" if refers_to is None else "revisit"
     block = (payload or b"") if refers_to is None else b""
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:record:{quote(record_id)}>",
+             f"WARC-Date: {date}",
              f"WARC-Target-URI: {quote(uri or '', safe=':/?#[]@!$&()*+,;=%')}",
              f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Payload-Length: {payload_bytes}"]
     if refers_to is not None:
@@ -110,9 +112,13 @@ def seek_table(source: pa.NativeFile) -> list[tuple[int, int]]:
     return list(zip(starts, sizes))
 
 
-def write_bundles(records: DataFrame, folder: str) -> DataFrame:
+def write_bundles(records: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:
     """Writes records (record_id, uri, payload, payload_digest, payload_bytes,
-    refers_to) and returns their index, read from a committed table."""
+    refers_to) and returns their index, read from a committed table.
+
+    ``date`` is when the payloads were captured; by default now.
+    """
+    stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle, data, held = None, bytearray(), []
@@ -128,7 +134,7 @@ def write_bundles(records: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {n: c[k].as_py() for n, c in zip(batch.schema.names, batch.columns)}
-                record = record_bytes(**row)
+                record = record_bytes(**row, date=stamp)
                 if bundle is None:
                     bundle = BundleWriter(folder)
                 held.append((row["record_id"], len(data), len(record)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -71,7 +72,8 @@ def test_repeated_strings_are_removed(documents, rows, empty):
         kept = bytes(np.frombuffer(d, np.uint8)[~gone])
         wanted[i, kept, len(d), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())] += 1
     found = repeated_text.remove_repeats(documents).collect()
-    assert Counter((r.doc_id, bytes(r.kept), *r[2:]) for r in found) == wanted
+    assert Counter((r.doc_id, bytes(r.kept), *r[2:5]) for r in found) == wanted
+    assert all(r.text == bytes(r.kept).decode(errors="ignore") for r in found)
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
@@ -245,3 +247,19 @@ def test_span_hashes_do_not_depend_on_place():
     data = np.frombuffer(b"abcabcXabc", dtype=np.uint8)
     found = hashing.span_hashes(hashing.byte_sums(data), np.array([0, 3, 7, 1]), np.array([3, 6, 10, 4]))
     assert found[0] == found[1] == found[2] != found[3]
+
+
+def test_texts_with_few_changed_words_are_found(spark):
+    """At least nine in ten copies with 1 to 5 changed words share a class with the original."""
+    rng, texts = random.Random(6), []
+    for k in range(200):
+        original = words(1000 + k, 150 if k % 2 else 500).split()
+        changed = original.copy()
+        for _ in range(1 + k // 2 % 5):
+            changed[rng.randrange(len(changed))] = words(5000 + rng.randrange(10 ** 6), 1)
+        texts += [(k, " ".join(original)), (10_000 + k, " ".join(changed))]
+    found = edit_fingerprints.near_classes(edit_fingerprints.compared(
+        spark.createDataFrame(texts, "doc_id long, text string"))).collect()
+    classes = {r.doc_id: r.class_id for r in found}
+    assert sum(classes[k] == classes[10_000 + k] for k in range(200)) >= 180
+    assert len({classes[k] for k in range(200)}) == 200  # different texts stay apart

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import re
 
 import pytest
@@ -146,3 +147,29 @@ def test_pipeline_keeps_clean_documents_once(spark, documents, scratch):
     assert len(kept) == len(set(kept))
     # 4 holds the benchmark item; 20 and 21 are copies; 25 to 27 have no words.
     assert set(range(10)) - {4} <= set(kept) and not {4, 20, 21, 25, 26, 27} & set(kept)
+
+
+def test_secrets_of_unseen_forms():
+    """Invented secrets in forms that the training examples do not have."""
+    rng, model = random.Random(3), personal_data.span_model()
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    forms = [lambda: "KEYX" + pick(upper, 16) + "7", lambda: "tok_" + pick(upper + upper.lower(), 35) + "8",
+             lambda: "-".join(f"{rng.getrandbits(4 * n):0{n}x}" for n in (8, 4, 4, 4, 12)),
+             lambda: pick(upper + upper.lower() + "/+", 42) + "3="]
+    found = [any(kind == "secret" for kind, *_ in personal_data.all_spans(f"my password is {form()}, ok", model)[1])
+             for form in forms for _ in range(25)]
+    assert sum(found) >= 90
+
+
+def test_long_tables_of_numbers_take_little_memory():
+    model = personal_data.span_model()
+    assert personal_data.all_spans("1.2.3." + "0" * 5000, model)[0] == [("ip", 0, 5006)]
+    peaks = []
+    for n in (2000, 8000):
+        text = "7 12 305 " * n
+        tracemalloc.start()
+        personal_data.all_spans(text, model)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0] + 100_000
