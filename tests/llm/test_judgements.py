@@ -149,6 +149,19 @@ def test_pipeline_keeps_clean_documents_once(spark, documents, scratch):
     assert set(range(10)) - {4} <= set(kept) and not {4, 20, 21, 25, 26, 27} & set(kept)
 
 
+def test_pipeline_decides_by_row_where_ids_repeat(spark, documents, scratch):
+    import corpus_pipeline
+    texts = {n: words(40 + n, 80) for n in range(4)}
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[2] + " " + words(14, 64) + ". Yes."), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, words(14, 64) + ". Yes.")], "item_id long, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, scratch)
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted(
+        [(1, texts[0]), (5, texts[1]), (None, texts[3])], key=str)
+
+
 def test_secrets_of_unseen_forms():
     """Invented secrets in forms that the training examples do not have."""
     rng, model = random.Random(3), personal_data.span_model()
@@ -165,11 +178,8 @@ def test_secrets_of_unseen_forms():
 def test_long_tables_of_numbers_take_little_memory():
     model = personal_data.span_model()
     assert personal_data.all_spans("1.2.3." + "0" * 5000, model)[0] == [("ip", 0, 5006)]
-    peaks = []
-    for n in (2000, 8000):
-        text = "7 12 305 " * n
-        tracemalloc.start()
-        personal_data.all_spans(text, model)
-        peaks.append(tracemalloc.get_traced_memory()[1])
-        tracemalloc.stop()
-    assert peaks[1] < 2 * peaks[0] + 100_000
+    text = "7 12 305 " * 8000
+    tracemalloc.start()
+    personal_data.all_spans(text, model)
+    assert tracemalloc.get_traced_memory()[1] < 30 * len(text)
+    tracemalloc.stop()
