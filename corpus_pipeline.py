@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import bpe, decontamination, language, personal_data, similarity_join
@@ -21,23 +21,34 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language.keep_identified(docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of similar ones.
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row``, a number that no two rows share.
 
-    Of rows that share a doc_id one stays; rows without doc_id all stay.
+    Decisions are taken by it, so they hold for rows whose doc_id is missing or
+    not unique.  The numbers are stored, since Spark may count anew in each query.
     """
-    others = (similarity_join.join_similar(docs).where("class_id <> doc_id")
-              .select("doc_id").distinct())
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_number", number)
-            .where("_number = 1 or doc_id is null").select(*docs.columns))
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest doc_id of each group of similar ones, and repeated rows once."""
+    rows = numbered(docs)
+    classes = similarity_join.join_similar(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = (rows.select("_row", "doc_id", F.xxhash64("text").alias("text"))
+            .join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+            .groupBy("class_id").agg(F.min_by(F.struct("_row", "doc_id", "text"), F.struct(
+                F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first.*"))
+    # Texts of few words are similar to nothing, so a repeated row may still be there twice.
+    once = kept.groupBy("doc_id", "text", F.when(F.col("doc_id").isNull(), F.col("_row"))).agg(F.min("_row").alias("_row"))
+    return rows.join(once.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
+    rows = numbered(docs)
     items = decontamination.split_items(table(spark, sf_dir, "benchmark"))
-    leaks = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), items)
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
