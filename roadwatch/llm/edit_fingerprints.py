@@ -37,7 +37,7 @@ PERIOD = 1 << 12      # after so many steps the coins repeat
 HORIZON = 1 << 40     # longest walk in steps
 NEAR = 0.8            # likeness of near copies
 SIDE_BY_SIDE = 24     # texts of similar length that are walked together, at least
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 3 << 20
 # Number of equal hex digits in two bytes, by their exclusive or.
 EQUAL_DIGITS = np.array([(x < 16) + (x % 16 == 0) for x in range(256)], dtype=np.uint8)
 
@@ -53,7 +53,7 @@ class Walker:
         steps = np.arange(PERIOD)[:, None]
         ahead = np.where(coins, steps, PERIOD)
         moves = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1] + 1 - steps
-        self.moves = moves.astype(np.int64).ravel()
+        self.moves = moves.astype(np.int32).ravel()
         # The same for one text: a state is a list of the states each class leads to, then its own step.
         self.states = [[[] for _ in range(PERIOD)] for _ in range(WALKS)]
         for states, jumps in zip(self.states, moves.tolist()):
@@ -89,16 +89,21 @@ class Walker:
                 for k in similar:
                     found[k] = self.walk_alone(classes[k], starts[k])
                 continue
-            table = np.zeros((sizes[similar[0]], len(similar)), dtype=np.int64)
+            table = np.zeros((sizes[similar[0]], len(similar)), dtype=np.int32)
             for column, k in enumerate(similar):
                 table[:sizes[k], column] = classes[k]
             left = np.searchsorted(-sizes[similar], -np.arange(len(table)), side="left")
-            at = np.ascontiguousarray(starts[similar].T)
-            out = np.zeros((len(table), WALKS, len(similar)), dtype=np.int64)
-            base = np.arange(WALKS)[:, None] * (PERIOD * CLASSES)
+            # Walks of texts this short end long before 2**31 steps.
+            at = np.ascontiguousarray(starts[similar].T.astype(np.int32))
+            out = np.empty((len(table), WALKS, len(similar)), dtype=np.int32)
+            base = np.arange(WALKS, dtype=np.int32)[:, None] * np.int32(PERIOD * CLASSES)
             for step, (row, n) in enumerate(zip(table, left.tolist())):
                 now = at[:, :n]
-                now += self.moves.take((now & (PERIOD - 1)) * CLASSES + (base + row[:n]))
+                place = now & np.int32(PERIOD - 1)
+                place *= np.int32(CLASSES)
+                place += base
+                place += row[:n]
+                now += self.moves.take(place, mode="clip")
                 out[step, :, :n] = now
             for column, k in enumerate(similar):
                 found[k] = out[:sizes[k], :, column].T
