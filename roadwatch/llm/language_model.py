@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import io
 import math
+import mmap
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -109,6 +110,9 @@ class Table:
                 hit = stored[0][at] == keys[low:high]
                 for column, values in zip(found, stored[1:]):
                     column[order[low:high]] = np.where(hit, values[at], 0)
+                for mapped in stored:
+                    if isinstance(mapped.base, mmap.mmap):  # its pages stay in the machine's file cache
+                        mapped.base.madvise(mmap.MADV_DONTNEED)
         return found
 
 
