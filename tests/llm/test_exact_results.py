@@ -199,6 +199,27 @@ def test_documents_are_scored_by_two_words_of_context(spark, scratch):
     assert scores[0] > scores[80] + 0.5 and scores[40] > scores[81] + 0.5
 
 
+def test_corpus_scores_equal_those_of_stored_tables(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE", 100)
+    rng = np.random.default_rng(7)
+    rows = [(k, k % 4 == 1, " ".join(f"w{w % (90 if k % 4 == 1 else 70)}" for w in rng.zipf(1.5, k % 23)))
+            for k in range(400)] + [(None, True, None), (None, False, None), (5, False, "same"), (5, False, "same")]
+    texts = spark.createDataFrame(rows, "doc_id long, held_out boolean, text string").repartition(3)
+    learned = texts.where("not held_out").select("text")
+    assert len(language_model.counted(learned, 32, 1).frequent) > 3  # these are dealt to several tasks
+    wanted = language_model.score_texts(texts, language_model.train(learned)).collect()
+    found = language_model.score_corpus(texts).collect()
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.held_out, r.n_tokens)
+    assert len(found) == len(wanted) == len(rows)
+    for a, b in zip(sorted(found, key=key), sorted(wanted, key=key)):
+        assert key(a) == key(b) and a.n_known == b.n_known
+        assert math.isclose(a.base_score, b.base_score, rel_tol=1e-9)
+        assert math.isclose(a.score, b.score, rel_tol=1e-6)
+    assert language_model.score_corpus(texts.limit(0)).count() == 0
+    nothing = language_model.score_corpus(texts.where("doc_id = 1")).collect()
+    assert [(r.n_known, r.train_tokens) for r in nothing] == [(0, 0)]
+
+
 def test_edit_fingerprints(documents, rows, empty):
     found = edit_fingerprints.compare_with_next(documents).collect()
     assert len(found) == len(rows)
