@@ -36,18 +36,24 @@ def normalize_frames(frames: DataFrame, image: str = "image", size=(640, 640), q
                      decoder=None, encoder=None) -> DataFrame:
     """Stretch decodable frames to ``size`` (aspect ratio ignored) and re-encode them.
 
-    Adds ``normalized`` (null where the frame does not decode).
+    Adds ``normalized`` (null where the frame does not decode).  An encoder that
+    has ``encode_stretched`` gets the frame as it is and stretches it itself.
     """
     dec, enc = decoder or PpmCodec(), encoder or PngCodec()
     width, height = size
 
+    def encoded(img: np.ndarray) -> bytes:
+        if hasattr(enc, "encode_stretched"):
+            return enc.encode_stretched(img, width, height, quality)
+        return enc.encode(stretch(img, width, height), quality)
+
     @F.pandas_udf(T.BinaryType())
     def norm(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
             out = []
             for data in s:
                 img = dec.decode(data)
-                out.append(None if img is None else enc.encode(stretch(img, width, height), quality))
+                out.append(None if img is None else encoded(img))
             yield pd.Series(out, dtype=object)
 
     return frames.withColumn("normalized", norm.asNondeterministic()(F.col(image)))

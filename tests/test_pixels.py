@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import types
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadwatch.functions import imaging
 from roadwatch.functions.imaging import PPM_HEADER, PngCodec, PpmCodec, class_colour, draw_boxes, label, stretch
 from roadwatch.operators import pixels
 from roadwatch.operators.detector import OnnxDetector
@@ -29,6 +33,33 @@ def test_codecs_round_trip():
     assert PpmCodec().decode(PpmCodec().encode(img)[:-1]) is None
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (12, 16), (16, 24), (47, 30), (48, 64), (90, 70)])
+def test_stretching_does_not_compress_repeated_rows(shape, monkeypatch):
+    img = np.random.default_rng(3).integers(0, 256, (*shape, 3), np.uint8)
+    img[shape[0] // 2:shape[0] // 2 + 2] = img[shape[0] // 2]
+    png = PngCodec().encode_stretched(img, 64, 48)
+    assert png == PngCodec().encode(stretch(img, 64, 48))
+    assert np.array_equal(PngCodec().decode(png), stretch(img, 64, 48))
+    fed = []
+
+    class Counting:
+        def __init__(self, *args):
+            self.inner = zlib.compressobj(*args)
+
+        def compress(self, data):
+            fed.append(len(data))
+            return self.inner.compress(data)
+
+        def flush(self, *args):
+            return self.inner.flush(*args)
+
+    real = types.SimpleNamespace(**{**vars(zlib), "compressobj": Counting})
+    PngCodec().encode_stretched(img, 64, 48)  # keeps the ready-made pieces
+    monkeypatch.setattr(imaging, "zlib", real)
+    assert PngCodec().encode_stretched(img, 64, 48) == png
+    assert sum(fed) <= min(shape[0], 48) * (64 * 3 + 1)
+
+
 def test_stretch_ignores_aspect_ratio():
     img = painted(4, 2)
     out = stretch(img, 10, 10)
