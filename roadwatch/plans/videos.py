@@ -38,15 +38,17 @@ def publish_video_frames(spark: SparkSession, root: str, size=(640, 640), qualit
     Returns the messages with the video and number of their frame.
     """
     videos = read_table(spark, root, "video_files")
-    frames = pixels.normalize_frames(pixels.extract_frames(_dealt(videos)), size=size, quality=quality, encoder=encoder)
     started = videos.select("path", "started_at", F.col("camera").cast("binary").alias("key"))
-    messages = frames.where(F.col("normalized").isNotNull()).join(started, "path").select(
-        *ORDER, F.col("normalized").alias("value"))
+    # Ranges of the order become files of the folder, so a busy camera spans many tasks.
+    # Spark reads its input twice to find them, so frames are stretched and encoded after that.
+    frames = (pixels.extract_frames(_dealt(videos)).join(started, "path").select(*ORDER, "image")
+              .repartitionByRange(*ORDER).sortWithinPartitions(*ORDER))
+    messages = pixels.normalize_frames(frames, size=size, quality=quality, encoder=encoder).where(
+        F.col("normalized").isNotNull()).select(*ORDER, F.col("normalized").alias("value"))
     out = f"{sinks.job_output(spark, 'publish_video_frames', videos)}-{size[0]}x{size[1]}-{quality}"
     if encoder:
         out += f"-{type(encoder).__name__}"
-    # Ranges of the order become files of the folder, so a busy camera spans many tasks.
-    stored = sinks.write_and_read(messages.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER), out)
+    stored = sinks.write_and_read(messages, out)
     if sink:
         publish_in_order(stored, sink)
     return stored

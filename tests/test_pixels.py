@@ -172,6 +172,28 @@ def test_videos_are_published_in_order_per_camera(spark, data_dir):
     assert max(len({p for _, p, _ in places}) for places in sent.values()) > 1
 
 
+class NotingEncoder:
+    """Notes each call in a file, as encoders run in other processes."""
+
+    def __init__(self, log):
+        self.log = log
+
+    def encode(self, img, quality):
+        with open(self.log, "ab") as log:
+            log.write(b".")
+        return PpmCodec().encode(img)
+
+
+def test_each_video_frame_is_encoded_once(spark, scratch):
+    frame = PpmCodec().encode(painted())
+    spark.createDataFrame([(f"v{k}", f"c{k % 2}", frame * 5) for k in range(6)],
+                          "path string, camera string, content binary").withColumn(
+        "started_at", F.timestamp_seconds(F.lit(0))).write.parquet(f"{scratch}/video_files.parquet")
+    assert videos.publish_video_frames(spark, scratch, encoder=NotingEncoder(f"{scratch}/log")).count() == 30
+    with open(f"{scratch}/log", "rb") as log:
+        assert len(log.read()) == 30
+
+
 def complete(data, start):
     m = PPM_HEADER.match(data, start)
     size = int(m.group(1)) * int(m.group(2)) * 3 if m else 0
