@@ -538,6 +538,17 @@ def shorter_counts(texts: DataFrame, trigrams: Trigrams) -> Shorter:
                    summed([r.pairs for r in parts]), summed([r.trigrams for r in parts]), frequent)
 
 
+def with_context(counts, off, total, left, chance) -> np.ndarray:
+    """Probability after a context with these sums, from that after a shorter one.
+
+    The weight of the shorter one has 32 bits, as in stored tables, so that both
+    ways to score a text agree.
+    """
+    known = np.maximum(total, 1)
+    weight = (left / known).astype(np.float32)
+    return np.where(total > 0, taken_off(counts, off) / known + weight * chance, chance)
+
+
 def trigram_scores(first, second, third, learned, shorter: Shorter, known: float) -> tuple[np.ndarray, np.ndarray]:
     """An order of the given trigrams, and in it the log10 probability of each one's last word.
 
@@ -564,8 +575,7 @@ def trigram_scores(first, second, third, learned, shorter: Shorter, known: float
             preceding[a:b] = np.where(words[at] == last[a:b], counts[at], 0)
             total[k], left[k] = counts.sum(), spared(counts, off).sum()
     chance = shorter.chances(last, known)
-    total, left = total[word], left[word]
-    chance = np.where(total > 0, (taken_off(preceding, off) + left * chance) / np.maximum(total, 1), chance)[pair]
+    chance = with_context(preceding, off, total[word], left[word], chance)[pair]
 
     off = discounts(shorter.trigrams)
     at = order[starts]
@@ -573,7 +583,7 @@ def trigram_scores(first, second, third, learned, shorter: Shorter, known: float
     place = np.empty_like(context)
     place[by_context] = context
     total, left = np.bincount(place, weights=times)[place], np.bincount(place, weights=spared(times, off))[place]
-    chance = np.where(total > 0, (taken_off(times, off) + left * chance) / np.maximum(total, 1), chance)
+    chance = with_context(times, off, total, left, chance)
     return order, np.log10(chance)[gram]
 
 

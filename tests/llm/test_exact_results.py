@@ -214,7 +214,7 @@ def test_corpus_scores_equal_those_of_stored_tables(spark, monkeypatch):
     for a, b in zip(sorted(found, key=key), sorted(wanted, key=key)):
         assert key(a) == key(b) and a.n_known == b.n_known
         assert math.isclose(a.base_score, b.base_score, rel_tol=1e-9)
-        assert math.isclose(a.score, b.score, rel_tol=1e-6)
+        assert math.isclose(a.score, b.score, rel_tol=1e-12)
     assert language_model.score_corpus(texts.limit(0)).count() == 0
     nothing = language_model.score_corpus(texts.where("doc_id = 1")).collect()
     assert [(r.n_known, r.train_tokens) for r in nothing] == [(0, 0)]
